@@ -102,6 +102,16 @@ def _lines_by_rank(line: Column) -> Column:
     return F.sort_array(F.collect_list(numbered))["line"]
 
 
+def daily_digest(spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS) -> DataFrame:
+    """A preview of every filing day's messages, written nowhere."""
+    return render_digest(read_trades(spark, data_dir), links)
+
+
+def summary_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message with the count and value per transaction type, for every filing day."""
+    return render_summaries(read_trades(spark, data_dir))
+
+
 def ranking_messages(
     spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS
 ) -> DataFrame:

@@ -17,6 +17,12 @@ def side_totals(trades: DataFrame) -> DataFrame:
     )
 
 
+def traded_tickers(trades: DataFrame, side: str) -> DataFrame:
+    """The distinct tickers with a trade of type ``side`` on each filing day."""
+    on_side = trades.where(F.col("transaction_type") == side)
+    return on_side.select("notification_day", "ticker").distinct()
+
+
 def screener_links(trades: DataFrame, links: LinkStyle = DEFAULT_LINKS) -> DataFrame:
     """The sorted tickers and the screener link of both sides of each filing day.
 
@@ -52,6 +58,21 @@ def safe_quote_links(trades: DataFrame, host: str = DEFAULT_LINKS.host) -> DataF
     )
 
 
+def ticker_side_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross value bought and the gross value sold per filing day and ticker."""
+    return side_totals(read_trades(spark, data_dir))
+
+
+def buy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers with a buy on each filing day, one per row."""
+    return traded_tickers(read_trades(spark, data_dir), BUY)
+
+
+def sale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers with a sale on each filing day, one per row."""
+    return traded_tickers(read_trades(spark, data_dir), SALE)
+
+
 def daily_screener_links(
     spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS
 ) -> DataFrame:

@@ -4,14 +4,18 @@ The statements lie in a ``sql`` folder beside the code they describe and read th
 views. ``${name}`` inside a statement stands for the statement ``name.sql``.
 """
 
+from functools import cache
 from pathlib import Path
 from string import Template
 
 
+@cache
+def statement_files() -> dict[str, Path]:
+    """The file of every statement, by name."""
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """Return the SQL called ``name``, with the statements that it builds on filled in."""
-    paths = list(Path(__file__).parent.rglob(f"sql/{name}.sql"))
-    if len(paths) != 1:
-        raise LookupError(f"expected one statement called {name}, found {len(paths)}")
-    template = Template(paths[0].read_text(encoding="utf-8"))
+    template = Template(statement_files()[name].read_text(encoding="utf-8"))
     return template.substitute({part: statement(part) for part in template.get_identifiers()})
