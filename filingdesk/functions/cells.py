@@ -1,21 +1,23 @@
 """Readers for the cells of a listing row. Each gives null, never an error, for bad text.
 
 Spark's own casts accept more than a listing may hold (``1.5d``, lower-case ``pm``) and refuse
-some of what it does hold (doubled spaces, hour 0), so every format is spelled out as a pattern.
+some of what it does hold (doubled spaces, hour 0). So one pattern decides whether a cell is
+valid, and only then is it cut up and cast; a failing cast costs far more than a pattern.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filingdesk.functions.text import trimmed, without_commas
 from filingdesk.functions.trades import BUY, SALE, is_finite
 
-MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-
-# Cell formats: "Jun 4 '24", "Nov 3 9:17 PM", whole numbers, and prices.
-_TRADE_DATE = r"^([A-Za-z]{3}) +(\d\d?) +'(\d\d)\z"
-_FILING_TIME = r"^([A-Za-z]{3}) +(\d\d?) +(0?\d|1[0-2]):([0-5]\d) +[AP]M\z"
-_INTEGER = r"^[+-]?\d+\z"
+# Month names, and the cell formats: "Jun 4 '24", "Nov 3 9:17 PM", whole numbers and prices.
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_TRADE_DATE = r"^[A-Za-z]{3} +\d\d? +'\d\d\z"
+_FILING_TIME = r"^[A-Za-z]{3} +\d\d? +(0?\d|1[0-2]):[0-5]\d +[AP]M\z"
+_GROUPED_INTEGER = r"^,*+[+-]?,*+\d[\d,]*+\z"
 _DECIMAL = r"(\d++\.?\d*|\.\d+)(e[+-]?\d+)?"
 _HEXADECIMAL = r"0x([\da-f]++\.?[\da-f]*|\.[\da-f]+)p[+-]?\d+"
 _FINITE_PRICE = rf"(?i)^[+-]?({_DECIMAL}|{_HEXADECIMAL})\z"
@@ -32,9 +34,9 @@ def cell_text(position: int) -> Column:
 
 def trade_date(text: Column) -> Column:
     """Midnight UTC of a day written like ``Jun 4 '24``."""
-    day, short_year = (_number_in(text, _TRADE_DATE, group) for group in (2, 3))
-    year = (short_year + 100 - _CENTURY_PIVOT) % 100 + 1900 + _CENTURY_PIVOT
-    return _utc_instant(year, _month_number(text), day, F.lit(0), F.lit(0))
+    month, day = _month_and_day(text, tail=len("'24"))
+    year = (_number_at(text, -2) + 100 - _CENTURY_PIVOT) % 100 + 1900 + _CENTURY_PIVOT
+    return F.when(text.rlike(_TRADE_DATE), _utc_instant(year, month, day, F.lit(0), F.lit(0)))
 
 
 def filing_time(text: Column, fetch_day: Column, roll_year: bool = False) -> Column:
@@ -43,14 +45,15 @@ def filing_time(text: Column, fetch_day: Column, roll_year: bool = False) -> Col
     With ``roll_year``, a month and day that fall after ``fetch_day`` take the year before, which
     keeps December filings fetched in January from landing in the future.
     """
-    month = _month_number(text)
-    day, hour, minute = (_number_in(text, _FILING_TIME, group) for group in (2, 3, 4))
+    before_colon, after_colon = F.substring_index(text, ":", 1), F.substring_index(text, ":", -1)
+    month, day = _month_and_day(before_colon, tail=len(" 9"))
+    hour = _number_at(before_colon, -2) % 12 + text.endswith("PM").cast("int") * 12
     year = F.year(fetch_day)
     if roll_year:
         is_ahead = month * 100 + day > F.month(fetch_day) * 100 + F.dayofmonth(fetch_day)
         year = year - is_ahead.cast("int")
-    hour_of_day = hour % 12 + text.endswith("PM").cast("int") * 12
-    return _utc_instant(year, month, day, hour_of_day, minute)
+    instant = _utc_instant(year, month, day, hour, _number_at(after_colon, 1))
+    return F.when(text.rlike(_FILING_TIME), instant)
 
 
 def price(text: Column) -> Column:
@@ -62,7 +65,7 @@ def price(text: Column) -> Column:
 
 def grouped_integer(text: Column) -> Column:
     """A 64-bit integer that may hold commas anywhere."""
-    return F.regexp_extract(without_commas(text), _INTEGER, 0).try_cast("long")
+    return F.when(text.rlike(_GROUPED_INTEGER), without_commas(text).try_cast("long"))
 
 
 def trade_type(text: Column) -> Column:
@@ -70,13 +73,14 @@ def trade_type(text: Column) -> Column:
     return F.when(text.isin(BUY, SALE), text).otherwise("")
 
 
-def _number_in(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _month_and_day(text: Column, tail: int) -> tuple[Column, Column]:
+    """Read text that holds a month name, a day and ``tail`` more characters."""
+    name = F.translate(F.substring(text, 1, 3), ascii_uppercase, ascii_lowercase)
+    return F.find_in_set(name, F.lit(_MONTHS)), _number_at(text, 4, F.length(text) - (3 + tail))
 
 
-def _month_number(text: Column) -> Column:
-    """The number of the month that ``text`` starts with, in any case; 0 if there is none."""
-    return F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(",".join(MONTHS).lower()))
+def _number_at(text: Column, start: int, width: Column | int = 2) -> Column:
+    return F.substring(text, start, width).try_cast("int")
 
 
 def _utc_instant(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:

@@ -15,7 +15,7 @@ from filingdesk.plans.audit.batches import batch_days
 from filingdesk.plans.ingest.pages import COMPLETE
 from filingdesk.plans.ingest.records import STRICT, IngestRules
 from filingdesk.schemas import TRADE_FIELDS
-from filingdesk.sources.inputs import read_load_log, read_pages, read_trades
+from filingdesk.sources.inputs import read_pages
 from filingdesk.sources.warehouse import Warehouse
 from filingdesk.workspace import materialize
 
@@ -36,6 +36,11 @@ class RunResult:
     failure: str | None
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a time without a zone is taken to be in UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def run_day(
     pages: DataFrame,
     warehouse: Warehouse,
@@ -46,9 +51,9 @@ def run_day(
     """Load the trades that the run fetched at ``run_time`` lists for the day before, and publish.
 
     A run that is absent, incomplete, invalid or a replay changes nothing. After a stop at any
-    point, starting the same run again finishes it. A time without a zone is taken as UTC.
+    point, starting the same run again finishes it.
     """
-    run_time = run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)
+    run_time = in_utc(run_time)
     day = run_time.date() - timedelta(days=1)
 
     ingest = ingest_runs(pages.where(F.col("fetched_at") == F.lit(run_time)), rules)
@@ -107,15 +112,17 @@ def _ended(day: date, published: bool, failure: str | None) -> RunResult:
     return RunResult(day, published, failure)
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The digest that one day's run publishes after loading yesterday's trades; none if refused."""
-    warehouse = Warehouse.scratch(spark, read_trades(spark, data_dir), read_load_log(spark, data_dir))
+    warehouse = Warehouse.scratch_copy(spark, data_dir)
     result = run_day(read_pages(spark, data_dir), warehouse, run_time)
     return warehouse.outbox.read_partitions([result.day] if result.published else [])
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that loading the whole page archive adds to the store, each filing day once."""
-    warehouse = Warehouse.scratch(spark, read_trades(spark, data_dir), read_load_log(spark, data_dir))
+    warehouse = Warehouse.scratch_copy(spark, data_dir)
     days = backfill(read_pages(spark, data_dir), warehouse)
     return warehouse.trades.read_partitions(days).select("notification_day", *TRADE_FIELDS)

@@ -11,9 +11,11 @@ from filingdesk.functions.trades import filing_day
 from filingdesk.plans.ingest.history import listed_trades
 from filingdesk.plans.ingest.pages import COMPLETE, page_rows, pages_of_complete_runs, run_status
 from filingdesk.plans.ingest.records import (
+    LENIENT,
     ROW_ORIGIN,
     STRICT,
     IngestRules,
+    accepted_rows,
     is_from_report_day,
     is_rejected,
     typed_body_rows,
@@ -66,6 +68,12 @@ def quarantine_rows(rows: DataFrame, warehouse: Warehouse, rules: IngestRules =
     warehouse.table("accepted_rows", ACCEPTED_ROWS, "batch_id").replace_partitions(accepted)
 
 
+def recover_rejected(warehouse: Warehouse, rules: IngestRules = LENIENT) -> DataFrame:
+    """The quarantined rows that parse under other ``rules``, as staged trades ready to merge."""
+    recovered = accepted_rows(warehouse.rejected_rows.read(), rules)
+    return recovered.select(*ROW_ORIGIN, *schemas.TRADE_FIELDS, "batch_id", filing_day())
+
+
 def report_runs(failed: DataFrame) -> None:
     """Log one line for each failed run or batch, given its ``submitted_at`` and ``status``."""
     time = F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ssXXX")
@@ -104,6 +112,13 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rejected_rows.read().select(*ROW_ORIGIN, "reason", "bad_text")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades won back by reading the quarantine again under the lenient rules."""
+    warehouse = Warehouse.scratch(spark)
+    quarantine_rows(read_listing_rows(spark, data_dir), warehouse)
+    return recover_rejected(warehouse).drop("batch_id", "notification_day")
+
+
 def listing_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trade history rebuilt from overlapping listings, with when each trade was seen."""
     history = Table(spark, new_folder(spark, "listed_trades"), LISTED_TRADES)

@@ -12,12 +12,7 @@ from filingdesk.functions.constraints import is_invalid
 from filingdesk.functions.dates import report_day
 from filingdesk.jobs.ingest import report_runs
 from filingdesk.operators.joins import lookup
-from filingdesk.sources.inputs import (
-    read_load_log,
-    read_staged_batches,
-    read_staged_trades,
-    read_trades,
-)
+from filingdesk.sources.inputs import read_staged_batches, read_staged_trades
 from filingdesk.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -57,7 +52,7 @@ def load_batches(batches: DataFrame, trades: DataFrame, warehouse: Warehouse) ->
     its submission. However many batches there are, their trades are written by one Spark job.
     """
     log = warehouse.log.state()
-    outcomes = _judge(batches, trades, log.marker)
+    outcomes = _decide(batches, trades, log.marker)
     if loaded := [outcome for outcome in outcomes if outcome.status == LOADED]:
         accepted = trades.where(F.col("batch_id").isin([batch.batch_id for batch in loaded]))
         warehouse.trades.append_batches(accepted, {day for batch in loaded for day in batch.days})
@@ -86,7 +81,7 @@ def load_first_offers(offers: DataFrame, trades: DataFrame, warehouse: Warehouse
     return days
 
 
-def _judge(batches: DataFrame, trades: DataFrame, marker: date | None) -> list[BatchOutcome]:
+def _decide(batches: DataFrame, trades: DataFrame, marker: date | None) -> list[BatchOutcome]:
     """Each verdict depends on the one before, so this walks one summary row per batch."""
     summaries = trades.groupBy("batch_id").agg(
         F.count("*").alias("rows"),
@@ -112,7 +107,7 @@ def _judge(batches: DataFrame, trades: DataFrame, marker: date | None) -> list[B
 
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batches in order; per batch, its status, the marker and the store's size."""
-    warehouse = Warehouse.scratch(spark, read_trades(spark, data_dir), read_load_log(spark, data_dir))
+    warehouse = Warehouse.scratch_copy(spark, data_dir)
     batches, trades = read_staged_batches(spark, data_dir), read_staged_trades(spark, data_dir)
     outcomes = load_batches(batches, trades, warehouse)
 

@@ -61,15 +61,15 @@ def day_reload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("rows_before") == 0, "inserted")
         .otherwise("replaced")
     )
+    day = "notification_day"
     return (
         warehouse.trades.read()
-        .groupBy("notification_day")
+        .groupBy(day)
         .agg(F.count("*").alias("rows_after"), F.sum("value").alias("total_value"))
-        .join(count_copies(history, ["notification_day"], "rows_before"), "notification_day", "left")
-        .join(winners, "notification_day", "left")
+        .join(count_copies(history, [day], "rows_before"), day, "left")
+        .join(winners, day, "left")
         .fillna({"rows_before": 0})
-        .withColumn("action", action)
-        .select("notification_day", "action", "batch_id", "rows_before", "rows_after", "total_value")
+        .select(day, action.alias("action"), "batch_id", "rows_before", "rows_after", "total_value")
     )
 
 

@@ -3,7 +3,7 @@
 The affinity of two groups is the weight between them over the weight that chance would put there
 (Bonald et al., "Hierarchical Graph Clustering using Node Pair Sampling", 2018); merging them
 raises modularity if it is above 1. Each pass merges the groups that like each other best, along
-with their admirers, and contracts the graph, so passes get cheaper and few are needed.
+with their admirers, and condenses the graph, so passes get cheaper and few are needed.
 """
 
 from pyspark.sql import DataFrame
@@ -14,19 +14,18 @@ from filingdesk.workspace import materialize, materialize_table
 MIN_GAIN = 0.005
 
 
-def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def find_communities(graph: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Map each ``node`` to a ``community``, named after one of its nodes and always connected.
 
     Args:
-        edges: Rows of ``node``, ``neighbour`` and ``weight``, with each edge in both directions.
+        graph: Materialized edges of ``node``, ``neighbour`` and ``weight``, in both directions.
         min_gain: Stop after a pass that raises modularity by less than this.
     """
-    graph = materialize_table(edges)
     members = graph.select("node", F.col("node").alias("community")).distinct()
     total_weight, quality = _weight_and_modularity(graph)
     while total_weight:
         merges = materialize_table(_merges(graph, total_weight))
-        graph = materialize_table(_contract(graph, merges))
+        graph = materialize_table(_condense(graph, merges))
         gain = _weight_and_modularity(graph)[1] - quality
         if gain > 0:
             members, quality = _renamed(members, "community", merges), quality + gain
@@ -58,7 +57,7 @@ def _merges(graph: DataFrame, total_weight: float) -> DataFrame:
     return favourites.join(pairs, "favourite").select(F.col("node").alias("group"), "merged")
 
 
-def _contract(graph: DataFrame, merges: DataFrame) -> DataFrame:
+def _condense(graph: DataFrame, merges: DataFrame) -> DataFrame:
     renamed = _renamed(_renamed(graph, "node", merges), "neighbour", merges)
     return renamed.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
@@ -74,7 +73,9 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 def _weight_and_modularity(graph: DataFrame) -> tuple[float, float]:
     """The total weight, and the modularity of taking each node of the graph as a community."""
     inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    groups = graph.groupBy("node").agg(F.sum("weight").alias("volume"), F.sum(inside).alias("inside"))
+    groups = graph.groupBy("node").agg(
+        F.sum("weight").alias("volume"), F.sum(inside).alias("inside")
+    )
     total, kept, squares = groups.agg(
         F.sum("volume"), F.sum("inside"), F.sum(F.pow("volume", 2))
     ).first()

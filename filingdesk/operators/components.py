@@ -14,7 +14,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, which is its smallest node.
 
     Args:
-        links: Undirected links between columns ``a`` and ``b``, of any orderable type.
+        links: Undirected links between columns ``a`` and ``b``, of any orderable type. Links of
+            a node to itself or to null are ignored.
 
     Returns:
         A row for every linked node that is not a root itself.

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def lookup(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to ``figures``, an aggregate with one row per ``keys``.
 
     Spark broadcasts the figures if they turn out small. Otherwise it splits a busy key among

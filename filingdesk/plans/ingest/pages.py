@@ -65,7 +65,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     """
     fetched = pages.where(F.col("html").isNotNull()).select(*_PAGE_COLUMNS, "html")
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(pages.inputFiles()) < cores:
+    if len(pages.inputFiles()) < cores:
         # Pages compress so well that a few files would leave most cores without work.
         fetched = fetched.repartition(cores, "snapshot_id")
     return fetched.mapInArrow(_extract_rows, _PAGE_ROWS)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingdesk.functions.dates import utc_day
+from filingdesk.functions.dates import report_day, utc_day
 from filingdesk.functions.trades import is_buy, is_sale, sum_if
 from filingdesk.plans.ingest.pages import BUY_FEED, SALE_FEED
 from filingdesk.plans.ingest.records import (
+    LENIENT,
     REJECT_REASONS,
     STRICT,
     IngestRules,
@@ -82,6 +83,27 @@ def types_per_feed(rows: DataFrame, rules: IngestRules = STRICT) -> DataFrame:
     )
 
 
+def listing_reach(rows: DataFrame) -> DataFrame:
+    """Per run and feed, how far back the listing goes, and whether it covers its report day.
+
+    A listing shows only the latest trades. If even its oldest one was filed on the report day or
+    later, earlier filings of that day may have scrolled off before anyone fetched them.
+    """
+    filed_on, due_day = utc_day("notification_date"), report_day("fetched_at")
+    is_trade = ~is_rejected()
+    return (
+        type_rows(rows, LENIENT)
+        .groupBy("fetched_at", "feed")
+        .agg(
+            F.count_if(is_trade).alias("listed_rows"),
+            F.count_if(is_trade & (filed_on == due_day)).alias("report_day_rows"),
+            F.min(F.when(is_trade, F.col("notification_date"))).alias("oldest_filing"),
+            F.max(F.when(is_trade, F.col("notification_date"))).alias("newest_filing"),
+            F.bool_or(is_trade & (filed_on < due_day)).alias("covers_report_day"),
+        )
+    )
+
+
 def ingest_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing row of every run and feed, counted as skipped, rejected, off-day or kept."""
     return row_accounting(read_listing_rows(spark, data_dir))
@@ -95,3 +117,8 @@ def unparsed_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_type_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trade types on each feed, their value, and those that sit on the wrong feed."""
     return types_per_feed(read_listing_rows(spark, data_dir))
+
+
+def listing_depth_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's listings reach back far enough to show the whole day before."""
+    return listing_reach(read_listing_rows(spark, data_dir))

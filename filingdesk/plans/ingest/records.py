@@ -144,6 +144,12 @@ def parse_trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(read_listing_rows(spark, data_dir)).select(*ROW_ORIGIN, *TRADE_FIELDS)
 
 
+def last_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed trades that were filed strictly within the day before their run."""
+    kept = accepted_rows(read_listing_rows(spark, data_dir)).where(is_from_report_day())
+    return kept.select(*ROW_ORIGIN, *TRADE_FIELDS)
+
+
 def lenient_ingest(spark: SparkSession, data_dir: str, rules: IngestRules = LENIENT) -> DataFrame:
     """Each run's trades of the day before, with the option, if any, that recovered each one."""
     return (

@@ -78,6 +78,8 @@ def _late_share(name: str, prior: Column) -> Column:
     return (F.col(f"{name}_late") + prior * PRIOR_TRADES) / (F.col(f"{name}_trades") + PRIOR_TRADES)
 
 
-def late_filing_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def late_filing_model(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The chance that each trade filed from ``cutoff`` on is late, learned from earlier ones."""
     return late_probabilities(read_trades(spark, data_dir), cutoff)

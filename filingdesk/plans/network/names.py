@@ -1,6 +1,6 @@
 """Merging the spellings of an insider's name within a company."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.text import plain_name
@@ -38,24 +38,22 @@ def resolve_names(trades: DataFrame) -> DataFrame:
 def _one_edit_links(forms: DataFrame) -> DataFrame:
     """Enough links to connect the forms of a ticker that are one edit apart.
 
-    No two names are compared. Each is filed under every way of deleting one character. Names filed
-    alike with the same ``gap`` differ by a replacement, and are linked to the first among them; a
-    name filed under another whole name differs from it by an insertion.
+    No two names are compared. Each is filed whole (``gap`` 0) and under every way of deleting one
+    character. Names filed alike with the same gap differ by a replacement, and are linked to the
+    first among them; a name filed with a whole one differs from it by an insertion. A file holds
+    only names one character longer than its variant, so it cannot grow with the data.
     """
     form, gap = F.col("form"), F.col("gap")
-    shortened = F.concat(F.left(form, gap - 1), F.substr(form, gap + 1))
-    filed = (
-        forms.where(form != "")
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(form))))
-        .select(F.col("node").alias("a"), "ticker", _bounded(shortened).alias("variant"), "gap")
+    variant = F.concat(F.left(form, gap - 1), F.substr(form, gap + 1))
+    file = Window.partitionBy("ticker", "variant").orderBy(gap)
+    replaced = F.min("node").over(file.rangeBetween(Window.currentRow, Window.currentRow))
+    whole = F.min(F.when(gap == 0, F.col("node"))).over(file)
+    return (
+        forms.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(form))))
+        .select("node", "ticker", _bounded(variant).alias("variant"), gap)
+        .select(F.col("node").alias("a"), F.array(replaced, whole).alias("matches"))
+        .select("a", F.explode("matches").alias("b"))
     )
-    keys = ["ticker", "variant", "gap"]
-    firsts = filed.groupBy(*keys).agg(F.min("a").alias("b"), F.count("*").alias("forms"))
-    replacements = lookup(filed, firsts.where(F.col("forms") > 1), keys)
-
-    wholes = forms.select(F.col("node").alias("b"), "ticker", _bounded(form).alias("variant"))
-    insertions = filed.join(wholes, ["ticker", "variant"])
-    return replacements.select("a", "b").union(insertions.select("a", "b"))
 
 
 def _bounded(text: Column) -> Column:

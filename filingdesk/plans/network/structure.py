@@ -1,19 +1,21 @@
 """The shape of the whole network: components, communities, centrality and distances.
 
-Companies are never joined to each other directly. Insiders stay nodes in between, so a fund that
-trades a million companies adds a million edges rather than their square.
+Insiders stay nodes between their companies, so a fund that trades a million companies adds a
+million edges rather than their square.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingdesk.functions.trades import is_attributed
+from filingdesk.functions.trades import is_attributed, sum_if
 from filingdesk.operators.communities import find_communities
 from filingdesk.operators.components import component_roots
 from filingdesk.operators.joins import lookup
 from filingdesk.operators.walks import Graph, page_rank, same_side_distances
 from filingdesk.sources.inputs import read_trades
-from filingdesk.workspace import materialize
+from filingdesk.workspace import materialize, materialize_table
+
+FEW_COMPANIES = 16
 
 # Nodes are written "<kind>:<name>", which keeps an owner apart from a ticker of the same name.
 _SEPARATOR = ":"
@@ -48,35 +50,31 @@ def company_components(trades: DataFrame) -> DataFrame:
 def company_communities(trades: DataFrame) -> DataFrame:
     """Each ticker's community, named after its first ticker.
 
-    Only insiders of several companies link anything, so a company without one stands alone.
-    ``shared_insiders`` counts a company's such insiders, and ``cohesion`` is the share of them
-    that belong to its own community.
+    Only insiders of several companies tie anything together, so a company without one stands alone.
+    ``shared_insiders`` counts a company's such insiders, and ``cohesion`` is the share of its ties
+    that stay inside its community.
     """
     pairs = affiliations(trades)
-    shared_owners = pairs.groupBy("owner").count().where(F.col("count") > 1)
-    links = materialize(lookup(pairs, shared_owners, ["owner"]))
-    groups = materialize(find_communities(_edges(links).withColumn("weight", F.lit(1))))
-
-    def group_of(kind: str) -> DataFrame:
-        members = groups.where(_kind("node") == kind)
-        return members.select(_name("node").alias(kind), F.col("community").alias(f"{kind}_group"))
-
-    linked = materialize(
-        links.join(group_of("owner"), "owner")
-        .join(group_of("ticker"), "ticker")
-        .groupBy("ticker", "ticker_group")
+    ties = materialize_table(_company_ties(pairs))
+    groups = materialize(find_communities(ties).toDF("node", "group"))
+    is_inside = F.col("group") == F.col("neighbour_group")
+    tied = materialize(
+        ties.where(_kind("node") == "ticker")
+        .join(groups.toDF("neighbour", "neighbour_group"), "neighbour")
+        .join(groups, "node")
+        .groupBy(_name("node").alias("ticker"), "group")
         .agg(
-            F.count("*").alias("shared_insiders"),
-            F.avg((F.col("owner_group") == F.col("ticker_group")).cast("int")).alias("cohesion"),
+            F.rint(F.sum("weight")).cast("long").alias("shared_insiders"),
+            (sum_if(is_inside, "weight") / F.sum("weight")).alias("cohesion"),
         )
     )
-    communities = linked.groupBy("ticker_group").agg(
+    communities = tied.groupBy("group").agg(
         F.min("ticker").alias("community"), F.count("*").alias("community_tickers")
     )
     return (
         pairs.select("ticker")
         .distinct()
-        .join(lookup(linked, communities, ["ticker_group"]), "ticker", "left")
+        .join(lookup(tied, communities, ["group"]), "ticker", "left")
         .withColumn("community", F.coalesce("community", "ticker"))
         .fillna({"community_tickers": 1, "shared_insiders": 0})
         .select("ticker", "community", "community_tickers", "shared_insiders", "cohesion")
@@ -106,6 +104,28 @@ def company_distances(trades: DataFrame, source: str | None = None) -> DataFrame
     return tickers.select("ticker").join(paths, "ticker", "left")
 
 
+def _company_ties(pairs: DataFrame) -> DataFrame:
+    """Weighted edges, in which each shared insider gives each of their companies a weight of 1.
+
+    The weight is split among the insider's other companies if they are few. An insider with more
+    stays a node of the graph, so that no tie is lost and none of their pairs is written out.
+    """
+    counts = pairs.groupBy("owner").agg(F.count("*").alias("companies"))
+    shared = materialize(lookup(pairs, counts.where(F.col("companies") > 1), ["owner"]))
+    is_hub = F.col("companies") > FEW_COMPANIES
+    direct = (
+        shared.where(~is_hub)
+        .groupBy("owner", "companies")
+        .agg(F.collect_list(_node("ticker")).alias("nodes"))
+        .withColumn("node", F.explode("nodes"))
+        .withColumn("neighbour", F.explode(F.array_remove("nodes", F.col("node"))))
+        .groupBy("node", "neighbour")
+        # Decimals add up the same in any order, so both ends of an edge see the same weight.
+        .agg(F.sum((1 / (F.col("companies") - 1)).cast("decimal(8,7)")).cast("double"))
+    )
+    return _edges(shared.where(is_hub)).withColumn("weight", F.lit(1.0)).union(direct)
+
+
 def _edges(pairs: DataFrame) -> DataFrame:
     ticker, owner = _node("ticker"), _node("owner")
     return pairs.select(ticker, owner).union(pairs.select(owner, ticker)).toDF("node", "neighbour")

@@ -30,7 +30,8 @@ def profitable_swings(trades: DataFrame, days: int = SWING_DAYS) -> DataFrame:
     """
     priced = _priced_trades(trades).select("*", trade_day())
     keys = [*POSITION, "trade_day"]
-    nearby = Window.partitionBy(*POSITION).orderBy(F.unix_date("trade_day")).rangeBetween(-days, days)
+    by_day = Window.partitionBy(*POSITION).orderBy(F.unix_date("trade_day"))
+    nearby = by_day.rangeBetween(-days, days)
     swing_days = (
         priced.groupBy(*keys)
         .agg(
@@ -59,12 +60,13 @@ def realized_gains(trades: DataFrame) -> DataFrame:
     lots = _priced_trades(trades).where(F.col("shares") > 0)
     lots = lots.select(*POSITION, *_TRADE_ORDER, "shares", "cost")
     so_far = slice_so_far(POSITION, _TRADE_ORDER)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     deficit = F.col("sold") - F.col("bought")
     lots = (
         ordered_slices(lots, POSITION, _TRADE_ORDER)
         .withColumn("bought", sum_if(is_buy(), "shares").over(so_far))
         .withColumn("sold", sum_if(is_sale(), "shares").over(so_far))
-        .withColumn("deepest", F.max(deficit).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("deepest", F.max(deficit).over(earlier))
     )
 
     shares = F.col("shares")

@@ -37,6 +37,35 @@ def holding_versions(trades: DataFrame) -> DataFrame:
     )
 
 
+def monthly_ownership(trades: DataFrame) -> DataFrame:
+    """What all insiders of a ticker held at the end of each month in which one of them traded.
+
+    Each position contributes only its changes, so a quiet holder is never copied month by month.
+    """
+    in_order = Window.partitionBy(*POSITION).orderBy("month_end")
+    to_date = Window.partitionBy("ticker").orderBy("month_end")
+    latest = F.max_by("shares_total", recency("transaction_date", "notification_date"))
+    held, before = F.col("held"), F.col("before")
+    return (
+        trades.where(is_attributed())
+        .groupBy(*POSITION, F.last_day(trade_day()).alias("month_end"))
+        .agg(latest.alias("held"))
+        .withColumn("before", F.lag(held, default=0).over(in_order))
+        .groupBy("ticker", "month_end")
+        .agg(
+            F.sum(held - before).alias("shares_change"),
+            (F.count_if(held > 0) - F.count_if(before > 0)).alias("new_holders"),
+        )
+        .select(
+            "ticker",
+            "month_end",
+            F.sum("new_holders").over(to_date).alias("holders"),
+            F.sum("shares_change").over(to_date).alias("shares_held"),
+            "shares_change",
+        )
+    )
+
+
 def unexplained_holdings(trades: DataFrame) -> DataFrame:
     """Buys and sales that imply a previous holding which no other trade up to that day reported.
 
@@ -74,6 +103,11 @@ def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return holding_versions(read_trades(spark, data_dir))
 
 
+def month_end_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's insider holders and the shares that they held, as of month ends."""
+    return monthly_ownership(read_trades(spark, data_dir))
+
+
 def holding_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades whose holding follows from no earlier one: a missed filing or an unlisted grant."""
     return unexplained_holdings(read_trades(spark, data_dir))

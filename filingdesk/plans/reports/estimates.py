@@ -40,7 +40,7 @@ def active_counts(trades: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
 def value_quantiles(trades: DataFrame) -> DataFrame:
     """Quantiles of ``value`` per month and type, each a value that really occurs.
 
-    A KLL sketch keeps 64-bit integers intact, where ``percentile_approx`` rounds them to doubles.
+    A KLL sketch keeps 64-bit integers intact, where ``percentile_approx`` casts them to doubles.
     """
     sketch = F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE)
     return trades.groupBy(filing_month(), "transaction_type").agg(

@@ -1,7 +1,6 @@
 """Readers for a data folder, which holds each input table as ``<name>.parquet``.
 
-Trades come back with their ``notification_day``, just as the store returns them, so every plan
-runs on either.
+The root of a warehouse is such a folder too, so every query also runs on what the jobs have stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,15 @@ from filingdesk import schemas
 from filingdesk.functions.trades import filing_day
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``, as one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of loaded trades."""
-    return _read(spark, data_dir, "insider_trades", schemas.INSIDER_TRADES).select(
-        "*", filing_day()
-    )
+    """The history of loaded trades, with ``notification_day`` taken from its partitions if any."""
+    trades = _read(spark, data_dir, "insider_trades", schemas.INSIDER_TRADES)
+    return trades if "notification_day" in trades.columns else trades.select("*", filing_day())
 
 
 def read_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,9 @@ def read_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_staged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed but unchecked trades of those batches."""
+    """The typed but unchecked trades of those batches, with their ``notification_day``."""
     return _read(spark, data_dir, "staged_trades", schemas.STAGED_TRADES).select("*", filing_day())
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -1,7 +1,7 @@
 """Finds the listing rows in the HTML of one page, repairing tables the way a browser does."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from html.entities import html5
@@ -15,51 +15,66 @@ LINK_CELL = 10
 _SECTIONS = frozenset(("tbody", "thead", "tfoot"))
 _TABLE_PARTS = _SECTIONS | {"tr", "td", "th", "caption", "colgroup", "col"}
 _VOID = frozenset("area base br embed hr img input link meta param source track wbr".split())
-_DECODED_RAW_TEXT = frozenset(("title", "textarea"))
+
+# Most rows are tidy. Taking those in one piece is several times faster than going tag by tag.
+_TIDY_ATTRIBUTES = r'(?:\s[\w-]++="[^<>"]*+")*+'
+_TIDY_TEXT = r"[^<&]*+(?:&\#?\w++;[^<&]*+)*+"
+_TIDY_CONTENT = rf"{_TIDY_TEXT}(?:</?(?:a|b|i|br|img|span){_TIDY_ATTRIBUTES}>{_TIDY_TEXT})*+"
+_TIDY_ROW = rf"<tr{_TIDY_ATTRIBUTES}>(?:\s*+<td{_TIDY_ATTRIBUTES}>{_TIDY_CONTENT}</td>)++\s*+</tr>"
+_TIDY_TAG = re.compile(r"<(/?\w+)([^>]*)>")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""
-    (?: <(script|style|title|textarea|noscript|noframes|noembed|iframe|xmp|template)
-        (?=[\s/>]){_ATTRIBUTES}> (.*?) (?=</\1[\s/>]|\Z)
-      | <(/?[a-z][^\s/>]*+) ({_ATTRIBUTES})>
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | </?[a-z].*
-      | <[!?/][^>]*+>?
-      | \A )
-    ((?:[^<]++|<(?![a-z!?/]))*+)
+    (?: ({_TIDY_ROW})
+      | (?i: <(script|style|title|textarea|noscript|noframes|noembed|iframe|xmp|template)
+             (?=[\s/>]){_ATTRIBUTES}> (.*?) (?=</\2[\s/>]|\Z) )    # content that holds no rows
+      | <(/?[a-zA-Z][^\s/>]*+) ({_ATTRIBUTES})>                    # any other tag
+      | <!--(?:-?>|.*?(?:--!?>|\Z))                                # a comment
+      | </?[a-zA-Z].*                                              # a tag cut short
+      | <[!?/][^>]*+>?                                             # a declaration
+    ) ((?:[^<]++|<(?![a-zA-Z!?/]))*+)                              # the text that follows
     """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+)([;=]?)")
+_ENTITY = re.compile(r"&#?[0-9A-Za-z]+[;=]?")
 
 
 @dataclass(slots=True)
 class ListingRow:
-    """The cell texts of a table row, and its filing link if one was found."""
+    """The cell texts of a table row, and its filing link or ''."""
 
     cells: list[str] = field(default_factory=list)
-    href: str | None = None
+    href: str = ""
 
 
 def listing_rows(html: str) -> list[ListingRow]:
     """The rows directly in the body of each listing table on a page, in document order."""
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     rows: list[ListingRow] = []
     texts: list[str] = []
     tables: list[_OpenTable] = []
-    for tag, attributes, text in _tokens(html):
+    for tidy_row, raw_tag, raw_text, tag, attributes, text in _TOKEN.findall(html):
+        tag = tag.lower()
         if tag == "table":
             if tables and not tables[-1].cell:
                 tables.pop()
             classes = re.split(r"[ \t\n\f]", _attribute(attributes, "class"))
             tables.append(_OpenTable(texts, rows if LISTING_CLASS in classes else []))
-        elif tables and tag == "/table":
+        elif not tables:
+            continue
+        elif tag == "/table":
             tables.pop().close_cell()
-        elif tables:
-            tables[-1].meet(tag, attributes)
+        elif tag:
+            tables[-1].add_tag(tag, attributes)
+        elif tidy_row:
+            tables[-1].add_tidy_row(tidy_row)
+        elif raw_text and raw_tag.lower() != "template":
+            is_escaped = raw_tag.lower() in ("title", "textarea")
+            texts.append(unescape(raw_text) if is_escaped else raw_text)
         if text and tables:
-            tables[-1].add_text(text)
+            tables[-1].add_text(unescape(text))
     for table in tables:
         table.close_cell()
     return rows
@@ -76,19 +91,18 @@ class _OpenTable:
         self.row: ListingRow | None = None
         self.cell = ""
         self.cell_start = 0
-        self.link_wrappers: list[str] = []
+        self.cell_tags: list[tuple[str, str]] = []
 
-    def meet(self, tag: str, attributes: str) -> None:
+    def add_tag(self, tag: str, attributes: str) -> None:
         if tag in _TABLE_PARTS:
-            self.close_cell()
             self._open(tag)
-        elif tag[1:] == self.cell and tag[:1] == "/":
+        elif tag == f"/{self.cell}":
             self.close_cell()
         elif (tag == "/tr" and self.row) or tag == f"/{self.section}":
             self.close_cell()
             self.row, self.section = None, self.section if tag == "/tr" else ""
-        elif tag and self.cell == "td" and len(self.row.cells) == LINK_CELL - 1:
-            self._look_for_link(tag, attributes)
+        else:
+            self.cell_tags.append((tag, attributes))
 
     def add_text(self, text: str) -> None:
         if self.cell or not text.strip(" \t\n\f"):
@@ -98,20 +112,33 @@ class _OpenTable:
             self.texts.insert(self.table_start, text)
             self.table_start += 1
 
+    def add_tidy_row(self, markup: str) -> None:
+        self._open("tr")
+        cells = markup.split("</td>")
+        texts = unescape(_TIDY_TAG.sub("", "\0".join(cells))).split("\0")
+        self.texts += texts
+        self.row.cells = [text.strip(WHITE_SPACE) for text in texts[:-1]]
+        if len(cells) > LINK_CELL:
+            self.row.href = _direct_link(_TIDY_TAG.findall(cells[LINK_CELL - 1])[1:])
+        self.row = None
+
     def close_cell(self) -> None:
         if self.cell == "td":
             self.row.cells.append("".join(self.texts[self.cell_start :]).strip(WHITE_SPACE))
+            if len(self.row.cells) == LINK_CELL:
+                self.row.href = _direct_link(self.cell_tags)
         elif self.cell == "th":
             self.row.cells.append("")
         self.cell = ""
 
     def _open(self, tag: str) -> None:
-        if tag == "td" or tag == "th":
+        self.close_cell()
+        if tag in ("td", "th"):
             if self.row is None:
                 self._open("tr")
-            self.cell, self.cell_start = tag, len(self.texts)
+            self.cell, self.cell_start, self.cell_tags = tag, len(self.texts), []
         elif tag == "tr":
-            self.row, self.section, self.link_wrappers = ListingRow(), self.section or "tbody", []
+            self.row, self.section = ListingRow(), self.section or "tbody"
             if self.section == "tbody":
                 self.body_rows.append(self.row)
         else:
@@ -119,28 +146,19 @@ class _OpenTable:
             self.section = tag if tag in _SECTIONS else ""
             self.cell = tag if tag == "caption" else ""
 
-    def _look_for_link(self, tag: str, attributes: str) -> None:
-        """Follow the elements open in the link cell: only a direct child is the filing link."""
-        wrappers, name = self.link_wrappers, tag.removeprefix("/")
+
+def _direct_link(tags: Iterable[tuple[str, str]]) -> str:
+    """The target of the first link among a cell's tags that no other element wraps."""
+    wrappers: list[str] = []
+    for tag, attributes in tags:
+        name = tag.removeprefix("/")
         if name in wrappers and (name != tag or name in ("a", "p")):
-            while wrappers.pop() != name:
-                continue
-        if tag == "a" and not wrappers and self.row.href is None:
-            self.row.href = _attribute(attributes, "href").strip(WHITE_SPACE)
+            del wrappers[: wrappers.index(name) + 1]
+        if tag == "a" and not wrappers:
+            return _attribute(attributes, "href").strip(WHITE_SPACE)
         if name == tag and name not in _VOID:
-            wrappers.append(name)
-
-
-def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """Yield each tag's name, its attributes and the decoded text that follows it.
-
-    Comments, scripts and a tag cut short by the end of the page count as tags without a name.
-    """
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    for raw_tag, raw_text, tag, attributes, text in _TOKEN.findall(html):
-        if raw_text and raw_tag.lower() != "template":
-            yield "", "", unescape(raw_text) if raw_tag.lower() in _DECODED_RAW_TEXT else raw_text
-        yield tag.lower(), attributes, unescape(text) if "&" in text else text
+            wrappers.insert(0, name)
+    return ""
 
 
 def _attribute(attributes: str, wanted: str) -> str:

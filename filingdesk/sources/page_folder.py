@@ -1,4 +1,7 @@
-"""A folder of raw pages: ``run-<UTC time>/feed-<URL-encoded name>/<snapshot_id>.html``."""
+"""A folder of raw pages, laid out like ``run-2024-12-24T09_00_00Z/feed-buy/17.html``.
+
+The parts are the fetch time in UTC, the URL-encoded feed and the snapshot id.
+"""
 
 import posixpath
 import re
@@ -13,8 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_RUN_TIME = "yyyyMMdd'T'HHmmss.SSSSSS"
-_PAGE_PATH = r"/run-([^/]+)Z/feed-([^/]*)/(-?\d+)\.html$"
+_PAGE_PATH = r"/run-([^/]+Z)/feed-([^/]*)/(-?\d+)\.html$"
 
 # The writer travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,12 +28,11 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     def path_part(number: int) -> Column:
         return F.regexp_extract("path", _PAGE_PATH, number)
 
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html")
-    run_time = F.concat(path_part(1), F.lit("Z"))
-    return files.load(folder).select(
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
+    return files.select(
         path_part(3).cast("long").alias("snapshot_id"),
         F.url_decode(path_part(2)).alias("feed"),
-        F.to_timestamp(run_time, f"{_RUN_TIME}X").alias("fetched_at"),
+        F.translate(path_part(1), "_", ":").cast("timestamp").alias("fetched_at"),
         F.col("content").cast("string").alias("html"),
     )
 
@@ -46,7 +47,7 @@ def write_page_folder(pages: DataFrame, folder: str) -> int:
     )
     name = F.format_string(
         "run-%sZ/feed-%s/%s.html",
-        F.date_format(utc_time, _RUN_TIME),
+        F.translate(utc_time.cast("string"), " :", "T_"),
         F.url_encode("feed"),
         "snapshot_id",
     )

@@ -66,8 +66,12 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. Doing it again changes nothing."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._overwrite(self._writer(rows))
+
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make ``rows``, unless there are none, the content of one partition, with no shuffle."""
+        writer = super()._writer(rows.withColumn(self.partition, F.lit(value)))
+        self._overwrite(writer.partitionBy(self.partition))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of stored rows with their keys, which fix the partition."""
@@ -80,3 +84,6 @@ class PartitionedTable(Table):
         # Rebalancing writes one file for a small partition and spreads a large one over tasks.
         clustered = rows.hint("rebalance", self.partition)
         return super()._writer(clustered).partitionBy(self.partition)
+
+    def _overwrite(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from filingdesk import schemas
 from filingdesk.functions.constraints import first_violation, is_invalid
 from filingdesk.operators.copies import count_copies, repeat_rows, shortfall
+from filingdesk.sources.inputs import read_load_log, read_trades, table_path
 from filingdesk.sources.table import PartitionedTable, Table
 from filingdesk.workspace import new_folder
 
@@ -96,8 +97,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.trades = TradeStore(spark, f"{root}/trades")
-        self.log = LoadLog(spark, f"{root}/load_log")
+        self.trades = TradeStore(spark, table_path(root, "insider_trades"))
+        self.log = LoadLog(spark, table_path(root, "load_log"))
         self.outbox = self.table("outbox", MESSAGES, "notification_day")
         self.rejected_rows = self.table("rejected_rows", REJECTED_ROWS, "batch_id")
         self.invalid_trades = self.table("invalid_trades", INVALID_TRADES, "batch_id")
@@ -114,9 +115,14 @@ class Warehouse:
             warehouse.log.append(log)
         return warehouse
 
+    @classmethod
+    def scratch_copy(cls, spark: SparkSession, data_dir: str) -> Self:
+        """A new warehouse that starts as the store and the log of a data folder."""
+        return cls.scratch(spark, read_trades(spark, data_dir), read_load_log(spark, data_dir))
+
     def table(self, name: str, schema: str, partition: str) -> PartitionedTable:
         """A further table under the root."""
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition)
+        return PartitionedTable(self.spark, table_path(self.root, name), schema, partition)
 
     def initialise(self, run_date: date) -> None:
         """Create the store and the log if they are missing, and set the initial marker once."""

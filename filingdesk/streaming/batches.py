@@ -11,7 +11,7 @@ from filingdesk.operators.joins import lookup
 from filingdesk.plans.audit.batches import batch_days
 from filingdesk.sources.inputs import read_load_log, read_staged_batches, read_staged_trades
 from filingdesk.sources.warehouse import INVALID_TRADES, Warehouse
-from filingdesk.streaming.job import EpochTable, StreamJob, deliveries_by
+from filingdesk.streaming.job import StreamJob, deliveries_by
 from filingdesk.workspace import materialize
 
 LATE_TRADES = f"{schemas.STAGED_TRADES}, submitted_at TIMESTAMP"
@@ -22,6 +22,7 @@ TIMELINESS = (
 OFFERED_DAYS = "notification_day DATE, batch_id BIGINT, day_rows BIGINT"
 
 UNLISTED_BATCH = "unlisted_batch"
+INVALID_BATCH = "invalid_batch"
 
 
 class LateFilingSplit(StreamJob):
@@ -37,9 +38,9 @@ class LateFilingSplit(StreamJob):
     def __init__(self, warehouse: Warehouse, batches: DataFrame):
         super().__init__(warehouse)
         self.batches = batches
-        self.totals = EpochTable(warehouse, "timeliness", TIMELINESS)
-        self.late = EpochTable(warehouse, "late_trades", LATE_TRADES)
-        self.set_aside = EpochTable(warehouse, "untimed_trades", INVALID_TRADES)
+        self.totals = self.epoch_table("timeliness", TIMELINESS)
+        self.late = self.epoch_table("late_trades", LATE_TRADES)
+        self.set_aside = self.epoch_table("untimed_trades", INVALID_TRADES)
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
         needed = ("notification_date", "transaction_type", "value")
@@ -56,9 +57,9 @@ class LateFilingSplit(StreamJob):
             F.count_if(is_late).alias("late_count"),
             sum_if(is_late, "value").alias("late_value"),
         )
-        self.set_aside.add(rows.where(F.isnotnull("reason")), epoch)
-        self.late.add(usable.where(is_late), epoch)
-        self.totals.add(totals, epoch)
+        self.set_aside.replace_partition(epoch, rows.where(F.isnotnull("reason")))
+        self.late.replace_partition(epoch, usable.where(is_late))
+        self.totals.replace_partition(epoch, totals)
 
     def result(self) -> DataFrame:
         figures = sums_of("transaction_count", "total_value", "late_count", "late_value")
@@ -77,17 +78,18 @@ class ReplaySuppression(StreamJob):
     def __init__(self, warehouse: Warehouse, batches: DataFrame):
         super().__init__(warehouse)
         self.batches = batches
-        self.offered = EpochTable(warehouse, "offered_days", OFFERED_DAYS)
-        self.set_aside = EpochTable(warehouse, "refused_batches", INVALID_TRADES)
+        self.offered = self.epoch_table("offered_days", OFFERED_DAYS)
+        self.set_aside = self.epoch_table("refused_batches", INVALID_TRADES)
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
         trades = rows.select("*", filing_day())
         offers = materialize(batch_days(self.batches, trades))
         verdicts = offers.select("batch_id", "is_valid").distinct()
-        reason = F.when(F.isnull("is_valid"), UNLISTED_BATCH).when(~F.col("is_valid"), "invalid_batch")
+        is_valid = F.col("is_valid")
+        reason = F.when(is_valid.isNull(), UNLISTED_BATCH).when(~is_valid, INVALID_BATCH)
         judged = lookup(trades, verdicts, ["batch_id"], "left").withColumn("reason", reason)
-        self.set_aside.add(judged.where(F.isnotnull("reason")), epoch)
-        self.offered.add(offers.where("is_valid"), epoch)
+        self.set_aside.replace_partition(epoch, judged.where(F.isnotnull("reason")))
+        self.offered.replace_partition(epoch, offers.where(is_valid))
         load_first_offers(offers, trades, self.warehouse)
 
     def result(self) -> DataFrame:

@@ -14,18 +14,6 @@ from filingdesk.sources.warehouse import Warehouse
 DELIVERIES = 3
 
 
-class EpochTable(PartitionedTable):
-    """An append-only sink in which a repeated micro-batch takes the place of its first attempt."""
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: str):
-        path = f"{warehouse.root}/{name}"
-        super().__init__(warehouse.spark, path, f"{schema}, epoch BIGINT", "epoch")
-
-    def add(self, rows: DataFrame, epoch: int) -> None:
-        """Write what the micro-batch ``epoch`` contributes."""
-        self.replace_partitions(rows.withColumn("epoch", F.lit(epoch)))
-
-
 class StreamJob(ABC):
     """A stream from a landing folder of Parquet files into tables of a warehouse.
 
@@ -40,6 +28,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def epoch_table(self, name: str, schema: str) -> PartitionedTable:
+        """A sink with a partition per micro-batch, so that a retry replaces its first attempt."""
+        return self.warehouse.table(name, f"{schema}, epoch BIGINT", "epoch")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, with state kept by Spark."""
         return stream
@@ -75,7 +67,9 @@ class StreamJob(ABC):
         return self.result()
 
 
-def deliveries_by(rows: DataFrame, position: Column, count: int = DELIVERIES) -> Iterator[DataFrame]:
+def deliveries_by(
+    rows: DataFrame, position: Column, count: int = DELIVERIES
+) -> Iterator[DataFrame]:
     """Cut all of ``rows`` into ascending ranges of an integer ``position`` that is never null."""
     shares = [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx(position, shares)).first()[0] if shares else None

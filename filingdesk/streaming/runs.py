@@ -11,7 +11,7 @@ from filingdesk.plans.ingest.pages import run_status
 from filingdesk.plans.ingest.records import STRICT, IngestRules, accepted_rows
 from filingdesk.sources.inputs import read_listing_rows, read_pages
 from filingdesk.sources.warehouse import Warehouse
-from filingdesk.streaming.job import EpochTable, StreamJob, deliveries_by
+from filingdesk.streaming.job import StreamJob, deliveries_by
 
 RUN_STATUS = (
     "fetched_at TIMESTAMP, buy_pages BIGINT, sale_pages BIGINT, other_pages BIGINT, "
@@ -79,7 +79,7 @@ class NewFilings(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.announcements = EpochTable(warehouse, "announcements", ANNOUNCEMENTS)
+        self.announcements = self.epoch_table("announcements", ANNOUNCEMENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # dropDuplicates would keep an arbitrary row of the micro-batch, not its first one.
@@ -97,7 +97,8 @@ class NewFilings(StreamJob):
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
         new = rows.where("is_new").select("url", "first_row.*")
-        self.announcements.add(new.withColumnRenamed("fetched_at", "first_seen"), epoch)
+        announcements = new.withColumnRenamed("fetched_at", "first_seen")
+        self.announcements.replace_partition(epoch, announcements)
 
     def result(self) -> DataFrame:
         return self.announcements.read().drop("epoch")

@@ -11,7 +11,7 @@ from filingdesk.functions.trades import count_and_value, filing_day, sums_of
 from filingdesk.plans.reports.daily import LIST_LENGTH, TOP_BUY, ticker_net, top_lists
 from filingdesk.sources.inputs import read_trades
 from filingdesk.sources.warehouse import Warehouse
-from filingdesk.streaming.job import EpochTable, StreamJob, deliveries_by
+from filingdesk.streaming.job import StreamJob, deliveries_by
 from filingdesk.workspace import materialize
 
 _WINDOW = "window_start TIMESTAMP, window_end TIMESTAMP"
@@ -65,11 +65,11 @@ class SlidingLeaders(StreamJob):
         super().__init__(warehouse)
         self.days = days
         self.length = length
-        self.flows = EpochTable(warehouse, "net_flows", NET_FLOWS)
+        self.flows = self.epoch_table("net_flows", NET_FLOWS)
         self.leaders = warehouse.table("sliding_leaders", LEADERS, "month")
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
-        self.flows.add(ticker_net(rows.select("*", filing_day())), epoch)
+        self.flows.replace_partition(epoch, ticker_net(rows.select("*", filing_day())))
         changed = self.flows.read_partitions([epoch]).agg(F.collect_set("notification_day"))
         offsets = [timedelta(days=offset) for offset in range(self.days)]
         starts = {day - offset for day in changed.first()[0] for offset in offsets}
@@ -109,7 +109,7 @@ class BuyingAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, threshold: int = ALERT_THRESHOLD):
         super().__init__(warehouse)
         self.threshold = threshold
-        self.alerts = EpochTable(warehouse, "buying_alerts", ALERTS)
+        self.alerts = self.epoch_table("buying_alerts", ALERTS)
         self.balances = warehouse.table("buying_balances", BALANCES, "slot")
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
@@ -125,32 +125,33 @@ class BuyingAlerts(StreamJob):
             .select("ticker", "alerts_raised", self._after_days().alias("after"))
         )
         raised = F.col("alerts_raised")
-        alerts = tickers.select("*", F.posexplode("after.alerts").alias("position", "alert")).select(
-            "ticker", "alert.*", (raised + F.col("position") + 1).alias("alert_number")
-        )
+        alerts = tickers.select(
+            "ticker", raised, F.posexplode("after.alerts").alias("position", "alert")
+        ).select("ticker", "alert.*", (raised + F.col("position") + 1).alias("alert_number"))
         balances = tickers.select(
             "ticker", "after.balance", (raised + F.size("after.alerts")).alias("alerts_raised")
         )
-        self.alerts.add(alerts, epoch)
-        self.balances.replace_partitions(balances.withColumn("slot", F.lit(slot)))
+        self.alerts.replace_partition(epoch, alerts)
+        self.balances.replace_partition(slot, balances)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("epoch")
 
     def _after_days(self) -> Column:
         """Fold a ticker's ``days``, one entry per filing day, into its new balance and alerts."""
-
-        def state(balance: Column, alerts: Column) -> Column:
-            return F.struct(balance.cast("long").alias("balance"), alerts.alias("alerts"))
-
-        def close_day(before: Column, day: Column) -> Column:
-            balance = F.greatest(before["balance"] + day["net_value"], F.lit(0))
-            alert = F.struct(day["notification_day"].alias("notification_day"), balance.alias("balance"))
-            alerted = state(F.lit(0), F.array_append(before["alerts"], alert))
-            return F.when(balance >= self.threshold, alerted).otherwise(state(balance, before["alerts"]))
-
         no_alerts = F.array().cast("array<struct<notification_day: date, balance: bigint>>")
-        return F.aggregate(F.coalesce("days", F.array()), state(F.col("balance"), no_alerts), close_day)
+        opening = F.struct("balance", no_alerts.alias("alerts"))
+        return F.aggregate(F.coalesce("days", F.array()), opening, self._close_day)
+
+    def _close_day(self, before: Column, day: Column) -> Column:
+        balance = F.greatest(before["balance"] + day["net_value"], F.lit(0))
+        is_alert = balance >= self.threshold
+        alert = day.dropFields("net_value").withField("balance", balance)
+        alerts = before["alerts"]
+        return F.struct(
+            F.when(is_alert, 0).otherwise(balance).alias("balance"),
+            F.when(is_alert, F.array_append(alerts, alert)).otherwise(alerts).alias("alerts"),
+        )
 
 
 def _with_month(windows: DataFrame) -> DataFrame:

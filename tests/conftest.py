@@ -7,20 +7,14 @@ from filingdesk.session import build_session
 from filingdesk.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
+from tests.support.sessions import LOCAL, SPREAD_OUT
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Tests run many tiny jobs, for which the JVM's optimising compiler is wasted effort.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            # No result may depend on the session's zone, so the tests run in an awkward one.
-            "spark.sql.session.timeZone": "America/St_Johns",
+            **LOCAL,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
@@ -47,13 +41,7 @@ def settings(spark):
 
 @pytest.fixture
 def spread_out(settings):
-    """Keep tiny inputs spread over several tasks and unbroadcast, as large ones would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(SPREAD_OUT)
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +54,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

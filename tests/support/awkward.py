@@ -18,12 +18,12 @@ OWNERS += ["x" * 1999, "Bo Ek", "Bo Ék", "Bo \U0001d400k", "Fund I, L.P.", "Fu
 ROLES = ["CEO", "ceo", " Chief  Officer ", "chief officer", "Director\xa0", ""]
 CELL_FAULTS = {
     3: ["Feb 30 '24", "jun  4 '69", "Jun 24 '68", "June 4 '24", "Foo 1 '24", "Jan 0 '24", None],
-    4: ["buy", " Sale ", "Gift", None],
+    4: ["buy", " Sale\N{EM SPACE}", "Gift", None],
     5: ["1e3", ".5", "0x1.8p-2", "-INF", "+nan", "1,234.50", "1.5d", "1e999", "1_0", "", "5."],
     6: ["1,2,3", "+5", "12.0", "１２", "9223372036854775808", "12\n,", ","],
     7: ["n/a", "1 200", "-0", "007"],
     8: ["-9,223,372,036,854,775,808", "1e3"],
-    9: ["Dec 30 00:17 AM", "Dec 30 13:17 PM", "DEC  31  9:17  PM", "Jan 1 9:17 pm", "Feb 29 1:00 AM"],
+    9: ["Jan 2 00:17 AM", "Jan 2 13:17 PM", "DEC  31  9:17  PM", "Jan 1 9:17 pm", "Feb 29 1:00 AM"],
 }
 
 
@@ -44,6 +44,7 @@ def awkward_tables(seed):
 
 
 def _trade(draw, filing_day):
+    filings = [f"https://filings.example/{filing_day:%j}?a&b={number}" for number in (1, 2, 3)]
     return {
         "ticker": draw.choice(TICKERS),
         "owner": draw.choice(OWNERS),
@@ -55,7 +56,7 @@ def _trade(draw, filing_day):
         "value": draw.choice([0, -15, 15, 15, 45, 100, 300, 900, 400_000, 1_000_000, 2**53 + 1]),
         "shares_total": draw.choice([-10, 0, 10, 20, 30, 40, 50]),
         "notification_date": filing_day + timedelta(minutes=draw.choice([0, 600, 600, 1439])),
-        "url": draw.choice(["", *(f"https://filings.example/{filing_day:%j}?a&b={n}" for n in "123")]),
+        "url": draw.choice(["", *filings]),
     }
 
 
@@ -122,7 +123,7 @@ def _listing_rows(draw, origin, listed):
         if draw.random() < 0.4:
             position = draw.choice(list(CELL_FAULTS))
             cells = [*cells[:position], draw.choice(CELL_FAULTS[position]), *cells[position + 1 :]]
-        padded = [cell and f"\x85 {cell}　\t" for cell in cells]
+        padded = [cell and f"\x85 {cell}\N{IDEOGRAPHIC SPACE}\t" for cell in cells]
         cells = draw.choice([cells] * 20 + [padded, None, [], cells[:9], [*cells, "extra"]])
         href = draw.choice([record["url"]] * 8 + [None, f" {record['url']}\xa0"])
         yield {**origin, "row_index": index, "cells": cells, "href": href}

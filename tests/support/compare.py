@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +30,11 @@ def read_records(data_dir, name):
     return records(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
+def files_of(folder):
+    """The data files under a folder. Spark never reuses a name, so a rewrite shows here."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -1,37 +1,47 @@
-"""Every query that SQL can state, against its statement run by DuckDB."""
+"""Every query against its SQL statement run by DuckDB, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from filingdesk.catalog import find_queries
 from filingdesk.statements import statement, statement_files
 from tests.support.compare import assert_same_rows, column_types, records, run_sql
+from tests.support.sessions import SPREAD_OUT
 
 QUERIES = find_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 
 
-def check(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(statement(name), data_dir)
-    assert actual.column_names == expected.column_names
-    assert column_types(actual) == column_types(expected)
-    assert_same_rows(records(actual), records(expected))
-    return actual.num_rows
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run side by side: at this size a query mostly waits for its planning."""
+    spread_out = spark.newSession()
+    for key, value in SPREAD_OUT.items():
+        spread_out.conf.set(key, value)
 
+    def compute(name, tables, folder):
+        return QUERIES[name](spread_out if tables == "awkward_dir" else spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compute, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+def test_a_query_equals_its_statement(request, results, name, tables):
+    expected = run_sql(statement(name), request.getfixturevalue(tables))
+    actual = results[name, tables].result()
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert actual.column_names == expected.column_names
+    assert column_types(actual) == column_types(expected)
+    assert_same_rows(records(actual), records(expected))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_the_other_queries_give_nothing_for_nothing(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
