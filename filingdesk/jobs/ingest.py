@@ -23,7 +23,7 @@ from filingdesk.plans.ingest.records import (
 from filingdesk.sources.inputs import read_listing_rows, read_pages
 from filingdesk.sources.table import Table
 from filingdesk.sources.warehouse import Warehouse
-from filingdesk.workspace import materialize, materialize_table, new_folder
+from filingdesk.workspace import materialize_table, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,8 @@ class Ingest:
 
 def ingest_runs(pages: DataFrame, rules: IngestRules = STRICT) -> Ingest:
     """Parse the pages of every complete run once, and report what had to be left out."""
-    runs = materialize(
+    # As a table the runs have a known size, so they are broadcast instead of the HTML shuffled.
+    runs = materialize_table(
         run_status(pages).select("*", _batch_id(), F.col("fetched_at").alias("submitted_at"))
     )
     report_runs(runs.where(F.col("status") != COMPLETE))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from filingdesk.functions.constraints import is_invalid
 from filingdesk.functions.dates import report_day
 from filingdesk.jobs.ingest import report_runs
-from filingdesk.operators.joins import lookup
 from filingdesk.sources.inputs import read_staged_batches, read_staged_trades
 from filingdesk.sources.warehouse import Warehouse
+from filingdesk.workspace import materialize_table
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +54,8 @@ def load_batches(batches: DataFrame, trades: DataFrame, warehouse: Warehouse) ->
     log = warehouse.log.state()
     outcomes = _decide(batches, trades, log.marker)
     if loaded := [outcome for outcome in outcomes if outcome.status == LOADED]:
-        accepted = trades.where(F.col("batch_id").isin([batch.batch_id for batch in loaded]))
-        warehouse.trades.append_batches(accepted, {day for batch in loaded for day in batch.days})
+        days = {day for batch in loaded for day in batch.days}
+        warehouse.trades.append_batches(trades, [batch.batch_id for batch in loaded], days)
         warehouse.log.record(enumerate((batch.marker_after for batch in loaded), log.next_seq))
     return outcomes
 
@@ -70,13 +70,13 @@ def load_first_offers(offers: DataFrame, trades: DataFrame, warehouse: Warehouse
     """
     report_runs(offers.where(~F.col("is_valid")).withColumn("status", F.lit(INVALID)))
     log = warehouse.log.state()
-    winners = (
+    winners = materialize_table(
         offers.where(F.col("is_valid") & ~F.col("notification_day").isin(*log.loaded_days))
         .groupBy("notification_day")
         .agg(F.min_by("batch_id", F.struct("submitted_at", "batch_id")).alias("batch_id"))
     )
     if days := warehouse.trades.partitions_of(winners):
-        warehouse.trades.replace_partitions(lookup(trades, winners, winners.columns))
+        warehouse.trades.replace_partitions(trades.join(winners, winners.columns, "left_semi"))
         warehouse.log.record((log.next_seq, day) for day in days)
     return days
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.dates import report_day
 from filingdesk.operators.copies import count_copies, repeat_rows, shortfall
-from filingdesk.operators.joins import lookup
 from filingdesk.plans.audit.batches import batch_days
 from filingdesk.schemas import TRADE_FIELDS
 from filingdesk.sources.inputs import read_staged_batches, read_staged_trades, read_trades
 from filingdesk.sources.warehouse import Warehouse
-from filingdesk.workspace import materialize, materialize_table
+from filingdesk.workspace import materialize_table
 
 
 def reload_days(batches: DataFrame, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -19,13 +18,13 @@ def reload_days(batches: DataFrame, staged: DataFrame, warehouse: Warehouse) ->
     A batch speaks only for the day before its submission; late rows of other days are ignored.
     """
     is_own_day = F.col("notification_day") == report_day("submitted_at")
-    winners = materialize(
+    winners = materialize_table(
         batch_days(batches, staged)
         .where(F.col("is_valid") & is_own_day)
         .groupBy("notification_day")
         .agg(F.max_by("batch_id", F.struct("submitted_at", "batch_id")).alias("batch_id"))
     )
-    warehouse.trades.replace_partitions(lookup(staged, winners, winners.columns))
+    warehouse.trades.replace_partitions(staged.join(winners, winners.columns, "left_semi"))
     return winners
 
 

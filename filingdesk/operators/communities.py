@@ -1,9 +1,9 @@
-"""Communities by parallel agglomeration that raises modularity.
+"""Communities by greedy merging that raises modularity, many merges at a time.
 
-The affinity of two groups is the weight between them over the weight that chance would put there
-(Bonald et al., "Hierarchical Graph Clustering using Node Pair Sampling", 2018); merging them
-raises modularity if it is above 1. Each pass merges the groups that like each other best, along
-with their admirers, and condenses the graph, so passes get cheaper and few are needed.
+Merging two groups gains the weight between them, less the weight that chance would put there
+(Clauset, Newman and Moore, "Finding community structure in very large networks", 2004). Each pass
+merges the groups that gain most from each other, along with those that gain most from either, and
+condenses the graph. Passes thus get cheaper, and few are needed.
 """
 
 from pyspark.sql import DataFrame
@@ -18,15 +18,18 @@ def find_communities(graph: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Map each ``node`` to a ``community``, named after one of its nodes and always connected.
 
     Args:
-        graph: Materialized edges of ``node``, ``neighbour`` and ``weight``, in both directions.
-        min_gain: Stop after a pass that raises modularity by less than this.
+        graph: Materialized edges of ``node``, ``neighbour`` and an integer ``weight``, with each
+            edge in both directions.
+        min_gain: Stop after a pass that raises modularity by no more than this.
     """
-    members = graph.select("node", F.col("node").alias("community")).distinct()
-    total_weight, quality = _weight_and_modularity(graph)
+    groups = _groups(graph)
+    members = groups.select("node", F.col("node").alias("community"))
+    total_weight, quality = _weight_and_modularity(groups)
     while total_weight:
-        merges = materialize_table(_merges(graph, total_weight))
+        merges = materialize_table(_merges(graph, groups, total_weight))
         graph = materialize_table(_condense(graph, merges))
-        gain = _weight_and_modularity(graph)[1] - quality
+        groups = _groups(graph)
+        gain = _weight_and_modularity(groups)[1] - quality
         if gain > 0:
             members, quality = _renamed(members, "community", merges), quality + gain
         if gain <= min_gain:
@@ -34,21 +37,31 @@ def find_communities(graph: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     return members
 
 
-def _merges(graph: DataFrame, total_weight: float) -> DataFrame:
-    """The ``merged`` name of each ``group`` that is in, or likes best, a mutual best pair."""
-    volumes = graph.groupBy("neighbour").agg(F.sum("weight").alias("neighbour_volume"))
-    pull = F.when(F.col("node") != F.col("neighbour"), F.col("weight") / F.col("neighbour_volume"))
-    # Both ends break ties alike, so the strongest edge around is always a mutual choice.
+def _groups(graph: DataFrame) -> DataFrame:
+    """Each node's total weight, and the part of it that earlier merges have turned inward."""
+    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
+    figures = [F.sum("weight").cast("double").alias("volume"), F.sum(inside).alias("inside")]
+    return materialize(graph.groupBy("node").agg(*figures))
+
+
+def _weight_and_modularity(groups: DataFrame) -> tuple[float, float]:
+    sums = [F.sum("volume"), F.sum("inside"), F.sum(F.pow("volume", 2))]
+    total, inside, squares = groups.agg(*sums).first()
+    return (total, inside / total - squares / total**2) if total else (0, 0)
+
+
+def _merges(graph: DataFrame, groups: DataFrame, total_weight: float) -> DataFrame:
+    """The ``merged`` name of each ``group`` that is in, or favours, a pair of mutual favourites."""
+    volumes = groups.select("node", "volume")
+    gain = F.col("weight") - F.col("volume") * F.col("neighbour_volume") / total_weight
+    # Both ends break ties alike, so the best edge around is always a mutual choice.
     tie = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
     favourites = materialize(
-        graph.join(volumes, "neighbour")
+        graph.join(volumes, "node")
+        .join(volumes.toDF("neighbour", "neighbour_volume"), "neighbour")
+        .where((F.col("node") != F.col("neighbour")) & (gain > 0))
         .groupBy("node")
-        .agg(
-            F.max_by("neighbour", F.struct(pull, tie)).alias("favourite"),
-            (F.max(pull) * total_weight / F.sum("weight")).alias("affinity"),
-        )
-        .where(F.col("affinity") > 1)
-        .select("node", "favourite")
+        .agg(F.max_by("neighbour", F.struct(gain, tie)).alias("favourite"))
     )
     returned = favourites.toDF("favourite", "node")
     pairs = favourites.join(returned, ["node", "favourite"], "left_semi").select(
@@ -68,15 +81,3 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
         .withColumn(column, F.coalesce("merged", column))
         .select(*rows.columns)
     )
-
-
-def _weight_and_modularity(graph: DataFrame) -> tuple[float, float]:
-    """The total weight, and the modularity of taking each node of the graph as a community."""
-    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    groups = graph.groupBy("node").agg(
-        F.sum("weight").alias("volume"), F.sum(inside).alias("inside")
-    )
-    total, kept, squares = groups.agg(
-        F.sum("volume"), F.sum("inside"), F.sum(F.pow("volume", 2))
-    ).first()
-    return (total, kept / total - squares / total**2) if total else (0, 0)

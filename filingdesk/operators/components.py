@@ -31,7 +31,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    # Spark splits a busy join key only if both sides read a shuffle, which rebalancing ensures.
+    return edges.groupBy("node").agg(F.min("root").alias("lowest")).hint("rebalance")
 
 
 def _skip_to_lower_roots(edges: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from filingdesk.workspace import materialize_table
+
 
 def lookup(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to ``figures``, an aggregate with one row per ``keys``.
 
-    Spark broadcasts the figures if they turn out small. Otherwise it splits a busy key among
-    tasks, but only if both sides of the join read a shuffle directly, and an aggregate that is
-    already partitioned by ``keys`` does not. Rebalancing the figures makes sure that it does.
+    The figures are written out first, so that Spark knows their size before it touches ``rows``.
+    If they are under its broadcast limit, ``rows`` are not shuffled at all. If not, both sides
+    read a fresh shuffle, which is what adaptive execution needs to split a busy key among tasks.
     """
-    return rows.join(figures.hint("rebalance"), list(keys), how)
+    return rows.join(materialize_table(figures), list(keys), how)

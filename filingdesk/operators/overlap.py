@@ -6,6 +6,7 @@ Both operators take distinct rows of ``item`` and ``element``; an item is the se
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingdesk.operators.joins import lookup
 from filingdesk.operators.ranking import top_k
 from filingdesk.workspace import materialize
 
@@ -31,11 +32,11 @@ def shared_elements(
         F.count("*").alias("size"), F.max(F.struct("crowd", "element")).alias("most_crowded")
     )
     shared = materialize(
-        shared.join(sets.where(F.col("size") > 1), "item")
+        lookup(shared, sets.where(F.col("size") > 1), ["item"])
         .withColumn("is_large", F.col("size") > small_set)
         .drop("size")
     )
-    return _between_small_sets(shared).unionByName(_with_large_sets(shared, tile_size))
+    return _between_small_sets(shared, tile_size).unionByName(_with_large_sets(shared, tile_size))
 
 
 def top_overlaps(
@@ -77,10 +78,11 @@ def top_overlaps(
 def _in_company(members: DataFrame) -> DataFrame:
     """The rows whose element has several items, with their number as ``crowd``."""
     crowds = members.groupBy("element").agg(F.count("*").alias("crowd"))
-    return members.join(crowds.where(F.col("crowd") > 1), "element")
+    return lookup(members, crowds.where(F.col("crowd") > 1), ["element"])
 
 
-def _between_small_sets(shared: DataFrame) -> DataFrame:
+def _between_small_sets(shared: DataFrame, tile_size: int) -> DataFrame:
+    """Pairs of small sets, which meet on signatures made of two elements."""
     signatures = (
         shared.where(~F.col("is_large"))
         .groupBy("item")
@@ -88,12 +90,13 @@ def _between_small_sets(shared: DataFrame) -> DataFrame:
         .withColumn("first", F.explode("elements"))
         .withColumn("second", F.explode("elements"))
         .where(F.col("first") < F.col("second"))
-        .drop("elements")
+        .select("item", F.array("first", "second").alias("element"))
     )
+    signatures = materialize(_in_company(signatures))
     return (
-        signatures.join(signatures.withColumnRenamed("item", "other"), ["first", "second"])
+        _tiled_join(signatures, signatures.withColumnRenamed("item", "other"), tile_size)
         .where(F.col("item") < F.col("other"))
-        .select(*_PAIR, F.explode(F.array("first", "second")).alias("element"))
+        .select(*_PAIR, F.explode("element").alias("element"))
         .distinct()
     )
 

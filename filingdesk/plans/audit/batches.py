@@ -8,7 +8,7 @@ from filingdesk.operators.copies import count_copies
 from filingdesk.operators.joins import lookup
 from filingdesk.schemas import TRADE_FIELDS
 from filingdesk.sources.inputs import read_staged_trades, read_trades
-from filingdesk.workspace import materialize
+from filingdesk.workspace import materialize_table
 
 
 def batch_days(batches: DataFrame, trades: DataFrame) -> DataFrame:
@@ -48,15 +48,14 @@ def broken_rules(staged: DataFrame) -> DataFrame:
 def changed_filings(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch, the stored filings whose trades do not pair off one to one with the batch's."""
     staged = staged.where(~is_invalid() & (F.col("url") != ""))
-    resent = lookup(stored, staged.select("url").distinct(), ["url"])
-    stored_copies = materialize(count_copies(resent, TRADE_FIELDS, "stored"))
-    stored_filings = stored_copies.groupBy("url").agg(
-        F.sum("stored").alias("stored_rows"),
-        F.sum(F.col("stored") * F.col("value")).alias("stored_value"),
+    urls = staged.select("url").distinct()
+    resent = materialize_table(lookup(stored.select(*TRADE_FIELDS), urls, ["url"]))
+    stored_filings = resent.groupBy("url").agg(
+        F.count("*").alias("stored_rows"), F.sum("value").alias("stored_value")
     )
     staged_filings = (
         count_copies(staged, ["batch_id", *TRADE_FIELDS], "staged")
-        .join(stored_copies, list(TRADE_FIELDS), "left")
+        .join(count_copies(resent, TRADE_FIELDS, "stored"), list(TRADE_FIELDS), "left")
         .groupBy("batch_id", "url")
         .agg(
             F.sum("staged").alias("staged_rows"),

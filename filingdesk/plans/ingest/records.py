@@ -93,7 +93,7 @@ def _parsed_fields(rules: IngestRules) -> Column:
 
 def is_header(rules: IngestRules = STRICT) -> Column:
     """The row is skipped for its position, whatever it holds."""
-    return F.col("row_index") < rules.skip_rows
+    return F.col("row_index").between(0, rules.skip_rows - 1)
 
 
 def is_rejected() -> Column:

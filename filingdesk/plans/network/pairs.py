@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.functions.trades import is_attributed, is_buy_or_sale, trade_day
-from filingdesk.operators.joins import lookup
 from filingdesk.operators.overlap import shared_elements, top_overlaps
 from filingdesk.plans.network.structure import affiliations
 from filingdesk.sources.inputs import read_trades
-from filingdesk.workspace import materialize
+from filingdesk.workspace import materialize, materialize_table
 
 
 def co_traders(trades: DataFrame) -> DataFrame:
@@ -53,8 +52,8 @@ def interlocks(trades: DataFrame, length: int = 5) -> DataFrame:
 
 def _with_overlap(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add the Jaccard index: what two sets share, over what either has."""
-    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-    pairs = lookup(lookup(pairs, sizes, ["item"]), sizes.toDF("other", "other_size"), ["other"])
+    sizes = materialize_table(members.groupBy("item").agg(F.count("*").alias("size")))
+    pairs = pairs.join(sizes, "item").join(sizes.toDF("other", "other_size"), "other")
     either = F.col("size") + F.col("other_size") - F.col("shared")
     return pairs.withColumn("overlap", F.col("shared") / either)
 

@@ -51,8 +51,8 @@ def company_communities(trades: DataFrame) -> DataFrame:
     """Each ticker's community, named after its first ticker.
 
     Only insiders of several companies tie anything together, so a company without one stands alone.
-    ``shared_insiders`` counts a company's such insiders, and ``cohesion`` is the share of its ties
-    that stay inside its community.
+    ``ties`` is the weight of a company's ties, and ``cohesion`` the share of it that stays inside
+    its community.
     """
     pairs = affiliations(trades)
     ties = materialize_table(_company_ties(pairs))
@@ -64,7 +64,7 @@ def company_communities(trades: DataFrame) -> DataFrame:
         .join(groups, "node")
         .groupBy(_name("node").alias("ticker"), "group")
         .agg(
-            F.rint(F.sum("weight")).cast("long").alias("shared_insiders"),
+            F.sum("weight").alias("ties"),
             (sum_if(is_inside, "weight") / F.sum("weight")).alias("cohesion"),
         )
     )
@@ -76,8 +76,8 @@ def company_communities(trades: DataFrame) -> DataFrame:
         .distinct()
         .join(lookup(tied, communities, ["group"]), "ticker", "left")
         .withColumn("community", F.coalesce("community", "ticker"))
-        .fillna({"community_tickers": 1, "shared_insiders": 0})
-        .select("ticker", "community", "community_tickers", "shared_insiders", "cohesion")
+        .fillna({"community_tickers": 1, "ties": 0})
+        .select("ticker", "community", "community_tickers", "ties", "cohesion")
     )
 
 
@@ -105,25 +105,25 @@ def company_distances(trades: DataFrame, source: str | None = None) -> DataFrame
 
 
 def _company_ties(pairs: DataFrame) -> DataFrame:
-    """Weighted edges, in which each shared insider gives each of their companies a weight of 1.
+    """Edges between companies, weighted by the insiders that they share.
 
-    The weight is split among the insider's other companies if they are few. An insider with more
-    stays a node of the graph, so that no tie is lost and none of their pairs is written out.
+    An insider with more than a few companies stays a node of the graph instead, so that no tie is
+    lost and none of its pairs is written out. It pulls on a company as the largest other one can.
     """
     counts = pairs.groupBy("owner").agg(F.count("*").alias("companies"))
     shared = materialize(lookup(pairs, counts.where(F.col("companies") > 1), ["owner"]))
     is_hub = F.col("companies") > FEW_COMPANIES
     direct = (
         shared.where(~is_hub)
-        .groupBy("owner", "companies")
+        .groupBy("owner")
         .agg(F.collect_list(_node("ticker")).alias("nodes"))
         .withColumn("node", F.explode("nodes"))
         .withColumn("neighbour", F.explode(F.array_remove("nodes", F.col("node"))))
         .groupBy("node", "neighbour")
-        # Decimals add up the same in any order, so both ends of an edge see the same weight.
-        .agg(F.sum((1 / (F.col("companies") - 1)).cast("decimal(8,7)")).cast("double"))
+        .agg(F.count("*").alias("weight"))
     )
-    return _edges(shared.where(is_hub)).withColumn("weight", F.lit(1.0)).union(direct)
+    through_hubs = _edges(shared.where(is_hub)).withColumn("weight", F.lit(FEW_COMPANIES - 1))
+    return direct.unionByName(through_hubs)
 
 
 def _edges(pairs: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ def profitable_swings(trades: DataFrame, days: int = SWING_DAYS) -> DataFrame:
         .withColumn("cheapest_buy_cost", F.min("cheapest_buy").over(nearby))
         .withColumn("nearby_buys", F.sum("buys").over(nearby))
         .where(F.col("dearest_sale") > F.col("cheapest_buy_cost"))
+        .select(*keys, "cheapest_buy_cost", "nearby_buys")
     )
     return (
         lookup(priced.where(is_sale()), swing_days, keys)

@@ -103,7 +103,7 @@ def _lines_by_rank(line: Column) -> Column:
 
 
 def daily_digest(spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS) -> DataFrame:
-    """A preview of every filing day's messages, written nowhere."""
+    """Every filing day's messages, rendered without writing an outbox."""
     return render_digest(read_trades(spark, data_dir), links)
 
 

@@ -36,10 +36,10 @@ class TradeStore(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_TRADES, "notification_day")
 
-    def append_batches(self, trades: DataFrame, days: Iterable[date]) -> None:
-        """Append whole batches filed on ``days``, less what an interrupted attempt has stored."""
-        stored = self.read_partitions(days).where(F.col("batch_id").isNotNull())
-        stored = stored.join(trades.select("batch_id").distinct(), "batch_id", "left_semi")
+    def append_batches(self, trades: DataFrame, batch_ids: list[int], days: Iterable[date]) -> None:
+        """Append some batches, filed on ``days``, less what an interrupted attempt has stored."""
+        is_chosen = F.col("batch_id").isin(batch_ids)
+        trades, stored = trades.where(is_chosen), self.read_partitions(days).where(is_chosen)
         if not stored.isEmpty():
             keys = ["batch_id", "notification_day", *schemas.TRADE_FIELDS]
             missing = shortfall(count_copies(trades, keys, "wanted"), stored, keys)

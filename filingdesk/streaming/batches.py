@@ -1,4 +1,10 @@
-"""Streams of staged batches."""
+"""Streams of staged trades.
+
+The list of batches grows while a stream runs, so each job takes a function that reads it afresh.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +41,9 @@ class LateFilingSplit(StreamJob):
     name = "late_filing_split"
     input_schema = schemas.STAGED_TRADES
 
-    def __init__(self, warehouse: Warehouse, batches: DataFrame):
+    def __init__(self, warehouse: Warehouse, read_batches: Callable[[], DataFrame]):
         super().__init__(warehouse)
-        self.batches = batches
+        self.read_batches = read_batches
         self.totals = self.epoch_table("timeliness", TIMELINESS)
         self.late = self.epoch_table("late_trades", LATE_TRADES)
         self.set_aside = self.epoch_table("untimed_trades", INVALID_TRADES)
@@ -48,7 +54,7 @@ class LateFilingSplit(StreamJob):
             F.when(F.isnull("submitted_at"), UNLISTED_BATCH),
             *(F.when(F.isnull(name), f"{name} null") for name in needed),
         )
-        rows = rows.join(self.batches, "batch_id", "left").withColumn("reason", reason)
+        rows = rows.join(self.read_batches(), "batch_id", "left").withColumn("reason", reason)
         usable = rows.where(F.isnull("reason")).select("*", filing_day())
         is_late = F.col("notification_day") < report_day("submitted_at")
         totals = usable.groupBy("notification_day", "transaction_type").agg(
@@ -75,15 +81,15 @@ class ReplaySuppression(StreamJob):
     name = "replay_suppression"
     input_schema = schemas.STAGED_TRADES
 
-    def __init__(self, warehouse: Warehouse, batches: DataFrame):
+    def __init__(self, warehouse: Warehouse, read_batches: Callable[[], DataFrame]):
         super().__init__(warehouse)
-        self.batches = batches
+        self.read_batches = read_batches
         self.offered = self.epoch_table("offered_days", OFFERED_DAYS)
         self.set_aside = self.epoch_table("refused_batches", INVALID_TRADES)
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
         trades = rows.select("*", filing_day())
-        offers = materialize(batch_days(self.batches, trades))
+        offers = materialize(batch_days(self.read_batches(), trades))
         verdicts = offers.select("batch_id", "is_valid").distinct()
         is_valid = F.col("is_valid")
         reason = F.when(is_valid.isNull(), UNLISTED_BATCH).when(~is_valid, INVALID_BATCH)
@@ -113,22 +119,20 @@ class ReplaySuppression(StreamJob):
         )
 
 
-def _batches_in_order(batches: DataFrame, staged: DataFrame) -> list[DataFrame]:
+def _batches_in_order(staged: DataFrame, batches: DataFrame) -> Iterator[DataFrame]:
     """Deliveries of whole batches by submission time; unlisted batches come with the first."""
     timed = staged.join(batches, "batch_id", "left")
-    deliveries = deliveries_by(timed, F.zeroifnull(F.unix_seconds("submitted_at")))
-    return [delivery.select("batch_id", *schemas.TRADE_FIELDS) for delivery in deliveries]
+    return deliveries_by(timed, F.zeroifnull(F.unix_seconds("submitted_at")))
 
 
 def stream_late_filing_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filing day and type, the trades that arrived in time and those diverted as late."""
-    batches = read_staged_batches(spark, data_dir)
-    job = LateFilingSplit(Warehouse.scratch(spark), batches)
-    return job.replay(_batches_in_order(batches, read_staged_trades(spark, data_dir)))
+    job = LateFilingSplit(Warehouse.scratch(spark), partial(read_staged_batches, spark, data_dir))
+    return job.replay(_batches_in_order(read_staged_trades(spark, data_dir), job.read_batches()))
 
 
 def stream_replay_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filing day, the batch that loaded it and the replayed rows that were suppressed."""
-    batches = read_staged_batches(spark, data_dir)
-    job = ReplaySuppression(Warehouse.scratch(spark, log=read_load_log(spark, data_dir)), batches)
-    return job.replay(_batches_in_order(batches, read_staged_trades(spark, data_dir)))
+    warehouse = Warehouse.scratch(spark, log=read_load_log(spark, data_dir))
+    job = ReplaySuppression(warehouse, partial(read_staged_batches, spark, data_dir))
+    return job.replay(_batches_in_order(read_staged_trades(spark, data_dir), job.read_batches()))

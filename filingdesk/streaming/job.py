@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from filingdesk.sources.folders import make_folder
 from filingdesk.sources.table import PartitionedTable
@@ -61,8 +62,9 @@ class StreamJob(ABC):
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Land each delivery in turn, start the stream anew for it, and return the result."""
         landing = f"{self.warehouse.root}/landing/{self.name}"
+        schema = StructType.fromDDL(self.input_schema)
         for number, delivery in enumerate(deliveries):
-            delivery.write.parquet(f"{landing}/delivery-{number}")
+            delivery.to(schema).write.parquet(f"{landing}/delivery-{number}")
             self.start(landing).awaitTermination()
         return self.result()
 

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingdesk import schemas
 from filingdesk.functions.dates import utc_day, utc_midnight
 from filingdesk.functions.trades import count_and_value, filing_day, sums_of
 from filingdesk.plans.reports.daily import LIST_LENGTH, TOP_BUY, ticker_net, top_lists
@@ -14,6 +13,10 @@ from filingdesk.sources.warehouse import Warehouse
 from filingdesk.streaming.job import StreamJob, deliveries_by
 from filingdesk.workspace import materialize
 
+REPORTED_FIELDS = (
+    "ticker STRING, transaction_type STRING, value BIGINT, notification_date TIMESTAMP"
+)
+
 _WINDOW = "window_start TIMESTAMP, window_end TIMESTAMP"
 DAILY_TOTALS = (
     f"{_WINDOW}, transaction_type STRING, transaction_count BIGINT, total_value BIGINT, month DATE"
@@ -30,7 +33,7 @@ class DailyTotals(StreamJob):
     """Keeps count and value per one-day window and type; the state is one row for each."""
 
     name = "daily_totals"
-    input_schema = schemas.INSIDER_TRADES
+    input_schema = REPORTED_FIELDS
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
@@ -59,7 +62,7 @@ class SlidingLeaders(StreamJob):
     """
 
     name = "sliding_leaders"
-    input_schema = schemas.INSIDER_TRADES
+    input_schema = REPORTED_FIELDS
 
     def __init__(self, warehouse: Warehouse, days: int = 7, length: int = LIST_LENGTH):
         super().__init__(warehouse)
@@ -104,7 +107,7 @@ class BuyingAlerts(StreamJob):
     """
 
     name = "buying_alerts"
-    input_schema = schemas.INSIDER_TRADES
+    input_schema = REPORTED_FIELDS
 
     def __init__(self, warehouse: Warehouse, threshold: int = ALERT_THRESHOLD):
         super().__init__(warehouse)

@@ -14,7 +14,11 @@ from tests.support.stops import stopped_at
 
 RUN_TIME = "2024-06-25 09:00"
 PAGES = run(RUN_TIME, [trade("AAA"), trade("AAA")], [trade("BBB", "Sale")])
-STOPS = [("log", "record"), ("rejected_rows", "replace_partitions"), ("outbox", "replace_partitions")]
+STOPS = [
+    ("log", "record"),
+    ("rejected_rows", "replace_partitions"),
+    ("outbox", "replace_partitions"),
+]
 
 
 def digest_of(trades, folder):

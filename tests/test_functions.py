@@ -83,7 +83,8 @@ def test_mangled_cells_read_as_in_plain_python(spark, expression, plain, samples
 
     def mangle(cell):
         cut = draw.randrange(len(cell) + 1)
-        return cell[:cut] + draw.choice([*" 0129+-.,:'eEpAx\n", ""]) + cell[cut + draw.randrange(2) :]
+        inserted = draw.choice([*" 0129+-.,:'eEpAx\n", ""])
+        return cell[:cut] + inserted + cell[cut + draw.randrange(2) :]
 
     mangled = {mangle(mangle(draw.choice(samples))) for _ in range(5000)}
     check(spark, expression, {cell: by_hand.or_none(plain, cell) for cell in mangled})

@@ -38,7 +38,8 @@ def test_the_first_row_is_lost_when_the_header_is_outside_the_body(spark):
 def test_only_trades_filed_strictly_within_the_day_before_are_kept(spark):
     times = ["06-23 23:59", "06-24 00:00", "06-24 09:00", "06-24 23:59", "06-25 00:00"]
     listed = [trade(time, filed=f"2024-{time}") for time in times]
-    ingest = ingest_runs(frame(spark, "page_snapshots", run("2024-06-25 09:00", listed, listed[2:3])))
+    pages = run("2024-06-25 09:00", buys=listed, sales=listed[2:3])
+    ingest = ingest_runs(frame(spark, "page_snapshots", pages))
     assert tuples(ingest.trades, "feed", "ticker", "transaction_type") == [
         ("buy", "06-24 09:00", "Buy"),
         ("buy", "06-24 23:59", "Buy"),

@@ -45,9 +45,9 @@ def test_one_bridge_does_not_merge_two_circles_of_companies(spark):
     boards |= {"bridge": "CD", "loner": "G"}
     rows = [trade(ticker, owner=owner) for owner, tickers in boards.items() for ticker in tickers]
     found = company_communities(trades_frame(spark, rows))
-    assert dict(tuples(found, "ticker", "community")) == dict(zip("ABCDEFG", "AAADDDG", strict=True))
+    assert tuples(found, "ticker", "community") == list(zip("ABCDEFG", "AAADDDG", strict=True))
     assert tuples(found.where("ticker IN ('A', 'G')").drop("community")) == [
-        ("A", 3, 3, 1.0),
+        ("A", 3, 6, 1.0),
         ("G", 1, 0, None),
     ]
 

@@ -86,7 +86,7 @@ def test_the_daily_cycle_loads_and_publishes_each_day_once(feed, warehouse):
 
 
 def test_late_and_unusable_trades_go_to_their_own_tables(spark, feed, warehouse):
-    job = batches.LateFilingSplit(warehouse, frame(spark, "staged_batches", BATCHES))
+    job = batches.LateFilingSplit(warehouse, lambda: frame(spark, "staged_batches", BATCHES))
     second = [trade("LATE", value=7, batch_id=2), trade(value=None, batch_id=2), trade(batch_id=9)]
     result = feed(job, "staged_trades", [trade(batch_id=1)], second)
     assert tuples(result) == [(day("2024-06-24"), "Buy", 1, 100, 1, 7)]
@@ -95,7 +95,7 @@ def test_late_and_unusable_trades_go_to_their_own_tables(spark, feed, warehouse)
 
 
 def test_a_batch_wins_new_days_and_loses_replayed_ones(spark, feed, warehouse):
-    job = batches.ReplaySuppression(warehouse, frame(spark, "staged_batches", BATCHES))
+    job = batches.ReplaySuppression(warehouse, lambda: frame(spark, "staged_batches", BATCHES))
     next_day = "2024-06-25 10:00"
     second = [trade(batch_id=2), trade(value=7, filed=next_day, batch_id=2)]
     second += [trade(filed=next_day, batch_id=3), trade(url=None, batch_id=3)]
