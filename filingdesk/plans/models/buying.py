@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.trades import filing_month, is_buy
-from filingdesk.plans.models.logistic import fit_probability, log_odds
+from filingdesk.plans.models.logistic import fit_log_odds, log_odds, probability
 from filingdesk.sources.inputs import read_trades
 from filingdesk.workspace import materialize
 
@@ -34,10 +34,9 @@ def buying_forecast(trades: DataFrame, month: date = DEFAULT_MONTH) -> DataFrame
     }
     had_buy = F.col("buys") > 0
     # A month with a longer record behind it is more like the one to predict, and weighs more.
-    history = panel.where(F.col("filing_month") < target)
-    probability = fit_probability(history, features, had_buy.cast("int") * months, months)
+    odds = fit_log_odds(panel.where(F.col("filing_month") < target), features, had_buy, months)
     return panel.where(F.col("filing_month") == target).select(
-        "ticker", "prior_buys", had_buy.alias("had_buy"), probability.alias("buy_probability")
+        "ticker", "prior_buys", had_buy.alias("had_buy"), probability(odds).alias("buy_probability")
     )
 
 

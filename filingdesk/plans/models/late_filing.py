@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.trades import FILING_DEADLINE, filing_delay, sums_of
 from filingdesk.operators.joins import lookup
-from filingdesk.plans.models.logistic import fit_probability, log_odds
+from filingdesk.plans.models.logistic import fit_log_odds, log_odds, probability, with_mean
 from filingdesk.sources.inputs import read_trades
 from filingdesk.workspace import materialize
 
 DEFAULT_CUTOFF = date(2024, 10, 1)
 FOLDS = 10
 # A record is blended with this many trades' worth of the broader record behind it.
-PRIOR_TRADES = 6
+PRIOR_WEIGHT = 6
+# A filer's trades in one fold weigh at most this much, so a huge filing cannot steer the model.
+MAX_WEIGHT = 20
 
 _FILER = ["ticker", "owner", "relationship"]
 _RECORDS = {
@@ -29,53 +31,56 @@ _SCORED_FOLD = -1
 def late_probabilities(trades: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the trades filed before ``cutoff`` and score the others, beside the truth.
 
-    A score uses only who traded what. In training, a trade sees the late shares of the other folds
-    of filing days, so that neither it nor the rest of its filing gives its answer away.
+    Scores use only who traded what, and average out to the late share of the history. In training,
+    a trade sees the records of the other folds of filings, so that neither it nor the rest of its
+    filing gives its answer away.
     """
     is_history = F.col("notification_day") < F.lit(cutoff)
     is_late = filing_delay() > FILING_DEADLINE
-    fold = F.when(is_history, F.pmod(F.hash("notification_day"), F.lit(FOLDS)))
+    fold = F.when(is_history, F.pmod(F.hash("url", "transaction_date"), F.lit(FOLDS)))
+    is_scored, late_share = F.col("fold") == _SCORED_FOLD, F.col("late") / F.col("trades")
     counts = materialize(
-        trades.groupBy(*_FILER, fold.otherwise(_SCORED_FOLD).alias("fold")).agg(
-            F.count_if(is_history).alias("trades"), F.count_if(is_history & is_late).alias("late")
-        )
+        trades.groupBy(*_FILER, fold.otherwise(_SCORED_FOLD).alias("fold"))
+        .agg(F.count("*").alias("trades"), F.count_if(is_history & is_late).alias("late"))
+        .withColumn("weight", F.when(is_scored, 0).otherwise(F.least("trades", F.lit(MAX_WEIGHT))))
+        .withColumn("late_weight", F.col("weight") * late_share)
     )
-    late, total = counts.agg(F.zeroifnull(F.sum("late")), F.zeroifnull(F.sum("trades"))).first()
-    overall = F.lit((late + 1) / (total + 2))
+    smoothed = F.coalesce((F.sum("late") + 1) / (F.sum("trades") + 2), F.lit(0.5))
+    overall = counts.where(~is_scored).agg(smoothed).first()[0]
 
     filers = counts
     for name, keys in _RECORDS.items():
         filers = lookup(filers, _other_folds(counts, name, keys), [*keys, "fold"])
     filers = materialize(filers)
 
-    ticker_share = _late_share("ticker", overall)
-    features = {
-        "ticker": log_odds(ticker_share),
-        "position": log_odds(_late_share("position", ticker_share)),
-        "role": log_odds(_late_share("role", overall)),
-    }
-    probability = fit_probability(filers, features, F.col("late"), F.col("trades"))
-    scores = filers.where(F.col("fold") == _SCORED_FOLD).select(
-        *_FILER, probability.alias("late_probability")
-    )
-    return lookup(trades.where(~is_history), scores, _FILER).select(
-        "id", is_late.alias("is_late"), "late_probability"
+    odds = fit_log_odds(filers.where(~is_scored), _features(overall), late_share, F.col("weight"))
+    scored = materialize(filers.where(is_scored).select(*_FILER, "trades", odds.alias("odds")))
+    score = probability(with_mean(scored, F.col("odds"), F.col("trades"), overall))
+    return lookup(trades.where(~is_history), scored, _FILER).select(
+        "id", is_late.alias("is_late"), score.alias("late_probability")
     )
 
 
 def _other_folds(counts: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and fold, the trades and late trades that lie in all other folds."""
-    all_folds = Window.partitionBy(*keys)
+    """Per ``keys`` and fold, the weight of the trades and of the late ones in all other folds."""
+    figures, all_folds = ("weight", "late_weight"), Window.partitionBy(*keys)
     elsewhere = (
-        (F.sum(count).over(all_folds) - F.col(count)).alias(f"{name}_{count}")
-        for count in ("trades", "late")
+        (F.sum(figure).over(all_folds) - F.col(figure)).alias(f"{name}_{figure}")
+        for figure in figures
     )
-    per_fold = counts.groupBy(*keys, "fold").agg(*sums_of("trades", "late"))
-    return per_fold.select(*keys, "fold", *elsewhere)
+    return counts.groupBy(*keys, "fold").agg(*sums_of(*figures)).select(*keys, "fold", *elsewhere)
 
 
-def _late_share(name: str, prior: Column) -> Column:
-    return (F.col(f"{name}_late") + prior * PRIOR_TRADES) / (F.col(f"{name}_trades") + PRIOR_TRADES)
+def _features(overall: float) -> dict[str, Column]:
+    def record(name: str, prior: Column | float) -> Column:
+        late = F.col(f"{name}_late_weight") + prior * PRIOR_WEIGHT
+        return late / (F.col(f"{name}_weight") + PRIOR_WEIGHT)
+
+    return {
+        "ticker": log_odds(record("ticker", overall)),
+        "position": log_odds(record("position", record("ticker", overall))),
+        "role": log_odds(record("role", overall)),
+    }
 
 
 def late_filing_model(

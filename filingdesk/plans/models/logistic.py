@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from filingdesk.workspace import materialize
 logger = logging.getLogger(__name__)
 
 RIDGE_PENALTY = 0.05
+_SHIFTS = [step / 2 for step in range(-16, 17)]
 
 
 def log_odds(share: Column) -> Column:
@@ -20,30 +22,42 @@ def log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def fit_probability(
-    examples: DataFrame, features: Mapping[str, Column], successes: Column, trials: Column
+def probability(odds: Column) -> Column:
+    """The inverse of :func:`log_odds`."""
+    return 1 / (1 + F.exp(-odds))
+
+
+def fit_log_odds(
+    examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
 ) -> Column:
-    """Learn the chance of success from rows that each stand for ``trials`` cases.
+    """Learn the log-odds of ``label``, a share from 0 to 1, from weighted examples.
 
-    The expression returned scores any row on which ``features`` can be computed. Without both a
-    success and a failure to learn from, it is the smoothed share of successes.
+    The expression returned scores any row on which ``features`` can be computed. Without both
+    outcomes to learn from, it stands for the smoothed mean of the labels.
     """
     features = {name: feature.cast("double") for name, feature in features.items()}
     vector = array_to_vector(F.array(*features.values()))
     training = materialize(
-        examples.where(trials > 0).select(
-            vector.alias("features"), (successes / trials).alias("label"), trials.alias("trials")
-        )
+        examples.select(vector, label.cast("double"), weight).toDF("features", "label", "weight")
     )
-    won, tried = training.agg(F.sum(F.col("label") * F.col("trials")), F.sum("trials")).first()
-    if not won or won == tried:
-        return F.lit(((won or 0) + 1) / ((tried or 0) + 2))
+    won, lost = training.agg(
+        F.sum(F.col("label") * F.col("weight")), F.sum((1 - F.col("label")) * F.col("weight"))
+    ).first()
+    if not won or not lost:
+        return F.log(F.lit(((won or 0) + 1) / ((lost or 0) + 1)))
 
     # Reweighted least squares needs a handful of passes, where gradient descent needs dozens.
     model = GeneralizedLinearRegression(
-        family="binomial", weightCol="trials", regParam=RIDGE_PENALTY, tol=1e-3
+        family="binomial", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3
     ).fit(training)
-    weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
-    logger.info("Learned weights: %s", weights)
-    score = model.intercept + sum(features[name] * weight for name, weight in weights.items())
-    return 1 / (1 + F.exp(-score))
+    effects = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+    logger.info("Learned coefficients: %s", effects)
+    return model.intercept + sum(features[name] * effect for name, effect in effects.items())
+
+
+def with_mean(rows: DataFrame, odds: Column, weight: Column, share: float) -> Column:
+    """Shift log-odds so that the weighted mean probability of ``rows`` is close to ``share``."""
+    means = rows.agg(
+        *(F.sum(probability(odds + shift) * weight) / F.sum(weight) for shift in _SHIFTS)
+    ).first()
+    return odds if means[0] is None else odds + float(np.interp(share, list(means), _SHIFTS))

@@ -13,8 +13,9 @@ SEGMENTS = 6
 
 # A spread below this is rounding noise on a constant.
 _MIN_SPREAD = 1e-9
-# The later ways of starting k-means are tried only if it leaves a segment empty.
-_STARTS = ("k-means||", "random", "random", "random")
+# K-means starts again while it leaves a segment empty or more than this share of the variance.
+_UNEXPLAINED_SHARE = 0.35
+_STARTS = ("k-means||", "k-means||", "random", "random", "random")
 
 
 def segment_owners(trades: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -56,12 +57,17 @@ def _centres(rows: DataFrame, point: list[Column], count: int) -> list[list[floa
         return [row.point for row in few]
 
     weighted = points.select(array_to_vector("point").alias("features"), "count")
+    total = rows.agg(F.sum(sum(axis**2 for axis in point))).first()[0]
+    attempts = []
     for seed, start in enumerate(_STARTS):
         means = KMeans(k=count, weightCol="count", initMode=start, seed=seed, maxIter=50, tol=0.01)
         model = means.fit(weighted)
-        if sum(size > 0 for size in model.summary.clusterSizes) == count:
+        empty = count - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / total
+        attempts.append((empty, unexplained, [mean.tolist() for mean in model.clusterCenters()]))
+        if not empty and unexplained <= _UNEXPLAINED_SHARE:
             break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return min(attempts)[-1]
 
 
 def insider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
