@@ -4,6 +4,7 @@ import inspect
 import logging
 import typing
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -43,6 +44,11 @@ def _import_pages(options: Namespace) -> None:
     transfers.import_page_folder(options.folder, _warehouse(options))
 
 
+def _import_trades(options: Namespace) -> None:
+    """Move the filing days that the store lacks in from a relational database."""
+    transfers.import_trades(_database(options), _warehouse(options))
+
+
 def _daily_run(options: Namespace) -> bool:
     """Load yesterday's trades from one run of pages, and publish the digest."""
     warehouse, run_time = _warehouse(options), cycle.in_utc(options.run_time)
@@ -80,8 +86,10 @@ def _merge_late(options: Namespace) -> None:
     """Insert the staged trades that the store lacks, and refresh their days' digests."""
     warehouse = _warehouse(options)
     staged = inputs.read_staged_trades(warehouse.spark, options.data)
-    changed = merging.merge_late_trades(staged, warehouse)
-    publishing.refresh_days(warehouse.trades.partitions_of(changed), warehouse, _links(options))
+    merging.merge_late_trades(staged, warehouse)
+    # All staged days, in case an earlier attempt merged them and stopped before this step.
+    days = warehouse.trades.partitions_of(staged.dropna(subset="notification_day"))
+    publishing.refresh_days(days, warehouse, _links(options))
 
 
 def _repair(options: Namespace) -> None:
@@ -102,8 +110,7 @@ def _publish(options: Namespace) -> bool:
 def _export(options: Namespace) -> None:
     """Bring a table in a relational database up to date with the store."""
     warehouse = _warehouse(options)
-    target = DatabaseTable(warehouse.spark, options.url, options.table)
-    transfers.export_trades(warehouse.trades.read(), target, warehouse)
+    transfers.export_trades(warehouse.trades.read(), _database(options), warehouse)
 
 
 def _list(options: Namespace) -> None:
@@ -143,6 +150,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_session(), options.warehouse)
 
 
+def _database(options: Namespace) -> DatabaseTable:
+    return DatabaseTable(_session(), options.url, options.table)
+
+
 def _pages(options: Namespace, warehouse: Warehouse, fetch_day: date | None = None) -> DataFrame:
     if options.data:
         return inputs.read_pages(warehouse.spark, options.data)
@@ -166,46 +177,38 @@ def _links(options: Namespace) -> LinkStyle:
 
 
 def _parser() -> ArgumentParser:
-    store, staged, pages, rules, links = (ArgumentParser(add_help=False) for _ in range(5))
-    store.add_argument("--warehouse", required=True, help="root folder of the jobs' tables")
-    staged.add_argument("--data", required=True, help="data folder with the staged tables")
-    pages.add_argument("--data", help="data folder with the pages; default: the warehouse")
-    rules.add_argument("--skip-rows", type=int, default=STRICT.skip_rows, help="header rows")
-    rules.add_argument("--grouped-prices", action="store_true", help="allow commas in prices")
-    rules.add_argument("--roll-year", action="store_true", help="keep filings across New Year")
-    rules.add_argument("--include-midnight", action="store_true", help="keep filings at 12:00 AM")
-    links.add_argument("--link-host", default=DEFAULT_LINKS.host, help="host of the quote site")
-    links.add_argument("--link-label", default=DEFAULT_LINKS.label, help="screener link text")
-    links.add_argument("--escape-tickers", action="store_true", help="escape tickers in links")
-
     parser = ArgumentParser(prog="filingdesk", description="Insider-trading jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    shared = _shared_options()
 
-    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
+    def add(name: str, command: Callable, *groups: str) -> ArgumentParser:
+        parents = [shared[group] for group in groups]
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    init = add("init", _init, store)
+    init = add("init", _init, "warehouse")
     init.add_argument("--run-date", type=date.fromisoformat, required=True, help="of the first run")
     init.add_argument("--data", help="data folder with a history of trades")
-    import_pages = add("import-pages", _import_pages, store)
+    import_pages = add("import-pages", _import_pages, "warehouse")
     import_pages.add_argument("--folder", required=True, help="folder of raw HTML files")
-    daily_run = add("daily-run", _daily_run, store, pages, rules, links)
+    add("import-trades", _import_trades, "warehouse", "database")
+
+    daily_run = add("daily-run", _daily_run, "warehouse", "pages", "rules", "links")
     daily_run.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="in UTC")
-    add("backfill", _backfill, store, pages, rules, links)
-    follow = add("follow", _follow, store, rules, links)
+    add("backfill", _backfill, "warehouse", "pages", "rules", "links")
+    follow = add("follow", _follow, "warehouse", "rules", "links")
     follow.add_argument("--landing", required=True, help="folder in which runs arrive")
     follow.add_argument("--interval", help="keep running and look this often, as in '5 minutes'")
-    add("load-batches", _load_batches, store, staged)
-    add("reload-days", _reload_days, store, staged, links)
-    add("merge-late", _merge_late, store, staged, links)
-    add("repair", _repair, store, links)
-    publish = add("publish", _publish, store, links)
+
+    add("load-batches", _load_batches, "warehouse", "staged")
+    add("reload-days", _reload_days, "warehouse", "staged", "links")
+    add("merge-late", _merge_late, "warehouse", "staged", "links")
+    add("repair", _repair, "warehouse", "links")
+    publish = add("publish", _publish, "warehouse", "links")
     publish.add_argument("--day", type=date.fromisoformat, help="filing day; default: all")
-    export = add("export", _export, store)
-    export.add_argument("--url", required=True, help="JDBC URL of the database")
-    export.add_argument("--table", default="trades", help="name of the database table")
+    add("export", _export, "warehouse", "database")
+
     add("list", _list)
     query = add("query", _query)
     query.add_argument("name")
@@ -213,3 +216,25 @@ def _parser() -> ArgumentParser:
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="parameter")
     query.add_argument("--output", help="new folder for the whole result; default: show its start")
     return parser
+
+
+def _shared_options() -> dict[str, ArgumentParser]:
+    """Groups of options that several commands take."""
+    groups = defaultdict(lambda: ArgumentParser(add_help=False))
+
+    def add(group: str, flag: str, text: str, **details: object) -> None:
+        groups[group].add_argument(flag, help=text, **details)
+
+    add("warehouse", "--warehouse", "root folder of the jobs' tables", required=True)
+    add("staged", "--data", "data folder with the staged tables", required=True)
+    add("pages", "--data", "data folder with the pages; default: the warehouse")
+    add("database", "--url", "JDBC URL of the database", required=True)
+    add("database", "--table", "name of the database table", default="trades")
+    add("rules", "--skip-rows", "header rows per page", type=int, default=STRICT.skip_rows)
+    add("rules", "--grouped-prices", "allow commas in prices", action="store_true")
+    add("rules", "--roll-year", "keep filings across New Year", action="store_true")
+    add("rules", "--include-midnight", "keep filings stamped 12:00 AM", action="store_true")
+    add("links", "--link-host", "host of the quote site", default=DEFAULT_LINKS.host)
+    add("links", "--link-label", "text of the screener link", default=DEFAULT_LINKS.label)
+    add("links", "--escape-tickers", "escape tickers in links", action="store_true")
+    return dict(groups)

@@ -1,4 +1,4 @@
-"""Batch jobs that write tables. Each can be started again after a stop, or after it has finished.
+"""Batch jobs that write tables. Each can be started again after a stop.
 
 A job takes DataFrames and a ``Warehouse``. Beside it stands its query: a function of
 ``(spark, data_dir)`` that runs the job on a scratch warehouse, leaving the data folder unchanged,

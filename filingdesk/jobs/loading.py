@@ -50,6 +50,9 @@ def load_batches(batches: DataFrame, trades: DataFrame, warehouse: Warehouse) ->
     An empty batch is passed over. One with a trade filed on the marker's day is a replay, and one
     that breaks a constraint is invalid. Any other is stored and moves the marker to the day before
     its submission. However many batches there are, their trades are written by one Spark job.
+
+    A load that was stopped can be repeated. Batches of a finished load must not be handed in
+    again, as only the marker's day is guarded.
     """
     log = warehouse.log.state()
     outcomes = _decide(batches, trades, log.marker)

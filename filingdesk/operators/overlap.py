@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from filingdesk.operators.joins import lookup
 from filingdesk.operators.ranking import top_k
-from filingdesk.workspace import materialize
+from filingdesk.workspace import materialize, materialize_table
 
-SMALL_SET = 8
+SMALL_SET = 64
 ITEMS_PER_TILE = 1_000
 CROWDED_ELEMENTS = 8
 
@@ -27,16 +27,19 @@ def shared_elements(
     Similarity Joins with Theoretical Guarantees", 2018). Sets with more than ``small_set``
     elements would have too many such pairs, and look for partners by prefix filtering instead.
     """
-    shared = _in_company(members)
-    sets = shared.groupBy("item").agg(
+    # Numbers stand in for the elements, which may be wide, while pairs of them are moved around.
+    crowds = materialize_table(_crowds(members).withColumn("code", F.monotonically_increasing_id()))
+    coded = members.join(crowds, "element").select("item", F.col("code").alias("element"), "crowd")
+    sets = coded.groupBy("item").agg(
         F.count("*").alias("size"), F.max(F.struct("crowd", "element")).alias("most_crowded")
     )
     shared = materialize(
-        lookup(shared, sets.where(F.col("size") > 1), ["item"])
+        lookup(coded, sets.where(F.col("size") > 1), ["item"])
         .withColumn("is_large", F.col("size") > small_set)
         .drop("size")
     )
-    return _between_small_sets(shared, tile_size).unionByName(_with_large_sets(shared, tile_size))
+    found = _between_small_sets(shared, tile_size).unionByName(_with_large_sets(shared, tile_size))
+    return found.withColumnRenamed("element", "code").join(crowds, "code").select(*_PAIR, "element")
 
 
 def top_overlaps(
@@ -75,10 +78,13 @@ def top_overlaps(
     return top_k(totals, ["item"], [F.desc("shared"), "other"], k)
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    """The elements that have several items, with their number as ``crowd``."""
+    return members.groupBy("element").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+
+
 def _in_company(members: DataFrame) -> DataFrame:
-    """The rows whose element has several items, with their number as ``crowd``."""
-    crowds = members.groupBy("element").agg(F.count("*").alias("crowd"))
-    return lookup(members, crowds.where(F.col("crowd") > 1), ["element"])
+    return lookup(members, _crowds(members), ["element"])
 
 
 def _between_small_sets(shared: DataFrame, tile_size: int) -> DataFrame:

@@ -49,13 +49,15 @@ def changed_filings(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch, the stored filings whose trades do not pair off one to one with the batch's."""
     staged = staged.where(~is_invalid() & (F.col("url") != ""))
     urls = staged.select("url").distinct()
-    resent = materialize_table(lookup(stored.select(*TRADE_FIELDS), urls, ["url"]))
+    stored_copies = count_copies(stored, TRADE_FIELDS, "stored")
+    resent = materialize_table(lookup(stored_copies, urls, ["url"], "left_semi"))
     stored_filings = resent.groupBy("url").agg(
-        F.count("*").alias("stored_rows"), F.sum("value").alias("stored_value")
+        F.sum("stored").alias("stored_rows"),
+        F.sum(F.col("stored") * F.col("value")).alias("stored_value"),
     )
     staged_filings = (
         count_copies(staged, ["batch_id", *TRADE_FIELDS], "staged")
-        .join(count_copies(resent, TRADE_FIELDS, "stored"), list(TRADE_FIELDS), "left")
+        .join(resent, list(TRADE_FIELDS), "left")
         .groupBy("batch_id", "url")
         .agg(
             F.sum("staged").alias("staged_rows"),

@@ -1,4 +1,4 @@
-"""Folder checks on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +16,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path that may be relative or lack a scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

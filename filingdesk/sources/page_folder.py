@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingdesk.sources.folders import qualified
+
 _PAGE_PATH = r"/run-([^/]+Z)/feed-([^/]*)/(-?\d+)\.html$"
 
 # The writer travels with its tasks, so executors need not have this package installed.
@@ -24,9 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One page per file, byte for byte, with its id, feed and fetch time taken from the path."""
+    misplaced = F.raise_error(F.concat(F.lit("not the path of a saved page: "), "path"))
+    path = F.when(F.col("path").rlike(_PAGE_PATH), F.col("path")).otherwise(misplaced)
 
     def path_part(number: int) -> Column:
-        return F.regexp_extract("path", _PAGE_PATH, number)
+        return F.regexp_extract(path, _PAGE_PATH, number)
 
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
     return files.select(
@@ -52,7 +56,8 @@ def write_page_folder(pages: DataFrame, folder: str) -> int:
         "snapshot_id",
     )
     files = pages.where(F.col("html") != "").select(name.alias("name"), "html").hint("rebalance")
-    counts = files.mapInArrow(partial(_save_files, folder), "saved BIGINT")
+    target = qualified(pages.sparkSession, folder)
+    counts = files.mapInArrow(partial(_save_files, target), "saved BIGINT")
     return counts.agg(F.zeroifnull(F.sum("saved"))).first()[0]
 
 

@@ -5,6 +5,7 @@ import pytest
 from filingdesk.cli import main
 from filingdesk.sources.database import DatabaseTable, embedded_database_url
 from filingdesk.sources.page_folder import write_page_folder
+from filingdesk.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.rows import batch, frame, run, trade, write_tables
 
@@ -51,6 +52,10 @@ def test_upkeep_commands_keep_the_digest_in_step(spark, command, warehouse, tmp_
     url = embedded_database_url(spark)
     assert command("export", "--url", url) == 0
     assert tuples(DatabaseTable(spark, url).read(), "ticker") == [("STAGED",)]
+    other = Warehouse(spark, str(tmp_path / "other"))
+    assert main(["import-trades", "--url", url, "--warehouse", other.root]) == 0
+    original, moved = (tuples(each.trades.read().drop("batch_id")) for each in (warehouse, other))
+    assert moved == original
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
