@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingdesk.sources.folders import qualified
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(f"{qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="filingdesk-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="filingdesk-"))
     return context.getCheckpointDir()
 
 

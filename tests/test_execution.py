@@ -91,6 +91,11 @@ def test_a_busy_day_is_written_by_several_tasks_with_distinct_ids(spark, warehou
     assert warehouse.trades.read().select("id").distinct().count() == 50_000
 
 
+def test_scratch_space_stays_in_one_place_under_the_configured_folder(spark):
+    assert shared_folder(spark).startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
+    assert shared_folder(spark) == shared_folder(spark)
+
+
 def cluster_session(configured_folder):
     session = Mock()
     session.sparkContext.master = "yarn"
