@@ -43,6 +43,9 @@ MEASURES = (
 
 # A spread is blended with this many trades' worth of the broader one.
 _SPREAD_INERTIA = 2
+# Deviations are clipped to this when their covariance is estimated, or a few wild prices would
+# make every other odd price look normal.
+_MAX_USUAL_DEVIATION = 4
 _RIDGE = 0.01
 
 
@@ -107,11 +110,13 @@ def _deviation(measure: Measure, market_mean: float, market_variance: float) ->
 
 
 def _mahalanobis(rows: DataFrame, names: list[str]) -> Column:
-    products = [F.col(first) * F.col(second) for first, second in product(names, repeat=2)]
-    moments = rows.agg(*(F.zeroifnull(F.avg(term)) for term in products)).first()
+    limit = F.lit(_MAX_USUAL_DEVIATION)
+    clipped = [F.greatest(-limit, F.least(name, limit)) for name in names]
+    moments = rows.agg(*(F.zeroifnull(F.avg(a * b)) for a, b in product(clipped, repeat=2))).first()
     covariance = np.reshape(list(moments), (len(names), -1)) + _RIDGE * np.eye(len(names))
     weights = np.linalg.inv(covariance).ravel().tolist()
-    squared = sum(term * weight for term, weight in zip(products, weights, strict=True))
+    terms = zip(product(map(F.col, names), repeat=2), weights, strict=True)
+    squared = sum(a * b * weight for (a, b), weight in terms)
     return F.sqrt(F.greatest(squared, F.lit(0.0)))
 
 
