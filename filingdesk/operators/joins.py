@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from filingdesk.workspace import materialize_table
 
+BROADCAST_LIMIT_SETTING = "spark.filingdesk.broadcastBytes"
+BROADCAST_LIMIT = 32 << 20
+
 
 def lookup(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,3 +21,17 @@ def lookup(
     read a fresh shuffle, which is what adaptive execution needs to split a busy key among tasks.
     """
     return rows.join(materialize_table(figures), list(keys), how)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that a measured table may hold to be sent to every executor."""
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """Measure a stored ``table`` and mark it for broadcast if it is within the limit.
+
+    This spares a far wider other side its shuffle. A larger table is left to a shuffle join.
+    """
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= broadcast_limit(table) else table

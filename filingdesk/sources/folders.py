@@ -16,6 +16,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def replace_suffixes(spark: SparkSession, path: str, old: str, new: str) -> None:
+    """Give the files of a freshly written folder the suffix of their true format."""
+    file_system, folder = _locate(spark, path)
+    for status in file_system.listStatus(folder):
+        file = status.getPath()
+        if (name := file.getName()).endswith(old):
+            _, target = _locate(spark, f"{path}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(file, target):
+                raise OSError(f"cannot rename {name} in {path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path that may be relative or lack a scheme."""
     file_system, location = _locate(spark, path)
