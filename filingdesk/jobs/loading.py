@@ -12,7 +12,7 @@ from filingdesk.functions.constraints import is_invalid
 from filingdesk.functions.dates import report_day
 from filingdesk.jobs.ingest import report_runs
 from filingdesk.sources.inputs import read_staged_batches, read_staged_trades
-from filingdesk.sources.warehouse import Warehouse
+from filingdesk.sources.warehouse import LogState, Verdict, Warehouse
 from filingdesk.workspace import materialize_table
 
 logger = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ ALREADY_LOADED = "already_loaded"
 INVALID = "invalid"
 LOADED = "loaded"
 
+_FINAL = (LOADED, ALREADY_LOADED)
 _OUTCOMES = pa.schema(
     {
         "batch_id": pa.int64(),
@@ -38,6 +39,7 @@ class BatchOutcome:
     """What became of a batch."""
 
     batch_id: int
+    submitted_micros: int
     status: str
     batch_rows: int
     days: frozenset[date]
@@ -51,15 +53,19 @@ def load_batches(batches: DataFrame, trades: DataFrame, warehouse: Warehouse) ->
     that breaks a constraint is invalid. Any other is stored and moves the marker to the day before
     its submission. However many batches there are, their trades are written by one Spark job.
 
-    A load that was stopped can be repeated. Batches of a finished load must not be handed in
-    again, as only the marker's day is guarded.
+    A load can always be repeated. Its verdicts are logged together with its markers, so a batch
+    that it stored, or refused as a replay, is a replay from then on.
     """
     log = warehouse.log.state()
-    outcomes = _decide(batches, trades, log.marker)
+    outcomes = _decide(batches, trades, log)
     if loaded := [outcome for outcome in outcomes if outcome.status == LOADED]:
         days = {day for batch in loaded for day in batch.days}
         warehouse.trades.append_batches(trades, [batch.batch_id for batch in loaded], days)
-        warehouse.log.record(enumerate((batch.marker_after for batch in loaded), log.next_seq))
+        verdicts = (Verdict(each.batch_id, each.submitted_micros, each.status) for each in outcomes)
+        warehouse.log.record(
+            enumerate((batch.marker_after for batch in loaded), log.next_seq),
+            [verdict for verdict in verdicts if log.verdicts.get(verdict[:2]) not in _FINAL],
+        )
     return outcomes
 
 
@@ -84,7 +90,7 @@ def load_first_offers(offers: DataFrame, trades: DataFrame, warehouse: Warehouse
     return days
 
 
-def _decide(batches: DataFrame, trades: DataFrame, marker: date | None) -> list[BatchOutcome]:
+def _decide(batches: DataFrame, trades: DataFrame, log: LogState) -> list[BatchOutcome]:
     """Each verdict depends on the one before, so this walks one summary row per batch."""
     summaries = trades.groupBy("batch_id").agg(
         F.count("*").alias("rows"),
@@ -92,19 +98,23 @@ def _decide(batches: DataFrame, trades: DataFrame, marker: date | None) -> list[
         F.collect_set("notification_day").alias("days"),
     )
     queue = batches.join(summaries, "batch_id", "left").select(
-        F.unix_micros("submitted_at"), *summaries.columns, report_day("submitted_at").alias("day")
+        F.unix_micros("submitted_at").alias("submitted"),
+        *summaries.columns,
+        report_day("submitted_at").alias("day"),
     )
-    outcomes = []
+    outcomes, marker = [], log.marker
     for batch in sorted(queue.collect()):
-        days = frozenset(batch.days or ())
+        key, days = (batch.batch_id, batch.submitted), frozenset(batch.days or ())
         if not batch.rows:
             status = EMPTY
+        elif log.verdicts.get(key) in _FINAL:
+            status = ALREADY_LOADED
         elif marker in days or batch.is_invalid:
             status = ALREADY_LOADED if marker in days else INVALID
             logger.warning("Batch %d is refused: %s", batch.batch_id, status)
         else:
             status, marker = LOADED, batch.day
-        outcomes.append(BatchOutcome(batch.batch_id, status, batch.rows or 0, days, marker))
+        outcomes.append(BatchOutcome(*key, status, batch.rows or 0, days, marker))
     return outcomes
 
 

@@ -41,6 +41,7 @@ def merge_late_trades(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     valid = warehouse.set_aside_invalid(staged)
     per_batch = count_copies(valid, ["batch_id", *keys], "copies")
     wanted = per_batch.groupBy(*keys).agg(F.max("copies").alias("wanted"))
+    warehouse.trades.finish_rewrites()
     stored = warehouse.trades.read_partitions(warehouse.trades.partitions_of(valid))
     missing = materialize_table(shortfall(wanted, stored, keys))
     warehouse.trades.append(repeat_rows(missing, "missing"))

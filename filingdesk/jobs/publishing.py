@@ -51,6 +51,7 @@ def refresh_days(
 ) -> DataFrame:
     """Upsert the messages of ``days`` that are new or have changed, and return those."""
     keys = ["notification_day", "seq"]
+    warehouse.outbox.finish_rewrites()
     sent = warehouse.outbox.read_partitions(days).select(*keys, F.col("text").alias("sent"))
     changes = materialize(
         render_digest(warehouse.trades.read_partitions(days), links)

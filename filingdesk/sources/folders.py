@@ -1,9 +1,26 @@
 """Folders on whichever file system Spark is configured for."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A new folder under ``parent`` with a name of its own; the only kind that jobs remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+
+    def remove(self, first: str = "") -> None:
+        """Remove the folder, beginning with the entry ``first`` if a stop must not leave that."""
+        for path in (f"{self.path}/{first}", self.path):
+            file_system, location = _locate(self.spark, path)
+            file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at ``path``."""
     file_system, location = _locate(spark, path)
@@ -16,12 +33,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, which need not exist."""
+    file_system, folder = _locate(spark, path)
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def replace_suffixes(spark: SparkSession, path: str, old: str, new: str) -> None:
     """Give the files of a freshly written folder the suffix of their true format."""
-    file_system, folder = _locate(spark, path)
-    for status in file_system.listStatus(folder):
-        file = status.getPath()
-        if (name := file.getName()).endswith(old):
+    for name in names_in(spark, path):
+        if name.endswith(old):
+            file_system, file = _locate(spark, f"{path}/{name}")
             _, target = _locate(spark, f"{path}/{name.removesuffix(old)}{new}")
             if not file_system.rename(file, target):
                 raise OSError(f"cannot rename {name} in {path}")

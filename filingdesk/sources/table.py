@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingdesk.sources.folders import exists, make_folder
+from filingdesk.sources.folders import OwnFolder, exists, make_folder, names_in
 from filingdesk.workspace import materialize
 
+# Spark's readers pass over names that start with an underscore.
+_REWRITES = "_rewrites"
+_COMPLETE = "_complete"
+_SWAPPED = "_swapped"
+
 
 class Table:
     """A folder of Parquet files with a declared schema. Until it is written, it reads as empty."""
@@ -50,11 +55,17 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table split by a date or integer column, so that a change rewrites only its own part."""
+    """A table split by a date or integer column, so that a change rewrites only its own part.
+
+    With ``subpartitions``, a write replaces only those parts of a partition that it has rows for.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str, *subpartitions: str
+    ):
         super().__init__(spark, path, schema)
         self.partition = partition
+        self._layout = (partition, *subpartitions)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into: one value per folder, however many rows."""
@@ -62,28 +73,71 @@ class PartitionedTable(Table):
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
-        return self._read_folders(f"{self.path}/{self.partition}={value}" for value in values)
+        return self._read_folders([f"{self.path}/{self.partition}={value}" for value in values])
+
+    def append(self, rows: DataFrame) -> None:
+        self.finish_rewrites()
+        super().append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. Doing it again changes nothing."""
+        self.finish_rewrites()
         self._overwrite(self._writer(rows))
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make ``rows``, unless there are none, the content of one partition, with no shuffle."""
-        writer = super()._writer(rows.withColumn(self.partition, F.lit(value)))
-        self._overwrite(writer.partitionBy(self.partition))
+        self.finish_rewrites()
+        self.swap_in(rows.withColumn(self.partition, F.lit(value)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of stored rows with their keys, which fix the partition."""
+        self.finish_rewrites()
         rows = materialize(self._declared_columns(rows))
         if touched := self.partitions_of(rows):
             kept = self.read_partitions(touched).join(rows, list(keys), "left_anti")
-            self.replace_partitions(kept.unionByName(rows))
+            Rewrite(self, kept.unionByName(rows)).finish()
+
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite that has its copy ready, and never touch that copy again.
+
+        Every write starts with this, and so must a job that reads the table in order to change it.
+        """
+        for name in names_in(self.spark, f"{self.path}/{_REWRITES}"):
+            copy = f"{self.path}/{_REWRITES}/{name}"
+            marks = names_in(self.spark, copy)
+            if _COMPLETE in marks and _SWAPPED not in marks:
+                self.swap_in(self.spark.read.schema(self.schema).parquet(f"{copy}/rows"))
+                make_folder(self.spark, f"{copy}/{_SWAPPED}")
+
+    def swap_in(self, rows: DataFrame) -> None:
+        """Overwrite partitions with ``rows`` that are already clustered by partition."""
+        self._overwrite(super()._writer(rows).partitionBy(*self._layout))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing writes one file for a small partition and spreads a large one over tasks.
         clustered = rows.hint("rebalance", self.partition)
-        return super()._writer(clustered).partitionBy(self.partition)
+        return super()._writer(clustered).partitionBy(*self._layout)
 
     def _overwrite(self, writer: DataFrameWriter) -> None:
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+
+class Rewrite:
+    """A replacement of partitions by rows that are computed from those very partitions.
+
+    Spark deletes a partition before it moves the new one in, and a stop between the two would lose
+    it. So the new rows are first saved as a durable copy, from which any later writer can finish.
+    """
+
+    def __init__(self, table: PartitionedTable, rows: DataFrame):
+        self.table = table
+        self._copy = OwnFolder(table.spark, f"{table.path}/{_REWRITES}", "copy")
+        saved = f"{self._copy.path}/rows"
+        rows.to(table.schema).hint("rebalance", table.partition).write.parquet(saved)
+        make_folder(table.spark, f"{self._copy.path}/{_COMPLETE}")
+        self.rows = table.spark.read.schema(table.schema).parquet(saved)
+
+    def finish(self) -> None:
+        """Swap the new partitions in, and drop the copy."""
+        self.table.finish_rewrites()
+        self._copy.remove(first=_COMPLETE)

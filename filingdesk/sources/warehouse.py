@@ -1,13 +1,14 @@
 """The tables that the jobs keep: the trade store, its load log, the outbox and the quarantine."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from filingdesk import schemas
 from filingdesk.functions.constraints import first_violation, is_invalid
@@ -24,6 +25,10 @@ STORED_TRADES = f"{schemas.INSIDER_TRADES}, batch_id BIGINT, notification_day DA
 MESSAGES = "notification_day DATE, seq INT, kind STRING, parse_mode STRING, text STRING"
 REJECTED_ROWS = f"{schemas.LISTING_ROWS}, reason STRING, bad_text STRING, batch_id BIGINT"
 INVALID_TRADES = f"{schemas.STAGED_TRADES}, reason STRING"
+_LOG_FILES = (
+    f"{schemas.LOAD_LOG}, "
+    "verdicts ARRAY<STRUCT<batch_id: BIGINT, submitted_micros: BIGINT, status: STRING>>"
+)
 
 
 class TradeStore(PartitionedTable):
@@ -38,6 +43,7 @@ class TradeStore(PartitionedTable):
 
     def append_batches(self, trades: DataFrame, batch_ids: list[int], days: Iterable[date]) -> None:
         """Append some batches, filed on ``days``, less what an interrupted attempt has stored."""
+        self.finish_rewrites()
         is_chosen = F.col("batch_id").isin(batch_ids)
         trades, stored = trades.where(is_chosen), self.read_partitions(days).where(is_chosen)
         if not stored.isEmpty():
@@ -52,6 +58,14 @@ class TradeStore(PartitionedTable):
         return super()._declared_columns(rows.withColumns(lacking))
 
 
+class Verdict(NamedTuple):
+    """What a load decided about one submission of a batch."""
+
+    batch_id: int
+    submitted_micros: int
+    status: str
+
+
 @dataclass(frozen=True)
 class LogState:
     """What a load needs to know of the log."""
@@ -59,6 +73,7 @@ class LogState:
     marker: date | None
     next_seq: int
     loaded_days: frozenset[date]
+    verdicts: Mapping[tuple[int, int], str]
 
 
 def is_real_load() -> Column:
@@ -76,19 +91,23 @@ class LoadLog(Table):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.LOAD_LOG)
+        self._with_verdicts = Table(spark, path, _LOG_FILES)
 
     def state(self) -> LogState:
-        """Read the marker, the number of the next load and the calendar days loaded so far."""
+        """Read the marker, the number of the next load, and the days and batches done so far."""
         loaded = F.collect_set(F.when(is_real_load(), F.col("updated_at")))
-        entry, days = self.read().agg(marker_entry(), loaded).first()
+        figures = marker_entry(), loaded, F.flatten(F.collect_list("verdicts"))
+        entry, days, batches = self._with_verdicts.read().agg(*figures).first()
         last_seq, marker = entry or (INITIAL_SEQ, None)
-        return LogState(marker, last_seq + 1, frozenset(days))
+        verdicts = {(batch_id, submitted): status for batch_id, submitted, status in batches}
+        return LogState(marker, last_seq + 1, frozenset(days), verdicts)
 
-    def record(self, entries: Iterable[tuple[int, date]]) -> None:
-        """Append pairs of load number and day as one file, so that all or none of them appear."""
-        rows = [{"seq": seq, "updated_at": day} for seq, day in entries]
-        if rows:
-            self.append(self.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+    def record(self, entries: Iterable[tuple[int, date]], verdicts: Sequence[Verdict] = ()) -> None:
+        """Append pairs of load number and day, and the verdicts behind them, all in one file."""
+        if rows := [{"seq": seq, "updated_at": day} for seq, day in entries]:
+            rows[-1]["verdicts"] = verdicts
+            file = pa.Table.from_pylist(rows, to_arrow_schema(self._with_verdicts.schema))
+            self._with_verdicts.append(self.spark.createDataFrame(file).coalesce(1))
 
 
 class Warehouse:
@@ -120,9 +139,9 @@ class Warehouse:
         """A new warehouse that starts as the store and the log of a data folder."""
         return cls.scratch(spark, read_trades(spark, data_dir), read_load_log(spark, data_dir))
 
-    def table(self, name: str, schema: str, partition: str) -> PartitionedTable:
-        """A further table under the root."""
-        return PartitionedTable(self.spark, table_path(self.root, name), schema, partition)
+    def table(self, name: str, schema: str, *layout: str) -> PartitionedTable:
+        """A further table under the root, partitioned by the columns ``layout``."""
+        return PartitionedTable(self.spark, table_path(self.root, name), schema, *layout)
 
     def initialise(self, run_date: date) -> None:
         """Create the store and the log if they are missing, and set the initial marker once."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from filingdesk.sources.folders import make_folder
 from filingdesk.sources.table import PartitionedTable
 from filingdesk.sources.warehouse import Warehouse
+from filingdesk.workspace import scratch_scope
 
 DELIVERIES = 3
 
@@ -53,7 +54,7 @@ class StreamJob(ABC):
         return (
             self.transform(reader.parquet(landing, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.commit)
+            .foreachBatch(self._commit_and_release)
             .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
             .trigger(**trigger)
             .start()
@@ -68,6 +69,10 @@ class StreamJob(ABC):
             self.start(landing).awaitTermination()
         return self.result()
 
+    def _commit_and_release(self, rows: DataFrame, epoch: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.commit(rows, epoch)
+
 
 def deliveries_by(
     rows: DataFrame, position: Column, count: int = DELIVERIES

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingdesk.sources.folders import qualified
+from filingdesk.sources.folders import OwnFolder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.startswith(f"{qualified(spark, configured)}/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="filingdesk-"))
     return context.getCheckpointDir()
@@ -32,8 +37,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release all that is materialized inside the block, so nothing may read it afterwards."""
+    folder = OwnFolder(spark, shared_folder(spark), "job")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read repeatedly."""
+    if _scope.get():
+        # Checkpoints all go to one folder, from which a scope could not release its own.
+        return materialize_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -44,7 +64,7 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     Slower to start than :func:`materialize`, but later reads can skip columns, and Spark plans
     them from the true size instead of an estimate that compounds over a loop of self-joins.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    spark, scope = rows.sparkSession, _scope.get()
+    path = f"{scope.path}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

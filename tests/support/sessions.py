@@ -17,4 +17,5 @@ LOCAL = {
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.filingdesk.broadcastBytes": "-1",
 }

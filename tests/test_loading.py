@@ -86,3 +86,17 @@ def test_setting_up_and_importing_again_touches_no_file(spark, warehouse):
         import_history(trades_frame(spark, TWINS), warehouse)
         states.append(files_of(warehouse.root))
     assert states[0] == states[1]
+
+
+def test_handing_in_the_same_batches_again_changes_neither_store_nor_log(spark, warehouse):
+    submitted = {1: "2024-06-25 09:00", 2: "2024-06-25 15:00", 3: "2024-06-26 09:00"}
+    batches = frame(spark, "staged_batches", [batch(*entry) for entry in submitted.items()])
+    rows = [trade(batch_id=1), trade(batch_id=2), trade(filed="2024-06-25 10:00", batch_id=3)]
+    staged = frame(spark, "staged_trades", rows)
+    first = load_batches(batches, staged, warehouse)
+    assert [outcome.status for outcome in first] == ["loaded", "already_loaded", "loaded"]
+
+    before = files_of(warehouse.root)
+    again = load_batches(batches, staged, warehouse)
+    assert {outcome.status for outcome in again} == {"already_loaded"}
+    assert files_of(warehouse.root) == before
