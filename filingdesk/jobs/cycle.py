@@ -12,12 +12,13 @@ from filingdesk.jobs.ingest import ingest_runs
 from filingdesk.jobs.loading import ALREADY_LOADED, INVALID, load_batches, load_first_offers
 from filingdesk.jobs.publishing import publish_days
 from filingdesk.plans.audit.batches import batch_days
-from filingdesk.plans.ingest.pages import COMPLETE
+from filingdesk.plans.ingest.pages import COMPLETE, pages_of_runs
 from filingdesk.plans.ingest.records import STRICT, IngestRules
 from filingdesk.schemas import TRADE_FIELDS
-from filingdesk.sources.inputs import read_pages
+from filingdesk.sources.inputs import read_pages, table_path
+from filingdesk.sources.table import Table
 from filingdesk.sources.warehouse import Warehouse
-from filingdesk.workspace import materialize
+from filingdesk.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,8 @@ DEFAULT_RUN_TIME = datetime(2024, 12, 24, 9, tzinfo=UTC)
 ABSENT = "absent"
 MISSING_MESSAGES = "missing_messages"
 
+HANDLED_RUNS = "fetched_at TIMESTAMP, pages BIGINT, page_ids BIGINT, rules STRING"
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -53,16 +56,21 @@ def run_day(
     A run that is absent, incomplete, invalid or a replay changes nothing. After a stop at any
     point, starting the same run again finishes it.
     """
-    run_time = in_utc(run_time)
-    day = run_time.date() - timedelta(days=1)
+    with scratch_scope(warehouse.spark):
+        return _run_day(pages, warehouse, in_utc(run_time), rules, links)
 
+
+def _run_day(
+    pages: DataFrame, warehouse: Warehouse, run_time: datetime, rules: IngestRules, links: LinkStyle
+) -> RunResult:
+    day = run_time.date() - timedelta(days=1)
     ingest = ingest_runs(pages.where(F.col("fetched_at") == F.lit(run_time)), rules)
     run = ingest.runs.first()
     if run is None or run.status != COMPLETE:
         return _ended(day, published=False, failure=run.status if run else ABSENT)
 
     (outcome,) = load_batches(ingest.runs, ingest.trades, warehouse)
-    is_replay = outcome.status == ALREADY_LOADED and not _awaits_digest(day, ingest.runs, warehouse)
+    is_replay = outcome.status == ALREADY_LOADED and not _unpublished({day}, ingest.runs, warehouse)
     if is_replay or outcome.status == INVALID:
         return _ended(day, published=False, failure=outcome.status)
 
@@ -79,29 +87,46 @@ def backfill(
 ) -> list[date]:
     """Load each unlogged filing day from its earliest good run, publish it, and return the days.
 
+    Runs that an earlier backfill saw through are not read again, unless their pages or the rules
+    have changed since.
+    """
+    handled = Table(warehouse.spark, table_path(warehouse.root, "handled_runs"), HANDLED_RUNS)
+    runs = pages.groupBy("fetched_at").agg(
+        F.count("*").alias("pages"),
+        F.bit_xor(F.xxhash64("snapshot_id")).alias("page_ids"),
+        F.lit(repr(rules)).alias("rules"),
+    )
+    with scratch_scope(warehouse.spark):
+        pending = materialize(runs.join(handled.read(), runs.columns, "left_anti"))
+        if pending.isEmpty():
+            return []
+        new_days = load_runs(pages_of_runs(pages, pending), warehouse, rules, links)
+        handled.append(pending)
+    return new_days
+
+
+def load_runs(
+    pages: DataFrame, warehouse: Warehouse, rules: IngestRules, links: LinkStyle
+) -> list[date]:
+    """Parse whole runs, load and publish the days that they are first to bring; return those days.
+
     Failed runs and missing messages are logged and do not stop the others.
     """
     ingest = ingest_runs(pages, rules)
     warehouse.rejected_rows.replace_partitions(ingest.rejected)
     offers = materialize(batch_days(ingest.runs, ingest.trades))
     new_days = load_first_offers(offers, ingest.trades, warehouse)
-    # An earlier attempt may have stopped between logging a day and publishing it.
     other_days = set(warehouse.trades.partitions_of(offers)).difference(new_days)
-    resumed_days = _days_stored_from(ingest.runs, other_days, warehouse)
-    publish_days([*new_days, *resumed_days], warehouse, links)
+    publish_days([*new_days, *_unpublished(other_days, ingest.runs, warehouse)], warehouse, links)
     return new_days
 
 
-def _days_stored_from(runs: DataFrame, days: set[date], warehouse: Warehouse) -> list[date]:
-    """Those of ``days`` for which the store holds trades from one of ``runs``."""
-    sources = warehouse.trades.read_partitions(days).select("notification_day", "batch_id")
-    return warehouse.trades.partitions_of(sources.distinct().join(runs, "batch_id", "left_semi"))
-
-
-def _awaits_digest(day: date, runs: DataFrame, warehouse: Warehouse) -> bool:
-    """Whether this very run loaded ``day`` and then stopped before publishing it."""
-    is_unpublished = warehouse.outbox.read_partitions([day]).isEmpty()
-    return is_unpublished and day in _days_stored_from(runs, {day}, warehouse)
+def _unpublished(days: set[date], runs: DataFrame, warehouse: Warehouse) -> list[date]:
+    """Those of ``days`` that one of ``runs`` loaded, in an attempt that never published them."""
+    published = warehouse.outbox.partitions_of(warehouse.outbox.read_partitions(days))
+    stored = warehouse.trades.read_partitions(days.difference(published))
+    sources = stored.select("notification_day", "batch_id").distinct()
+    return warehouse.trades.partitions_of(sources.join(runs, "batch_id", "left_semi"))
 
 
 def _ended(day: date, published: bool, failure: str | None) -> RunResult:

@@ -52,7 +52,6 @@ class Ingest:
 
 def ingest_runs(pages: DataFrame, rules: IngestRules = STRICT) -> Ingest:
     """Parse the pages of every complete run once, and report what had to be left out."""
-    # As a table the runs have a known size, so they are broadcast instead of the HTML shuffled.
     runs = materialize_table(
         run_status(pages).select("*", _batch_id(), F.col("fetched_at").alias("submitted_at"))
     )

@@ -28,18 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def run_status(pages: DataFrame) -> DataFrame:
-    """Page counts per run, and whether it has both feeds and no failed fetch.
-
-    Failed pages are counted by a scan of their own, whose filter lets Parquet skip the HTML of
-    every row group that has none. Works on a stream of pages too.
-    """
+    """Page counts per run, and whether it has both feeds and no failed fetch. Works on a stream."""
     is_listing = F.col("feed").isin(BUY_FEED, SALE_FEED)
-    tally = F.when(is_listing, F.col("feed")).otherwise("other")
-    fetched = pages.select("fetched_at", tally.alias("tally"))
-    failed = pages.where(is_listing & F.col("html").isNull()).select("fetched_at", F.lit("failed"))
     counts = [
-        F.count_if(F.col("tally") == name).alias(f"{name}_pages")
-        for name in (BUY_FEED, SALE_FEED, "other", "failed")
+        F.count_if(F.col("feed") == BUY_FEED).alias("buy_pages"),
+        F.count_if(F.col("feed") == SALE_FEED).alias("sale_pages"),
+        (F.count("*") - F.count_if(is_listing)).alias("other_pages"),
+        F.count_if(is_listing & F.col("html").isNull()).alias("failed_pages"),
     ]
     status = (
         F.when(F.col("buy_pages") == 0, "missing_buy")
@@ -47,15 +42,19 @@ def run_status(pages: DataFrame) -> DataFrame:
         .when(F.col("failed_pages") > 0, "failed_page")
         .otherwise(COMPLETE)
     )
-    return fetched.union(failed).groupBy("fetched_at").agg(*counts).withColumn("status", status)
+    return pages.groupBy("fetched_at").agg(*counts).withColumn("status", status)
+
+
+def pages_of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages of some runs. Their times become a filter, so no page is shuffled to meet them."""
+    times = runs.select(F.unix_micros("fetched_at")).collect()
+    return pages.where(F.col("fetched_at").isin([F.timestamp_micros(F.lit(at)) for (at,) in times]))
 
 
 def pages_of_complete_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The buy and sale pages of the runs that :func:`run_status` found complete."""
-    complete = runs.where(F.col("status") == COMPLETE)
-    return pages.where(F.col("feed").isin(BUY_FEED, SALE_FEED)).join(
-        complete, "fetched_at", "left_semi"
-    )
+    listings = pages.where(F.col("feed").isin(BUY_FEED, SALE_FEED))
+    return pages_of_runs(listings, runs.where(F.col("status") == COMPLETE))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
@@ -64,10 +63,6 @@ def page_rows(pages: DataFrame) -> DataFrame:
     This is the only step of the ingest that runs Python: Spark cannot repair broken HTML.
     """
     fetched = pages.where(F.col("html").isNotNull()).select(*_PAGE_COLUMNS, "html")
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) < cores:
-        # Pages compress so well that a few files would leave most cores without work.
-        fetched = fetched.repartition(cores, "snapshot_id")
     return fetched.mapInArrow(_extract_rows, _PAGE_ROWS)
 
 

@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state grows with the number of filings, so it is kept off the heap.
+    # Pages compress so well that even a small file of them is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # No stream has a watermark, so state never expires and is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

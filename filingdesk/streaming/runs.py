@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from filingdesk import schemas
 from filingdesk.functions.dates import utc_day
 from filingdesk.functions.links import DEFAULT_LINKS, LinkStyle
-from filingdesk.jobs.cycle import backfill
+from filingdesk.jobs.cycle import load_runs
+from filingdesk.operators.joins import broadcast_if_small
 from filingdesk.plans.ingest.pages import run_status
 from filingdesk.plans.ingest.records import STRICT, IngestRules, accepted_rows
 from filingdesk.sources.inputs import read_listing_rows, read_pages
 from filingdesk.sources.warehouse import Warehouse
 from filingdesk.streaming.job import StreamJob, deliveries_by
+from filingdesk.workspace import materialize_table
 
 RUN_STATUS = (
     "fetched_at TIMESTAMP, buy_pages BIGINT, sale_pages BIGINT, other_pages BIGINT, "
@@ -40,7 +42,7 @@ class DailyCycle(StreamJob):
         self.links = links
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
-        backfill(rows, self.warehouse, self.rules, self.links)
+        load_runs(rows, self.warehouse, self.rules, self.links)
 
     def result(self) -> DataFrame:
         return self.warehouse.outbox.read()
@@ -70,35 +72,27 @@ class FeedPairing(StreamJob):
 class NewFilings(StreamJob):
     """Announces each filing once, from the first row that lists it.
 
-    A filing may be listed again at any later time, so its state never expires.
+    A filing may be listed again at any later time. The announcements are the stream's memory.
     """
 
     name = "new_filings"
     input_schema = schemas.LISTING_ROWS
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.announcements = self.epoch_table("announcements", ANNOUNCEMENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # dropDuplicates would keep an arbitrary row of the micro-batch, not its first one.
-        shown = ["feed", "ticker", "owner", "notification_date"]
-        first_row = F.min(F.struct("fetched_at", "listing_id", "row_index", *shown))
-        # In a stream the current time is that of the micro-batch, and is kept when it is retried.
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return (
-            accepted_rows(stream)
-            .where(F.col("url") != "")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("url")
-            .agg(first_row.alias("first_row"), is_new.alias("is_new"))
-        )
+        order = [F.col("fetched_at").alias("first_seen"), "listing_id", "row_index"]
+        row = F.struct(*order, "feed", "ticker", "owner", "notification_date")
+        return accepted_rows(stream).where(F.col("url") != "").select("url", row.alias("row"))
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
-        new = rows.where("is_new").select("url", "first_row.*")
-        announcements = new.withColumnRenamed("fetched_at", "first_seen")
-        self.announcements.replace_partition(epoch, announcements)
+        listed = materialize_table(rows.groupBy("url").agg(F.min("row").alias("row")))
+        urls = broadcast_if_small(listed.select("url"), 32 + F.octet_length("url"))
+        earlier = self.announcements.read().where(F.col("epoch") < epoch)
+        new = listed.join(earlier.join(urls, "url", "left_semi"), "url", "left_anti")
+        self.announcements.replace_partition(epoch, new.select("url", "row.*"))
 
     def result(self) -> DataFrame:
         return self.announcements.read().drop("epoch")

@@ -1,10 +1,11 @@
 """The daily run, the backfill and the stream of runs, from pages to the outbox."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
-from filingdesk.jobs import cycle
+from filingdesk.jobs import cycle, ingest
 from filingdesk.statements import statement
 from filingdesk.streaming.runs import incremental_run_stream
 from tests.support import by_hand
@@ -109,3 +110,17 @@ def test_a_backfill_takes_the_earliest_good_run_and_loads_nothing_twice(spark, w
     assert backfill(warehouse, pages) == []
     assert tuples(warehouse.trades.read(), "ticker") == [("OTHER",), ("WINNER",)]
     assert "invalid" in caplog.text
+
+
+def test_a_second_backfill_parses_only_runs_that_are_new_or_have_changed(warehouse):
+    buys, sales = run("2024-06-26 09:00", [trade("NEXT", filed="2024-06-25 10:00")])
+    assert backfill(warehouse, [*PAGES, buys]) == [day("2024-06-24")]
+    before = files_of(warehouse.root)
+    with patch.object(ingest, "page_rows", wraps=ingest.page_rows) as parser:
+        assert backfill(warehouse, [*PAGES, buys]) == []
+        assert not parser.called
+        assert files_of(warehouse.root) == before
+
+        assert backfill(warehouse, [*PAGES, buys, sales]) == [day("2024-06-25")]
+        assert parser.call_args.args[0].count() == 2
+        assert files_of(warehouse.root) > before
