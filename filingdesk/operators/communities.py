@@ -1,73 +1,82 @@
 """Communities by greedy merging that raises modularity, many merges at a time.
 
 Merging two groups gains the weight between them, less the weight that chance would put there
-(Clauset, Newman and Moore, "Finding community structure in very large networks", 2004). Each pass
-merges the groups that gain most from each other, along with those that gain most from either, and
-condenses the graph. Passes thus get cheaper, and few are needed.
+(Clauset, Newman and Moore, "Finding community structure in very large networks", 2004). In each
+pass every group picks the neighbour it gains most from, and stars of such choices are contracted.
+A good share of the groups moves each time, so few passes are needed until no merge gains.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.workspace import materialize, materialize_table
-
-MIN_GAIN = 0.005
+from filingdesk.operators.joins import lookup
+from filingdesk.workspace import materialize_table
 
 
-def find_communities(graph: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def find_communities(graph: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Map each ``node`` to a ``community``, named after one of its nodes and always connected.
 
     Args:
         graph: Materialized edges of ``node``, ``neighbour`` and an integer ``weight``, with each
             edge in both directions.
-        min_gain: Stop after a pass that raises modularity by no more than this.
+        resolution: How much the weight expected by chance counts. Less gives larger communities.
     """
-    groups = _groups(graph)
-    members = groups.select("node", F.col("node").alias("community"))
-    total_weight, quality = _weight_and_modularity(groups)
-    while total_weight:
-        merges = materialize_table(_merges(graph, groups, total_weight))
+    members = graph.select("node", F.col("node").alias("community")).distinct()
+    chance = resolution / (graph.agg(F.sum("weight")).first()[0] or 1)
+    for number in count():
+        merges = materialize_table(_merges(_favourites(graph, chance), chance, number))
+        if merges.isEmpty():
+            return members
         graph = materialize_table(_condense(graph, merges))
-        groups = _groups(graph)
-        gain = _weight_and_modularity(groups)[1] - quality
-        if gain > 0:
-            members, quality = _renamed(members, "community", merges), quality + gain
-        if gain <= min_gain:
-            break
-    return members
-
-
-def _groups(graph: DataFrame) -> DataFrame:
-    """Each node's total weight, and the part of it that earlier merges have turned inward."""
-    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    figures = [F.sum("weight").cast("double").alias("volume"), F.sum(inside).alias("inside")]
-    return materialize(graph.groupBy("node").agg(*figures))
+        members = _renamed(members, "community", merges)
 
 
-def _weight_and_modularity(groups: DataFrame) -> tuple[float, float]:
-    sums = [F.sum("volume"), F.sum("inside"), F.sum(F.pow("volume", 2))]
-    total, inside, squares = groups.agg(*sums).first()
-    return (total, inside / total - squares / total**2) if total else (0, 0)
-
-
-def _merges(graph: DataFrame, groups: DataFrame, total_weight: float) -> DataFrame:
-    """The ``merged`` name of each ``group`` that is in, or favours, a pair of mutual favourites."""
-    volumes = groups.select("node", "volume")
-    gain = F.col("weight") - F.col("volume") * F.col("neighbour_volume") / total_weight
+def _favourites(graph: DataFrame, chance: float) -> DataFrame:
+    """Each ``node`` that can gain from a merge, its ``volume``, ``favourite`` and ``gain``."""
+    volumes = graph.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
+    # Spark splits a busy join key only if both sides read a shuffle, which rebalancing ensures.
+    volumes = volumes.hint("rebalance")
+    gain = F.col("weight") - F.col("volume") * F.col("neighbour_volume") * chance
     # Both ends break ties alike, so the best edge around is always a mutual choice.
     tie = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
-    favourites = materialize(
+    favourite = F.max_by("neighbour", F.struct(gain, tie)).alias("favourite")
+    return materialize_table(
         graph.join(volumes, "node")
         .join(volumes.toDF("neighbour", "neighbour_volume"), "neighbour")
         .where((F.col("node") != F.col("neighbour")) & (gain > 0))
-        .groupBy("node")
-        .agg(F.max_by("neighbour", F.struct(gain, tie)).alias("favourite"))
+        .groupBy("node", "volume")
+        .agg(favourite, F.max(gain).alias("gain"))
     )
-    returned = favourites.toDF("favourite", "node")
-    pairs = favourites.join(returned, ["node", "favourite"], "left_semi").select(
-        "favourite", F.least("node", "favourite").alias("merged")
+
+
+def _merges(favourites: DataFrame, chance: float, seed: int) -> DataFrame:
+    """The ``merged`` name of each ``group`` that joins its favourite in this pass.
+
+    A group moves only to a favourite that outranks it and stays put. Rank is the number of
+    admirers, and then a hash, which breaks up chains of choices.
+    """
+    votes = favourites.select("node", F.lit(0)).union(favourites.select("favourite", F.lit(1)))
+    rank = F.struct(F.sum("vote"), F.xxhash64("node", F.lit(seed)), "node").alias("rank")
+    ranks = votes.toDF("node", "vote").groupBy("node").agg(rank).hint("rebalance")
+    willing = materialize_table(
+        favourites.join(ranks, "node")
+        .join(ranks.toDF("favourite", "favourite_rank"), "favourite")
+        .where(F.col("rank") < F.col("favourite_rank"))
+        .select(*favourites.columns)
+    )
+    movers = willing.join(willing.select("node").toDF("favourite"), "favourite", "left_anti")
+    stars = movers.groupBy("favourite").agg(
+        F.sum("volume").alias("star_volume"), F.max(F.struct("gain", "node")).alias("best")
+    )
+    # Those who join one star also join each other. The best always may; the rest if that pays.
+    crowding = F.col("volume") * (F.col("star_volume") - F.col("volume")) * chance / 2
+    return (
+        lookup(movers, stars, ["favourite"])
+        .where((F.col("gain") > crowding) | (F.col("node") == F.col("best.node")))
+        .select(F.col("node").alias("group"), F.col("favourite").alias("merged"))
     )
-    return favourites.join(pairs, "favourite").select(F.col("node").alias("group"), "merged")
 
 
 def _condense(graph: DataFrame, merges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ million edges rather than their square.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingdesk.functions.trades import is_attributed, sum_if
+from filingdesk.functions.trades import is_attributed
 from filingdesk.operators.communities import find_communities
 from filingdesk.operators.components import component_roots
 from filingdesk.operators.joins import lookup
@@ -15,7 +15,8 @@ from filingdesk.operators.walks import Graph, page_rank, same_side_distances
 from filingdesk.sources.inputs import read_trades
 from filingdesk.workspace import materialize, materialize_table
 
-FEW_COMPANIES = 16
+# With insiders as nodes, a group has twice the volume of its companies alone; this undoes that.
+_RESOLUTION = 0.5
 
 # Nodes are written "<kind>:<name>", which keeps an owner apart from a ticker of the same name.
 _SEPARATOR = ":"
@@ -51,22 +52,19 @@ def company_communities(trades: DataFrame) -> DataFrame:
     """Each ticker's community, named after its first ticker.
 
     Only insiders of several companies tie anything together, so a company without one stands alone.
-    ``ties`` is the weight of a company's ties, and ``cohesion`` the share of it that stays inside
-    its community.
+    ``ties`` counts, for each of a company's insiders, that insider's other companies. ``cohesion``
+    is the share of those ties that stays inside its community.
     """
     pairs = affiliations(trades)
-    ties = materialize_table(_company_ties(pairs))
-    groups = materialize(find_communities(ties).toDF("node", "group"))
-    is_inside = F.col("group") == F.col("neighbour_group")
+    counts = pairs.groupBy("owner").agg((F.count("*") - 1).alias("weight"))
+    shared = materialize_table(lookup(pairs, counts.where(F.col("weight") > 0), ["owner"]))
+    groups = find_communities(_edges(shared, "weight"), _RESOLUTION).toDF("node", "group")
+    placed = materialize_table(shared.withColumn("node", _node("ticker")).join(groups, "node"))
+    inside = placed.groupBy("owner", "group").agg((F.count("*") - 1).alias("inside"))
     tied = materialize(
-        ties.where(_kind("node") == "ticker")
-        .join(groups.toDF("neighbour", "neighbour_group"), "neighbour")
-        .join(groups, "node")
-        .groupBy(_name("node").alias("ticker"), "group")
-        .agg(
-            F.sum("weight").alias("ties"),
-            (sum_if(is_inside, "weight") / F.sum("weight")).alias("cohesion"),
-        )
+        lookup(placed, inside, ["owner", "group"])
+        .groupBy("ticker", "group")
+        .agg(F.sum("weight").alias("ties"), (F.sum("inside") / F.sum("weight")).alias("cohesion"))
     )
     communities = tied.groupBy("group").agg(
         F.min("ticker").alias("community"), F.count("*").alias("community_tickers")
@@ -104,31 +102,10 @@ def company_distances(trades: DataFrame, source: str | None = None) -> DataFrame
     return tickers.select("ticker").join(paths, "ticker", "left")
 
 
-def _company_ties(pairs: DataFrame) -> DataFrame:
-    """Edges between companies, weighted by the insiders that they share.
-
-    An insider with more than a few companies stays a node of the graph instead, so that no tie is
-    lost and none of its pairs is written out. It pulls on a company as the largest other one can.
-    """
-    counts = pairs.groupBy("owner").agg(F.count("*").alias("companies"))
-    shared = materialize(lookup(pairs, counts.where(F.col("companies") > 1), ["owner"]))
-    is_hub = F.col("companies") > FEW_COMPANIES
-    direct = (
-        shared.where(~is_hub)
-        .groupBy("owner")
-        .agg(F.collect_list(_node("ticker")).alias("nodes"))
-        .withColumn("node", F.explode("nodes"))
-        .withColumn("neighbour", F.explode(F.array_remove("nodes", F.col("node"))))
-        .groupBy("node", "neighbour")
-        .agg(F.count("*").alias("weight"))
-    )
-    through_hubs = _edges(shared.where(is_hub)).withColumn("weight", F.lit(FEW_COMPANIES - 1))
-    return direct.unionByName(through_hubs)
-
-
-def _edges(pairs: DataFrame) -> DataFrame:
+def _edges(pairs: DataFrame, *kept: str) -> DataFrame:
     ticker, owner = _node("ticker"), _node("owner")
-    return pairs.select(ticker, owner).union(pairs.select(owner, ticker)).toDF("node", "neighbour")
+    both_ways = pairs.select(ticker, owner, *kept).union(pairs.select(owner, ticker, *kept))
+    return both_ways.toDF("node", "neighbour", *kept)
 
 
 def _node(kind: str) -> Column:

@@ -52,6 +52,12 @@ def test_one_bridge_does_not_merge_two_circles_of_companies(spark):
     ]
 
 
+def test_funds_of_any_size_tie_their_companies_by_one_rule(spark):
+    rows = [trade(f"{size}-{n}", owner=str(size)) for size in (16, 17, 40) for n in range(size)]
+    found = company_communities(trades_frame(spark, rows)).drop("ticker").distinct()
+    assert tuples(found) == [("16-0", 16, 15, 1.0), ("17-0", 17, 16, 1.0), ("40-0", 40, 39, 1.0)]
+
+
 def test_communities_keep_most_links_inside_without_forming_one_lump(spark, sample_dir):
     community = dict(tuples(insider_communities(spark, sample_dir), "ticker", "community"))
     boards = defaultdict(list)
