@@ -3,48 +3,57 @@
 Both operators take distinct rows of ``item`` and ``element``; an item is the set of its elements.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.operators.joins import lookup
 from filingdesk.operators.ranking import top_k
+from filingdesk.operators.slices import with_running_total
 from filingdesk.workspace import materialize, materialize_table
 
-SMALL_SET = 64
 ITEMS_PER_TILE = 1_000
-CROWDED_ELEMENTS = 8
 
 _PAIR = ["item", "other"]
 
 
-def shared_elements(
-    members: DataFrame, small_set: int = SMALL_SET, tile_size: int = ITEMS_PER_TILE
-) -> DataFrame:
-    """Rows of ``item`` < ``other`` and ``element``, complete for pairs that share two or more.
+def shared_elements(members: DataFrame, tile_size: int = ITEMS_PER_TILE) -> DataFrame:
+    """Rows of ``item`` < ``other`` and ``element``, for the pairs that share two or more.
 
-    Some pairs that share a single element come along; callers count and filter. Small sets meet
-    only on pairs of their elements, so every meeting is a result (Deng et al., "Overlap Set
-    Similarity Joins with Theoretical Guarantees", 2018). Sets with more than ``small_set``
-    elements would have too many such pairs, and look for partners by prefix filtering instead.
+    Two items and two shared elements form a cycle of four. Each cycle is found from its corner
+    with the most edges, by two steps to corners with fewer (Chiba and Nishizeki, "Arboricity and
+    Subgraph Listing Algorithms", 1985). A membership thus costs the smaller of its set and its
+    crowd, and a crowd is expanded into pairs only where every one of them is a result.
     """
-    # Numbers stand in for the elements, which may be wide, while pairs of them are moved around.
-    crowds = materialize_table(_crowds(members).withColumn("code", F.monotonically_increasing_id()))
-    coded = members.join(crowds, "element").select("item", F.col("code").alias("element"), "crowd")
-    sets = coded.groupBy("item").agg(
-        F.count("*").alias("size"), F.max(F.struct("crowd", "element")).alias("most_crowded")
+    # Numbers stand in for the names, which may be wide: even for items, odd for elements.
+    items, elements = _corners(members, "item", 0), _corners(members, "element", 1)
+    edges = materialize_table(
+        members.join(items.toDF("item", "a"), "item")
+        .join(elements.toDF("element", "b"), "element")
+        .select("a", "b")
     )
-    shared = materialize(
-        lookup(coded, sets.where(F.col("size") > 1), ["item"])
-        .withColumn("is_large", F.col("size") > small_set)
-        .drop("size")
+    cycles = materialize(_in_company(materialize_table(_two_steps_down(edges, tile_size))))
+    ends = F.col("element")
+    are_items = ends[0] % 2 == 0
+    between_items = cycles.where(are_items).select(F.array_min(ends), F.array_max(ends), "item")
+    groups = cycles.where(~are_items)
+    between_elements = (
+        _tiled_join(groups, groups.withColumnRenamed("item", "other"), tile_size)
+        .where(F.col("item") < F.col("other"))
+        .select(*_PAIR, F.explode(ends))
+    )
+    item_names = items.select("corner.code", "item")
+    return (
+        between_items.union(between_elements)
+        .toDF("a", "b", "code")
+        .distinct()
+        .join(item_names.toDF("a", "item"), "a")
+        .join(item_names.toDF("b", "other"), "b")
+        .join(elements.select("corner.code", "element"), "code")
+        .select(F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("other"), "element")
     )
-    found = _between_small_sets(shared, tile_size).unionByName(_with_large_sets(shared, tile_size))
-    return found.withColumnRenamed("element", "code").join(crowds, "code").select(*_PAIR, "element")
 
 
-def top_overlaps(
-    members: DataFrame, k: int, depth: int = CROWDED_ELEMENTS, tile_size: int = ITEMS_PER_TILE
-) -> DataFrame:
+def top_overlaps(members: DataFrame, k: int, tile_size: int = ITEMS_PER_TILE) -> DataFrame:
     """Each item's ``k`` others with the most ``shared`` elements, by ``rank``; ties go by name.
 
     Sort an item's elements by falling crowd. Items whose lists agree down to some element are
@@ -54,12 +63,13 @@ def top_overlaps(
     element of the pair, and the withheld elements are then counted by lookup.
     """
     shared = materialize(_in_company(members))
-    by_crowd = [F.desc("crowd"), F.col("element")]
-    path = F.collect_list("element").over(Window.partitionBy("item").orderBy("rank"))
-    crowded = top_k(shared.where(F.col("crowd") > k + 1), ["item"], by_crowd, depth).select(
-        "item", "element", path.alias("path")
+    # The running sum of 88-bit hashes names a list of elements, however long it is.
+    digest = F.xxhash64("element").cast("decimal(20, 0)") * (1 << 24) + F.hash("element")
+    busy = shared.where(F.col("crowd") > k + 1).withColumn("rarity", -F.col("crowd"))
+    crowded = with_running_total(busy, ["item"], ["rarity", "element"], digest).select(
+        "item", "element", F.col("running_total").alias("path")
     )
-    stand_ins = top_k(crowded, ["path"], ["item"], k + 1)
+    stand_ins = top_k(crowded, ["element", "path"], ["item"], k + 1)
     withheld = materialize(crowded.join(stand_ins, ["item", "element"], "left_anti").drop("path"))
 
     offered = shared.join(withheld, ["item", "element"], "left_anti")
@@ -78,65 +88,31 @@ def top_overlaps(
     return top_k(totals, ["item"], [F.desc("shared"), "other"], k)
 
 
-def _crowds(members: DataFrame) -> DataFrame:
-    """The elements that have several items, with their number as ``crowd``."""
-    return members.groupBy("element").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-
-
 def _in_company(members: DataFrame) -> DataFrame:
-    return lookup(members, _crowds(members), ["element"])
-
-
-def _between_small_sets(shared: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs of small sets, which meet on signatures made of two elements."""
-    signatures = (
-        shared.where(~F.col("is_large"))
-        .groupBy("item")
-        .agg(F.collect_list("element").alias("elements"))
-        .withColumn("first", F.explode("elements"))
-        .withColumn("second", F.explode("elements"))
-        .where(F.col("first") < F.col("second"))
-        .select("item", F.array("first", "second").alias("element"))
-    )
-    signatures = materialize(_in_company(signatures))
-    return (
-        _tiled_join(signatures, signatures.withColumnRenamed("item", "other"), tile_size)
-        .where(F.col("item") < F.col("other"))
-        .select(*_PAIR, F.explode("element").alias("element"))
-        .distinct()
-    )
+    """The rows whose element has several items, with their number as ``crowd``."""
+    crowds = members.groupBy("element").agg(F.count("*").alias("crowd"))
+    return lookup(members, crowds.where(F.col("crowd") > 1), ["element"])
 
 
-def _with_large_sets(shared: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs with a large set in them. Every set withholds its most crowded element.
+def _corners(members: DataFrame, side: str, parity: int) -> DataFrame:
+    """Those of one ``side`` that have several edges, each as a ``corner`` of degree and code."""
+    code = (F.monotonically_increasing_id() * 2 + parity).alias("code")
+    degrees = members.groupBy(side).agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
+    return materialize_table(degrees.select(side, F.struct("degree", code).alias("corner")))
 
-    Only the most crowded element of a pair can have been withheld, so two sets that share two
-    elements still meet on one, and a single lookup settles the other.
-    """
-    offered = shared.where(F.col("element") != F.col("most_crowded.element"))
-    others = offered.withColumnsRenamed(
-        {"item": "other", "is_large": "other_is_large", "most_crowded": "other_most_crowded"}
-    )
-    found = materialize(
-        _tiled_join(offered.where("is_large"), others, tile_size)
-        .where(~F.col("other_is_large") | (F.col("item") < F.col("other")))
-        .select(
-            F.least(*_PAIR).alias("item"),
-            F.greatest(*_PAIR).alias("other"),
-            "element",
-            F.least("most_crowded", "other_most_crowded")["element"].alias("withheld"),
-            F.when(F.col("most_crowded") < F.col("other_most_crowded"), F.col("other"))
-            .otherwise(F.col("item"))
-            .alias("asked"),
-        )
+
+def _two_steps_down(edges: DataFrame, tile_size: int) -> DataFrame:
+    """Paths that start at their highest corner: the middle as ``item``, the ends as ``element``."""
+    steps = edges.union(edges.select("b", "a")).select(
+        F.col("a").alias("element"), F.col("a.degree").alias("crowd"), F.col("b").alias("item")
     )
-    held = shared.select(F.col("item").alias("asked"), F.col("element").alias("withheld"))
-    looked_up = (
-        found.join(held, ["asked", "withheld"], "left_semi")
-        .select(*_PAIR, F.col("withheld").alias("element"))
-        .distinct()
+    starts = steps.where(F.col("item") > F.col("element")).withColumnRenamed("item", "other")
+    return (
+        _tiled_join(steps, starts, tile_size)
+        .where(F.col("item") < F.col("other"))
+        .select("element.code", F.array("other.code", "item.code"))
+        .toDF("item", "element")
     )
-    return found.select(*_PAIR, "element").unionByName(looked_up)
 
 
 def _tiled_join(items: DataFrame, others: DataFrame, tile_size: int) -> DataFrame:

@@ -3,12 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from filingdesk.operators import communities, overlap
 from filingdesk.operators.communities import find_communities
 from filingdesk.operators.components import component_roots
 from filingdesk.operators.copies import repeat_rows
@@ -66,23 +68,20 @@ def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
     assert max(tuples(copies.groupBy(F.spark_partition_id()).count(), "count"))[0] < 300
 
 
-@pytest.mark.parametrize("small_set", [1, 4, 100])
-def test_shared_elements_are_complete_for_pairs_with_two(members, sets, small_set):
+def test_shared_elements_are_exactly_those_of_pairs_with_two(members, sets):
     found = defaultdict(list)
-    for item, other, element in tuples(shared_elements(members, small_set, tile_size=7)):
+    for item, other, element in tuples(shared_elements(members, tile_size=7)):
         found[item, other].append(element)
     shared = {(a, b): sorted(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
-    assert all(elements == shared[pair] for pair, elements in found.items())
-    assert all(pair in found for pair, elements in shared.items() if len(elements) > 1)
+    assert found == {pair: elements for pair, elements in shared.items() if len(elements) > 1}
 
 
-@pytest.mark.parametrize("depth", [1, 8])
-def test_top_overlaps_are_exact(members, sets, depth):
+def test_top_overlaps_are_exact(members, sets):
     expected = []
     for item, own in sets.items():
         ranked = sorted((-len(own & sets[other]), other) for other in sets.keys() - {item})[:3]
         expected += [(item, rank, other, -n) for rank, (n, other) in enumerate(ranked, 1) if n]
-    found = top_overlaps(members, 3, depth, tile_size=7)
+    found = top_overlaps(members, 3, tile_size=7)
     assert tuples(found, "item", "rank", "other", "shared") == expected
 
 
@@ -90,14 +89,50 @@ def test_an_element_that_every_item_holds_is_never_expanded_into_pairs(spark):
     item = F.col("id")
     elements = F.explode(F.array(F.lit(-1), F.floor(item / 2)))
     crowd = spark.range(100_000).select(item.alias("item"), elements.alias("element"))
-    for small_set in (1, 8):
-        assert shared_elements(crowd, small_set).count() == 100_000
+    assert shared_elements(crowd).count() == 100_000
     assert tuples(top_overlaps(crowd, 2).groupBy("rank", "shared").count()) == [
         (1, 2, 100_000),
         (2, 1, 100_000),
     ]
 
 
+@pytest.fixture
+def candidates(monkeypatch):
+    """The number of rows that each join on elements puts out."""
+    counts, join = [], overlap._tiled_join
+
+    def counting_join(*arguments):
+        counts.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(overlap, "_tiled_join", counting_join)
+    return counts
+
+
+def test_large_sets_in_several_crowds_meet_few_candidates(spark, candidates):
+    # On a grid, two items share at most one of row, column and diagonal; twins share three more.
+    side = 61
+    rows = [
+        (item, element)
+        for item, (x, y) in enumerate(divmod(item, side) for item in range(side * side - 1))
+        for element in (f"x{x}", f"y{y}", f"d{(x + y) % side}", *(f"{item // 2}{n}" for n in "abc"))
+    ]
+    pairs = shared_elements(table(spark, rows, "item", "element")).drop("element").distinct()
+    assert tuples(pairs) == [(item, item + 1) for item in range(0, side * side - 1, 2)]
+    assert sum(candidates) <= 6 * len(rows)
+
+
+def test_twenty_hubs_per_item_offer_few_candidates(spark, candidates):
+    rows = [(item, element) for item in range(1000) for element in (*range(-20, 0), item // 2)]
+    found = top_overlaps(table(spark, rows, "item", "element"), 2)
+    assert tuples(found, "item", "rank", "other", "shared") == [
+        row
+        for item in range(1000)
+        for row in [(item, 1, item ^ 1, 21), (item, 2, 2 * (item < 2), 20)]
+    ]
+    assert sum(candidates) <= 3 * len(rows)
+
+
 def test_components_of_a_long_chain_a_hub_and_stray_links(spark):
     draw = random.Random(2)
     links = list(pairwise(draw.sample(range(100), 100)))
@@ -136,3 +171,18 @@ def test_communities_recover_a_ring_of_cliques(spark):
     found = find_communities(both_ways(spark, links).withColumn("weight", F.lit(1)))
     groups = found.groupBy("community").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert [nodes for (nodes,) in tuples(groups, "nodes")] == cliques
+
+
+def test_a_chain_of_rising_weights_is_merged_in_few_passes_until_nothing_gains(spark):
+    chain = both_ways(spark, list(pairwise(range(2001))))
+    graph = chain.withColumn("weight", F.greatest("node", "neighbour"))
+    with patch.object(communities, "_merges", wraps=communities._merges) as passes:
+        community = dict(tuples(find_communities(graph)))
+    assert passes.call_count <= 16
+    assert 25 <= len(set(community.values())) <= 60
+
+    volumes = defaultdict(int)
+    for node, _, weight in tuples(graph):
+        volumes[community[node]] += weight
+    for weight, (a, b) in enumerate(pairwise(map(community.get, range(2001))), 1):
+        assert a == b or weight <= volumes[a] * volumes[b] / sum(volumes.values())
