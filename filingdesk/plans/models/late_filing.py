@@ -16,8 +16,7 @@ DEFAULT_CUTOFF = date(2024, 10, 1)
 FOLDS = 10
 # A record is blended with this many trades' worth of the broader record behind it.
 PRIOR_WEIGHT = 6
-# A filer's trades in one fold weigh at most this much, so a huge filing cannot steer the model.
-MAX_WEIGHT = 20
+DEFAULT_MAX_WEIGHT = 20
 
 _FILER = ["ticker", "owner", "relationship"]
 _RECORDS = {
@@ -28,12 +27,17 @@ _RECORDS = {
 _SCORED_FOLD = -1
 
 
-def late_probabilities(trades: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def late_probabilities(
+    trades: DataFrame, cutoff: date = DEFAULT_CUTOFF, max_weight: int | None = DEFAULT_MAX_WEIGHT
+) -> DataFrame:
     """Learn from the trades filed before ``cutoff`` and score the others, beside the truth.
 
     Scores use only who traded what, and average out to the late share of the history. In training,
     a trade sees the records of the other folds of filings, so that neither it nor the rest of its
     filing gives its answer away.
+
+    Args:
+        max_weight: As in :func:`late_filing_model`.
     """
     is_history = F.col("notification_day") < F.lit(cutoff)
     is_late = filing_delay() > FILING_DEADLINE
@@ -42,7 +46,7 @@ def late_probabilities(trades: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Data
     counts = materialize(
         trades.groupBy(*_FILER, fold.otherwise(_SCORED_FOLD).alias("fold"))
         .agg(F.count("*").alias("trades"), F.count_if(is_history & is_late).alias("late"))
-        .withColumn("weight", F.when(is_scored, 0).otherwise(F.least("trades", F.lit(MAX_WEIGHT))))
+        .withColumn("weight", F.when(is_scored, 0).otherwise(F.least("trades", F.lit(max_weight))))
         .withColumn("late_weight", F.col("weight") * late_share)
     )
     smoothed = F.coalesce((F.sum("late") + 1) / (F.sum("trades") + 2), F.lit(0.5))
@@ -84,7 +88,17 @@ def _features(overall: float) -> dict[str, Column]:
 
 
 def late_filing_model(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    max_weight: int | None = DEFAULT_MAX_WEIGHT,
 ) -> DataFrame:
-    """The chance that each trade filed from ``cutoff`` on is late, learned from earlier ones."""
-    return late_probabilities(read_trades(spark, data_dir), cutoff)
+    """The chance that each trade filed from ``cutoff`` on is late, learned from earlier ones.
+
+    Args:
+        max_weight: The most that one filer's trades in one fold weigh together, in the fit and in
+            the records of their ticker, position and role. All of them still enter the filer's
+            late share. The trades of a filing are late together, so with no bound (None) one huge
+            filing can steer the model.
+    """
+    return late_probabilities(read_trades(spark, data_dir), cutoff, max_weight)
