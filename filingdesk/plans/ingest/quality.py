@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingdesk.functions.dates import report_day, utc_day
+from filingdesk.functions.dates import report_day, utc_day, weekdays_between
 from filingdesk.functions.trades import is_buy, is_sale, sum_if
+from filingdesk.operators.ranking import top_k
 from filingdesk.plans.ingest.pages import BUY_FEED, SALE_FEED
 from filingdesk.plans.ingest.records import (
     LENIENT,
@@ -21,6 +22,10 @@ from filingdesk.plans.ingest.records import (
     typed_body_rows,
 )
 from filingdesk.sources.inputs import read_listing_rows
+from filingdesk.workspace import materialize
+
+# The end of a listing is judged by this many of its last filing times.
+CLOSING_TIMES = 5
 
 _FATES = ("skipped", "rejected", "too_old", "too_new", "kept")
 
@@ -86,21 +91,48 @@ def types_per_feed(rows: DataFrame, rules: IngestRules = STRICT) -> DataFrame:
 def listing_reach(rows: DataFrame) -> DataFrame:
     """Per run and feed, how far back the listing goes, and whether it covers its report day.
 
-    A listing shows only the latest trades. If even its oldest one was filed on the report day or
-    later, earlier filings of that day may have scrolled off before anyone fetched them.
+    A listing shows only the latest trades, newest first. Unless that sequence ends before the
+    report day, earlier filings of the day may have scrolled off before anyone fetched them.
+    ``oldest_filing`` is where it ends; late-listed and misdated rows are no part of it.
     """
-    filed_on, due_day = utc_day("notification_date"), report_day("fetched_at")
-    is_trade = ~is_rejected()
-    return (
+    keys, due_day = ["fetched_at", "feed"], report_day("fetched_at")
+    filed_at = F.when(~is_rejected(), F.col("notification_date")).alias("filed_at")
+    times = materialize(
         type_rows(rows, LENIENT)
-        .groupBy("fetched_at", "feed")
-        .agg(
-            F.count_if(is_trade).alias("listed_rows"),
-            F.count_if(is_trade & (filed_on == due_day)).alias("report_day_rows"),
-            F.min(F.when(is_trade, F.col("notification_date"))).alias("oldest_filing"),
-            F.max(F.when(is_trade, F.col("notification_date"))).alias("newest_filing"),
-            F.bool_or(is_trade & (filed_on < due_day)).alias("covers_report_day"),
-        )
+        .groupBy(*keys, "listing_id", filed_at)
+        .agg(F.count_if(~is_rejected()).alias("trades"), F.max("row_index").alias("row_index"))
+    )
+    totals = times.groupBy(*keys).agg(
+        F.sum("trades").alias("listed_rows"),
+        sum_if(utc_day("filed_at") == due_day, "trades").alias("report_day_rows"),
+        F.max("filed_at").alias("newest_filing"),
+    )
+    return totals.join(_sequence_ends(times.dropna(subset="filed_at"), keys), keys, "left").select(
+        *keys,
+        "listed_rows",
+        "report_day_rows",
+        "oldest_filing",
+        "newest_filing",
+        F.coalesce(utc_day("oldest_filing") < due_day, F.lit(False)).alias("covers_report_day"),
+    )
+
+
+def _sequence_ends(times: DataFrame, keys: list[str]) -> DataFrame:
+    """The last of a listing's closing times that no whole weekday parts from the newer ones.
+
+    Pages may be saved out of order, so their median time says which one closes the listing.
+    """
+    median = F.median(F.unix_seconds("filed_at")).over(Window.partitionBy(*keys, "listing_id"))
+    backwards = ["page_time", F.desc("listing_id"), F.desc("row_index")]
+    by_age = Window.partitionBy(*keys).orderBy(F.desc("filed_at"))
+    gap = weekdays_between(utc_day("filed_at"), utc_day(F.lag("filed_at").over(by_age)))
+    return (
+        top_k(times.withColumn("page_time", median), keys, backwards, CLOSING_TIMES)
+        .withColumn("gap", F.zeroifnull(gap))
+        .withColumn("widest_gap", F.max("gap").over(by_age))
+        .where(F.col("widest_gap") <= 1)
+        .groupBy(*keys)
+        .agg(F.min_by("filed_at", "rank").alias("oldest_filing"))
     )
 
 
