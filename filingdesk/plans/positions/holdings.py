@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from filingdesk.functions.trades import is_attributed, is_buy_or_sale, signed, trade_day
 from filingdesk.operators.joins import lookup
 from filingdesk.operators.ranking import top_k
+from filingdesk.plans.network.names import resolve_names
 from filingdesk.sources.inputs import read_trades
+from filingdesk.workspace import materialize
 
 POSITION = ["ticker", "owner"]
 
@@ -38,31 +40,50 @@ def holding_versions(trades: DataFrame) -> DataFrame:
 
 
 def monthly_ownership(trades: DataFrame) -> DataFrame:
-    """What all insiders of a ticker held at the end of each month in which one of them traded.
+    """What all insiders of a ticker held at every month end, from its first to the last of all.
 
-    Each position contributes only its changes, so a quiet holder is never copied month by month.
+    The spellings of an insider's name are one holder. Each position contributes only its changes,
+    and only a ticker's totals are carried through the months without a trade.
     """
-    in_order = Window.partitionBy(*POSITION).orderBy("month_end")
-    to_date = Window.partitionBy("ticker").orderBy("month_end")
-    latest = F.max_by("shares_total", recency("transaction_date", "notification_date"))
+    changes = materialize(_monthly_changes(trades))
+    last_month = F.lit(changes.agg(F.max("month")).first()[0]).cast("date")
+    to_date = Window.partitionBy("ticker").orderBy("month")
+    valid_to = F.coalesce(F.add_months(F.lead("month").over(to_date), -1), last_month)
+    totals = changes.select(
+        "ticker",
+        F.sequence("month", valid_to, F.expr("INTERVAL 1 MONTH")).alias("months"),
+        F.sum("new_holders").over(to_date).alias("holders"),
+        F.sum("shares_change").over(to_date).alias("shares_held"),
+        "shares_change",
+    )
+    change = F.when(F.col("quiet_months") > 0, 0).otherwise(F.col("shares_change"))
+    return totals.select("*", F.posexplode("months").alias("quiet_months", "month")).select(
+        "ticker",
+        F.last_day("month").alias("month_end"),
+        "holders",
+        "shares_held",
+        change.alias("shares_change"),
+    )
+
+
+def _monthly_changes(trades: DataFrame) -> DataFrame:
+    holder = ["ticker", "canonical_owner"]
+    report = F.struct(recency("transaction_date", "notification_date"), "shares_total")
+    by_spelling = trades.groupBy(*POSITION, F.trunc(trade_day(), "month").alias("month")).agg(
+        F.max(report).alias("report")
+    )
+    in_order = Window.partitionBy(*holder).orderBy("month")
     held, before = F.col("held"), F.col("before")
     return (
-        trades.where(is_attributed())
-        .groupBy(*POSITION, F.last_day(trade_day()).alias("month_end"))
-        .agg(latest.alias("held"))
+        by_spelling.join(resolve_names(trades), POSITION)
+        .groupBy(*holder, "month")
+        .agg(F.max("report")["shares_total"].alias("held"))
         .withColumn("before", F.lag(held, default=0).over(in_order))
-        .groupBy("ticker", "month_end")
+        .groupBy("ticker", "month")
         .agg(
             F.sum(held - before).alias("shares_change"),
             (F.count_if(held > 0) - F.count_if(before > 0)).alias("new_holders"),
         )
-        .select(
-            "ticker",
-            "month_end",
-            F.sum("new_holders").over(to_date).alias("holders"),
-            F.sum("shares_change").over(to_date).alias("shares_held"),
-            "shares_change",
-        )
     )
 
 

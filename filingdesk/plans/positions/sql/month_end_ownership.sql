@@ -1,10 +1,15 @@
 WITH trades AS (SELECT * FROM (${stored_trades}) WHERE ticker <> '' AND owner <> ''),
+months AS (
+    SELECT DISTINCT last_day(
+        unnest(generate_series(min(trade_day), max(trade_day), INTERVAL 1 DAY))) AS month_end
+    FROM trades),
 positions AS (
-    SELECT m.ticker, month_end, owner,
+    SELECT ticker, month_end, canonical_owner,
         first(shares_total ORDER BY transaction_date DESC, notification_date DESC, shares_total)
             AS held
-    FROM (SELECT DISTINCT ticker, last_day(trade_day) AS month_end FROM trades) m
-    JOIN trades t ON t.ticker = m.ticker AND t.trade_day <= m.month_end
+    FROM trades
+    JOIN (${canonical_owners}) USING (ticker, owner)
+    JOIN months ON trade_day <= month_end
     GROUP BY ALL)
 SELECT ticker, month_end, count(*) FILTER (held > 0) AS holders, sum(held)::BIGINT AS shares_held,
     (sum(held) - lag(sum(held), 1, 0) OVER (PARTITION BY ticker ORDER BY month_end))::BIGINT
