@@ -1,4 +1,4 @@
-"""Reports per filing day. One definition serves a single day and a whole history."""
+"""Reports per filing day, over the whole history or, given a ``day``, over that day alone."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -104,26 +104,32 @@ def yesterday_top_sell(
     return top_tickers(trades, TOP_SELL, length).drop("notification_day")
 
 
-def daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_type_totals(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Trades and their value per filing day and transaction type."""
-    return type_totals(read_trades(spark, data_dir))
+    return type_totals(read_trades(spark, data_dir, day))
 
 
-def daily_relationship_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_relationship_totals(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
     """Insider roles ranked by traded value on every filing day."""
-    return relationship_totals(read_trades(spark, data_dir))
+    return relationship_totals(read_trades(spark, data_dir, day))
 
 
-def daily_ticker_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ticker_net(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Each ticker's daily buy and sale totals side by side, with their net."""
-    return ticker_net(read_trades(spark, data_dir)).drop("transaction_count")
+    return ticker_net(read_trades(spark, data_dir, day)).drop("transaction_count")
 
 
-def daily_top_buy(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
+def daily_top_buy(
+    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, day: date | None = None
+) -> DataFrame:
     """The tickers with the highest net insider buying on every filing day."""
-    return top_tickers(read_trades(spark, data_dir), TOP_BUY, length)
+    return top_tickers(read_trades(spark, data_dir, day), TOP_BUY, length)
 
 
-def daily_top_sell(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
+def daily_top_sell(
+    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, day: date | None = None
+) -> DataFrame:
     """The tickers with the heaviest net insider selling on every filing day."""
-    return top_tickers(read_trades(spark, data_dir), TOP_SELL, length)
+    return top_tickers(read_trades(spark, data_dir, day), TOP_SELL, length)

@@ -1,21 +1,14 @@
 """The daily digest: a summary and two rankings, rendered as HTML chat messages."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.functions.links import DEFAULT_LINKS, LinkStyle, quote_link, screener_link
-from filingdesk.functions.trades import is_buy_or_sale
+from filingdesk.functions.trades import count_and_value, is_buy, is_buy_or_sale, sums_of
 from filingdesk.operators.calendar import every_day
-from filingdesk.operators.ranking import with_rank
-from filingdesk.plans.reports.daily import (
-    LIST_LENGTH,
-    TOP_BUY,
-    TOP_SELL,
-    list_order,
-    ticker_net,
-    type_totals,
-    with_list_kinds,
-)
+from filingdesk.plans.reports.daily import LIST_LENGTH, TOP_BUY, TOP_SELL, ticker_net, top_lists
 from filingdesk.sources.inputs import read_trades
 from filingdesk.workspace import materialize
 
@@ -33,42 +26,26 @@ _RANKING_LINE = "%s: %s"
 
 def render_summaries(trades: DataFrame) -> DataFrame:
     """One message per filing day, with a line for each transaction type."""
-    line = F.format_string(_SUMMARY_LINE, "transaction_type", "transaction_count", "total_value")
-    text = F.concat_ws("\n", F.lit(_SUMMARY_HEADING), _lines_by_rank(line))
-    summaries = type_totals(trades).groupBy("notification_day").agg(text.alias("text"))
-    return summaries.select("notification_day", F.lit(SUMMARY).alias("kind"), "text")
+    by_type = trades.groupBy("notification_day", "transaction_type").agg(*count_and_value())
+    return _summaries(by_type)
 
 
 def render_rankings(
     trades: DataFrame, links: LinkStyle = DEFAULT_LINKS, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """The top-buy and top-sell message of each filing day that has a buy or a sale.
-
-    A message ends with a link to every ticker traded on its side. Trades are first reduced to a
-    row per day and ticker, so the task that builds a message holds little more than that link.
-    """
-    keys = ["notification_day", "kind"]
-    ranked = with_rank(with_list_kinds(ticker_net(trades)), keys, list_order(F.col("kind")))
-
-    is_top_buy = F.col("kind") == TOP_BUY
-    side = F.when(is_top_buy, "buy").otherwise("sell")
-    side_value = F.when(is_top_buy, F.col("buy_value")).otherwise(F.col("sale_value"))
-    side_tickers = F.sort_array(F.collect_list(F.when(side_value.isNotNull(), F.col("ticker"))))
-    line = F.format_string(_RANKING_LINE, quote_link(F.col("ticker"), links), "net_value")
-    text = F.concat_ws(
-        "\n",
-        F.format_string(_RANKING_HEADING, F.lit(length), side),
-        _lines_by_rank(F.when(F.col("rank") <= length, line)),
-        screener_link(side_tickers, links),
-    )
-    return ranked.groupBy(*keys).agg(text.alias("text"))
+    """The top-buy and top-sell message of each filing day that has a buy or a sale."""
+    return _rankings(_ticker_totals(trades.where(is_buy_or_sale())), links, length)
 
 
 def render_digest(
     trades: DataFrame, links: LinkStyle = DEFAULT_LINKS, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Every message that the filing days in ``trades`` allow, as outbox rows."""
-    messages = render_summaries(trades).unionByName(render_rankings(trades, links, length))
+    """Every message that the filing days in ``trades`` allow, as outbox rows, from one scan."""
+    totals = _ticker_totals(trades)
+    by_type = totals.groupBy("notification_day", "transaction_type").agg(
+        *sums_of("transaction_count", "total_value")
+    )
+    messages = _summaries(by_type).unionByName(_rankings(totals, links, length))
     return messages.select(
         "notification_day", _seq(), "kind", F.lit(PARSE_MODE).alias("parse_mode"), "text"
     )
@@ -96,27 +73,62 @@ def _seq() -> Column:
     return F.array_position(F.lit(MESSAGE_KINDS), F.col("kind")).cast("int").alias("seq")
 
 
-def _lines_by_rank(line: Column) -> Column:
-    """Aggregate the lines that are not null into an array in the order of ``rank``."""
-    numbered = F.when(line.isNotNull(), F.struct("rank", line.alias("line")))
-    return F.sort_array(F.collect_list(numbered))["line"]
+def _ticker_totals(trades: DataFrame) -> DataFrame:
+    keys = ["notification_day", "transaction_type", "ticker"]
+    return materialize(trades.groupBy(*keys).agg(*count_and_value()))
+
+
+def _summaries(type_totals: DataFrame) -> DataFrame:
+    line = F.format_string(_SUMMARY_LINE, "transaction_type", "transaction_count", "total_value")
+    text = F.concat_ws("\n", F.lit(_SUMMARY_HEADING), _lines_by("transaction_type", line))
+    summaries = type_totals.groupBy("notification_day").agg(text.alias("text"))
+    return summaries.select("notification_day", F.lit(SUMMARY).alias("kind"), "text")
 
 
-def daily_digest(spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS) -> DataFrame:
+def _rankings(ticker_totals: DataFrame, links: LinkStyle, length: int) -> DataFrame:
+    """A message has a line for each leader, and ends with a link to every ticker of its side."""
+    net = ticker_net(ticker_totals.withColumnRenamed("total_value", "value"))
+    line = F.format_string(_RANKING_LINE, quote_link(F.col("ticker"), links), "net_value")
+    leaders = top_lists(net, ["notification_day"], length=length).select(
+        "notification_day", "kind", "rank", line.alias("line")
+    )
+    traded = ticker_totals.where(is_buy_or_sale()).select(
+        "notification_day", F.when(is_buy(), TOP_BUY).otherwise(TOP_SELL).alias("kind"), "ticker"
+    )
+    side = F.when(F.col("kind") == TOP_BUY, "buy").otherwise("sell")
+    text = F.concat_ws(
+        "\n",
+        F.format_string(_RANKING_HEADING, F.lit(length), side),
+        _lines_by("rank", F.col("line")),
+        screener_link(F.sort_array(F.collect_list("ticker")), links),
+    )
+    parts = leaders.unionByName(traded, allowMissingColumns=True)
+    return parts.groupBy("notification_day", "kind").agg(text.alias("text"))
+
+
+def _lines_by(order: str, line: Column) -> Column:
+    """Aggregate the lines that are not null into an array, sorted by the column ``order``."""
+    keyed = F.when(line.isNotNull(), F.struct(order, line.alias("line")))
+    return F.sort_array(F.collect_list(keyed))["line"]
+
+
+def daily_digest(
+    spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS, day: date | None = None
+) -> DataFrame:
     """Every filing day's messages, rendered without writing an outbox."""
-    return render_digest(read_trades(spark, data_dir), links)
+    return render_digest(read_trades(spark, data_dir, day), links)
 
 
-def summary_message(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_message(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The message with the count and value per transaction type, for every filing day."""
-    return render_summaries(read_trades(spark, data_dir))
+    return render_summaries(read_trades(spark, data_dir, day))
 
 
 def ranking_messages(
-    spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS
+    spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS, day: date | None = None
 ) -> DataFrame:
     """The top-buy and top-sell messages of every filing day, with quote and screener links."""
-    return render_rankings(read_trades(spark, data_dir), links)
+    return render_rankings(read_trades(spark, data_dir, day), links)
 
 
 def digest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

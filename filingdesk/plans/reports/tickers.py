@@ -1,5 +1,7 @@
 """Ticker lists and their links."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,26 +60,26 @@ def safe_quote_links(trades: DataFrame, host: str = DEFAULT_LINKS.host) -> DataF
     )
 
 
-def ticker_side_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_side_total(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The gross value bought and the gross value sold per filing day and ticker."""
-    return side_totals(read_trades(spark, data_dir))
+    return side_totals(read_trades(spark, data_dir, day))
 
 
-def buy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_tickers(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The tickers with a buy on each filing day, one per row."""
-    return traded_tickers(read_trades(spark, data_dir), BUY)
+    return traded_tickers(read_trades(spark, data_dir, day), BUY)
 
 
-def sale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_tickers(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The tickers with a sale on each filing day, one per row."""
-    return traded_tickers(read_trades(spark, data_dir), SALE)
+    return traded_tickers(read_trades(spark, data_dir, day), SALE)
 
 
 def daily_screener_links(
-    spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS
+    spark: SparkSession, data_dir: str, links: LinkStyle = DEFAULT_LINKS, day: date | None = None
 ) -> DataFrame:
     """All tickers bought and all tickers sold on each filing day, with a link per side."""
-    return screener_links(read_trades(spark, data_dir), links)
+    return screener_links(read_trades(spark, data_dir, day), links)
 
 
 def escaped_ticker_links(

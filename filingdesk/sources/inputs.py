@@ -3,10 +3,12 @@
 The root of a warehouse is such a folder too, so every query also runs on what the jobs have stored.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk import schemas
-from filingdesk.functions.trades import filing_day
+from filingdesk.functions.trades import filing_day, is_filed_on
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,10 +16,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of loaded trades, with ``notification_day`` taken from its partitions if any."""
+def read_trades(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The history of loaded trades, or those filed on ``day``, with their ``notification_day``."""
     trades = _read(spark, data_dir, "insider_trades", schemas.INSIDER_TRADES)
-    return trades if "notification_day" in trades.columns else trades.select("*", filing_day())
+    if "notification_day" not in trades.columns:
+        trades = trades.select("*", filing_day())
+    return trades if day is None else trades.where(is_filed_on(day))
 
 
 def read_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
