@@ -1,12 +1,18 @@
-"""A table of each insider's latest reported holding per ticker."""
+"""A table of each insider's latest reported holding per ticker.
+
+An upsert only appends the holdings that changed, and readers take the most recent version of each.
+Now and then the superseded versions are dropped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingdesk.operators.joins import broadcast_if_small
 from filingdesk.plans.positions.holdings import POSITION, latest_holdings, recency
 from filingdesk.sources.inputs import read_staged_trades, read_trades
-from filingdesk.sources.table import PartitionedTable
+from filingdesk.sources.table import PartitionedTable, Rewrite
 from filingdesk.sources.warehouse import Warehouse
+from filingdesk.workspace import materialize_table, scratch_scope
 
 HOLDINGS = (
     "ticker STRING, owner STRING, shares_total BIGINT, transaction_date TIMESTAMP, "
@@ -14,30 +20,55 @@ HOLDINGS = (
 )
 # Part of the table's layout: changing it means building the table anew.
 BUCKETS = 16
+REVISIONS_PER_COMPACTION = 30
 
 
 def holdings_table(warehouse: Warehouse) -> PartitionedTable:
-    """The holdings, spread evenly over buckets by a hash of ticker and owner."""
+    """The versions of all holdings, spread evenly over buckets by a hash of ticker and owner."""
     return warehouse.table("holdings", HOLDINGS, "bucket")
 
 
+def read_holdings(warehouse: Warehouse) -> DataFrame:
+    """The current holding of every position."""
+    return _current(holdings_table(warehouse).read())
+
+
 def upsert_holdings(trades: DataFrame, warehouse: Warehouse, revision: int) -> None:
     """Apply trades in any order: a stored holding only gives way to a more recent one.
 
     ``revision`` is stamped on the rows that this call inserts or updates.
     """
     table = holdings_table(warehouse)
+    table.finish_rewrites()
     reported = recency("transaction_date", "notification_date")
-    stored = table.read().select(*POSITION, "inserted_in", reported.alias("stored"))
-    changes = (
-        latest_holdings(trades)
-        .join(stored, POSITION, "left")
-        .where(F.isnull("stored") | (reported > F.col("stored")))
-        .fillna({"inserted_in": revision})
-        .withColumn("updated_in", F.lit(revision))
-        .withColumn("bucket", F.pmod(F.xxhash64(*POSITION), F.lit(BUCKETS)).cast("int"))
-    )
-    table.upsert(changes, POSITION)
+    with scratch_scope(warehouse.spark):
+        incoming = materialize_table(latest_holdings(trades))
+        name_bytes = 32 + F.octet_length(F.concat_ws("", *POSITION))
+        positions = broadcast_if_small(incoming.select(*POSITION), name_bytes)
+        stored = _current(table.read().join(positions, POSITION, "left_semi"))
+        table.append(
+            incoming.join(
+                stored.select(*POSITION, "inserted_in", reported.alias("stored")), POSITION, "left"
+            )
+            .where(F.isnull("stored") | (reported > F.col("stored")))
+            .fillna({"inserted_in": revision})
+            .withColumn("updated_in", F.lit(revision))
+            .withColumn("bucket", F.pmod(F.xxhash64(*POSITION), F.lit(BUCKETS)).cast("int"))
+        )
+    if revision and revision % REVISIONS_PER_COMPACTION == 0:
+        stage_compaction(warehouse).finish()
+
+
+def stage_compaction(warehouse: Warehouse) -> Rewrite:
+    """Save the table without its superseded versions, ready to take their place."""
+    table = holdings_table(warehouse)
+    table.finish_rewrites()
+    return Rewrite(table, read_holdings(warehouse))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), recency("transaction_date", "notification_date"))
+    return versions.groupBy(*POSITION).agg(latest.alias("latest")).select("latest.*")
 
 
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +82,5 @@ def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("updated_in") == 1, "updated")
         .otherwise("unchanged")
     )
-    holdings = holdings_table(warehouse).read().withColumn("action", action)
+    holdings = read_holdings(warehouse).withColumn("action", action)
     return holdings.drop("inserted_in", "updated_in", "bucket")

@@ -1,32 +1,78 @@
 """Undoing loads that stored a filing day twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filingdesk.plans.audit.loads import possibly_doubled_days, second_copies
+from filingdesk.operators.joins import lookup
+from filingdesk.plans.audit.loads import id_fingerprint, possibly_doubled_days, second_copies
 from filingdesk.sources.inputs import read_trades
+from filingdesk.sources.table import PartitionedTable, Rewrite
 from filingdesk.sources.warehouse import Warehouse
+from filingdesk.workspace import materialize_table, scratch_scope
 
 REMOVED_COPIES = (
-    "id STRING, notification_day DATE, ticker STRING, value BIGINT, copies_before BIGINT"
+    "id STRING, notification_day DATE, ticker STRING, value BIGINT, copies_before BIGINT, "
+    "repair INT, ids_before BIGINT, ids_after BIGINT"
 )
 
+_DAY = "notification_day"
+
+
+def removed_copies(warehouse: Warehouse) -> PartitionedTable:
+    """Every row ever removed, with the number of its day's repair and the day's fingerprints."""
+    return warehouse.table("removed_copies", REMOVED_COPIES, _DAY)
+
 
 def repair_doubled_days(warehouse: Warehouse) -> DataFrame:
-    """Halve each day that holds all its trades an even number of times; return the removed rows.
+    """Halve each day that holds all its trades an even number of times.
+
+    A day that is still even afterwards is not halved again unless its rows change.
 
-    The rows to remove are recorded before the store changes. A restart thus finishes the same
-    removal, and a day that is still even afterwards is never halved a second time.
+    Returns:
+        The rows that the latest repair of each day removed.
     """
-    store = warehouse.trades
-    record = warehouse.table("removed_copies", REMOVED_COPIES, "notification_day")
-    suspects = store.partitions_of(possibly_doubled_days(store.read()))
-    if unexamined := set(suspects).difference(record.partitions_of(record.read())):
-        record.replace_partitions(second_copies(store.read_partitions(unexamined)))
-
-    removed = record.read_partitions(suspects)
-    if doubled := record.partitions_of(removed):
-        store.replace_partitions(store.read_partitions(doubled).join(removed, "id", "left_anti"))
-    return record.read()
+    if rewrite := stage_repair(warehouse):
+        rewrite.finish()
+    removed = removed_copies(warehouse).read()
+    latest = removed.groupBy(_DAY).agg(F.max("repair").alias("repair"))
+    return lookup(removed, latest, latest.columns, "left_semi").select(
+        "id", _DAY, "ticker", "value", "copies_before"
+    )
+
+
+def stage_repair(warehouse: Warehouse) -> Rewrite | None:
+    """The first half of a repair: record the rows to remove, and save the days without them."""
+    store, record = warehouse.trades, removed_copies(warehouse)
+    store.finish_rewrites()
+    record.finish_rewrites()
+    with scratch_scope(warehouse.spark):
+        suspects = materialize_table(_changed_suspects(store.read(), record.read()))
+        if not (days := store.partitions_of(suspects)):
+            return None
+        removed = materialize_table(second_copies(store.read_partitions(days)))
+        repairs = (
+            removed.groupBy(_DAY)
+            .agg(id_fingerprint().alias("ids_removed"))
+            .join(suspects, _DAY)
+            .withColumn("ids_after", F.col("ids_before").bitwiseXOR(F.col("ids_removed")))
+        )
+        record.upsert(lookup(removed, repairs, [_DAY]), [_DAY, "repair", "id"])
+        doubled = store.read_partitions(store.partitions_of(removed))
+        return Rewrite(store, doubled.join(removed, "id", "left_anti"))
+
+
+def _changed_suspects(trades: DataFrame, removed: DataFrame) -> DataFrame:
+    """The even days that are not as their last repair left them, with the number of the next."""
+    last = F.max(F.struct("repair", "ids_before", "ids_after")).alias("last")
+    # An attempt that stopped before it touched the store keeps its number.
+    step = F.when(F.col("ids") == F.col("last.ids_before"), 0).otherwise(1)
+    return (
+        possibly_doubled_days(trades)
+        .join(removed.groupBy(_DAY).agg(last), _DAY, "left")
+        .where(~F.col("ids").eqNullSafe(F.col("last.ids_after")))
+        .withColumn("repair", F.zeroifnull("last.repair") + step)
+        .select(_DAY, "repair", F.col("ids").alias("ids_before"))
+    )
 
 
 def doubled_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:

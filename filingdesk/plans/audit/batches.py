@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.constraints import TOO_LONG, is_invalid, violations
 from filingdesk.operators.copies import count_copies
-from filingdesk.operators.joins import lookup
+from filingdesk.operators.joins import broadcast_if_small
 from filingdesk.schemas import TRADE_FIELDS
 from filingdesk.sources.inputs import read_staged_trades, read_trades
 from filingdesk.workspace import materialize_table
@@ -45,12 +45,17 @@ def broken_rules(staged: DataFrame) -> DataFrame:
     )
 
 
+def resent_trades(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored trades of the staged filings, each with its number of copies as ``stored``."""
+    urls = materialize_table(staged.select("url").distinct())
+    resent = stored.join(broadcast_if_small(urls, 32 + F.octet_length("url")), "url", "left_semi")
+    return count_copies(resent, TRADE_FIELDS, "stored")
+
+
 def changed_filings(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch, the stored filings whose trades do not pair off one to one with the batch's."""
     staged = staged.where(~is_invalid() & (F.col("url") != ""))
-    urls = staged.select("url").distinct()
-    stored_copies = count_copies(stored, TRADE_FIELDS, "stored")
-    resent = materialize_table(lookup(stored_copies, urls, ["url"], "left_semi"))
+    resent = materialize_table(resent_trades(staged, stored))
     stored_filings = resent.groupBy("url").agg(
         F.sum("stored").alias("stored_rows"),
         F.sum(F.col("stored") * F.col("value")).alias("stored_value"),

@@ -1,6 +1,6 @@
 """Checks of what loads have left behind in the store and its log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.operators.calendar import every_day
@@ -45,12 +45,19 @@ def day_by_day(trades: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def id_fingerprint() -> Column:
+    """Aggregate a set of ids to a number. That of a union is the exclusive or of its parts."""
+    return F.bit_xor(F.xxhash64("id"))
+
+
 def possibly_doubled_days(trades: DataFrame) -> DataFrame:
     """The filing days on which the hashes of all trades cancel out, as pairs of copies do.
 
     This finds every doubled day without shuffling a trade; :func:`second_copies` confirms them.
+    ``ids`` is the :func:`id_fingerprint` of the day.
     """
-    days = trades.groupBy("notification_day").agg(F.bit_xor(F.xxhash64(*TRADE_FIELDS)).alias("odd"))
+    odd = F.bit_xor(F.xxhash64(*TRADE_FIELDS)).alias("odd")
+    days = trades.groupBy("notification_day").agg(odd, id_fingerprint().alias("ids"))
     return days.where(F.col("odd") == 0).drop("odd")
 
 

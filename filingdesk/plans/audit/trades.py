@@ -17,8 +17,8 @@ from filingdesk.operators.slices import with_running_total
 from filingdesk.sources.inputs import read_trades
 
 
-def implausible_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade and finding that shows it cannot be right."""
+def findings() -> Column:
+    """The names of all that shows that a trade cannot be right."""
     cost, value = F.col("cost"), F.col("value").cast("double")
     is_off = F.abs(value - cost * F.col("shares")) > 1 + F.abs(value) / 100
     tests = {
@@ -32,10 +32,13 @@ def implausible_trades(trades: DataFrame) -> DataFrame:
         "empty_owner": F.col("owner") == "",
         "empty_url": F.col("url") == "",
     }
-    findings = F.array(*(F.when(test, finding) for finding, test in tests.items()))
-    return trades.select("id", F.explode(findings).alias("finding"), "ticker", "value").where(
-        F.col("finding").isNotNull()
-    )
+    names = (F.when(test, name).otherwise("") for name, test in tests.items())
+    return F.array_remove(F.array(*names), "")
+
+
+def implausible_trades(trades: DataFrame) -> DataFrame:
+    """One row per trade and finding."""
+    return trades.select("id", F.explode(findings()).alias("finding"), "ticker", "value")
 
 
 def outsized_trades(trades: DataFrame, factor: int = 20, min_peers: int = 10) -> DataFrame:

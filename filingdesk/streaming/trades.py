@@ -21,7 +21,7 @@ _WINDOW = "window_start TIMESTAMP, window_end TIMESTAMP"
 DAILY_TOTALS = (
     f"{_WINDOW}, transaction_type STRING, transaction_count BIGINT, total_value BIGINT, month DATE"
 )
-NET_FLOWS = "notification_day DATE, ticker STRING, net_value BIGINT"
+NET_FLOWS = "notification_day DATE, ticker STRING, net_value BIGINT, epoch BIGINT"
 LEADERS = f"{_WINDOW}, rank INT, ticker STRING, net_value BIGINT, month DATE"
 ALERTS = "ticker STRING, notification_day DATE, alert_number INT, balance BIGINT"
 BALANCES = "ticker STRING, balance BIGINT, alerts_raised INT, slot INT"
@@ -58,7 +58,7 @@ class SlidingLeaders(StreamJob):
     """Keeps the tickers with the most net buying in every window of ``days`` days.
 
     A sale can push a leader off its list, so the daily net of all tickers is kept, and the windows
-    that a micro-batch touches are ranked again from it.
+    that a micro-batch touches are ranked again from the days that they cover.
     """
 
     name = "sliding_leaders"
@@ -68,20 +68,19 @@ class SlidingLeaders(StreamJob):
         super().__init__(warehouse)
         self.days = days
         self.length = length
-        self.flows = self.epoch_table("net_flows", NET_FLOWS)
+        self.flows = warehouse.table("net_flows", NET_FLOWS, "notification_day", "epoch")
         self.leaders = warehouse.table("sliding_leaders", LEADERS, "month")
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
-        self.flows.replace_partition(epoch, ticker_net(rows.select("*", filing_day())))
-        changed = self.flows.read_partitions([epoch]).agg(F.collect_set("notification_day"))
+        arrived = materialize(ticker_net(rows.select("*", filing_day())))
+        self.flows.replace_partitions(arrived.withColumn("epoch", F.lit(epoch)))
         offsets = [timedelta(days=offset) for offset in range(self.days)]
-        starts = {day - offset for day in changed.first()[0] for offset in offsets}
+        starts = {day - offset for day in self.flows.partitions_of(arrived) for offset in offsets}
         covered = {start + offset for start in starts for offset in offsets}
 
         day = F.col("notification_day")
         net = (
-            self.flows.read()
-            .where(day.isin(*covered))
+            self.flows.read_partitions(covered)
             .withColumn("start", F.explode(F.sequence(F.date_sub(day, self.days - 1), day)))
             .where(F.col("start").isin(*starts))
             .groupBy("start", "ticker")

@@ -1,17 +1,25 @@
 """Properties of the physical plans, and of the scratch space, that matter on a cluster."""
 
 import re
-from unittest.mock import Mock
+from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from filingdesk.catalog import find_queries
-from filingdesk.operators.joins import lookup
+from filingdesk.jobs.cycle import backfill
+from filingdesk.operators.joins import broadcast_if_small, lookup
+from filingdesk.plans.audit.batches import resent_trades
 from filingdesk.plans.reports.daily import daily_top_buy, yesterday_top_buy
+from filingdesk.sources.inputs import read_staged_trades, read_trades
+from filingdesk.streaming.runs import DailyCycle
+from filingdesk.streaming.trades import DailyTotals, SlidingLeaders
 from filingdesk.workspace import shared_folder
 from tests.support.compare import files_of, tuples
-from tests.support.rows import day, trade, trades_frame
+from tests.support.plans import recorded_plans
+from tests.support.rows import day, frame, run, trade, trades_frame
+from tests.support.sessions import SPREAD_OUT
 
 REPORTS = {
     name: query
@@ -22,8 +30,8 @@ REPORTS = {
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame, mode="formatted"):
-        frame.explain(mode)
+    def explain(rows, mode="formatted"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -66,6 +74,70 @@ def test_the_report_day_prunes_the_partitions_of_a_warehouse(spark, warehouse, p
     assert tuples(report) == [(1, "AAA", 100)]
 
 
+@pytest.mark.parametrize(
+    "name", ["daily_type_totals", "daily_relationship_totals", "buy_tickers", "sale_tickers"]
+)
+def test_a_report_for_one_day_prunes_the_partitions(spark, warehouse, plan_of, name):
+    warehouse.trades.append(trades_frame(spark, [trade(), trade("OLD", filed="2024-06-20 10:00")]))
+    report = REPORTS[name](spark, warehouse.root, day=day("2024-06-24"))
+    assert re.search(r"PartitionFilters: .*= 2024-06-24", plan_of(report))
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_the_digest_scans_the_trades_once_and_limits_its_lists_early(spark, sample_dir, plan_of):
+    with recorded_plans() as plans:
+        plans.append(plan_of(REPORTS["daily_digest"](spark, sample_dir)))
+    assert "".join(plans).count("ReadSchema:") == 1
+    assert "row_number(), 20, Partial" in plans[-1]
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_stored_trades_are_filtered_before_their_copies_are_counted(spark, sample_dir, plan_of):
+    resent = resent_trades(read_staged_trades(spark, sample_dir), read_trades(spark, sample_dir))
+    plan = plan_of(resent, "simple")
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("streamed", [False, True])
+def test_no_html_is_shuffled(spark, warehouse, streamed):
+    pages = frame(spark, "page_snapshots", run("2024-06-25 09:00", [trade()]))
+    with recorded_plans() as plans:
+        if streamed:
+            DailyCycle(warehouse).replay([pages])
+        else:
+            backfill(pages, warehouse)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("html" in columns for columns in shuffled)
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+
+
+def test_a_micro_batch_of_leaders_opens_only_the_days_that_it_covers(spark, warehouse):
+    job = SlidingLeaders(warehouse, days=2)
+    deliveries = [trades_frame(spark, [trade(filed=f"2024-0{n}-10 10:00")]) for n in (1, 6)]
+    with patch.object(job.flows, "_read_folders", wraps=job.flows._read_folders) as reads:
+        job.replay(deliveries)
+    assert sorted(folder[-5:] for folder in reads.call_args.args[0]) == ["06-09", "06-10", "06-11"]
+
+
+def test_micro_batches_and_jobs_leave_no_scratch_behind(spark, warehouse):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    DailyTotals(warehouse).replay([trades_frame(spark, [trade()])] * 3)
+    backfill(frame(spark, "page_snapshots", run("2024-06-25 09:00", [trade()])), warehouse)
+    assert set(shared.iterdir()) <= before
+    assert not list(Path(warehouse.root).glob("*/_rewrites/*"))
+
+
+@pytest.mark.parametrize(("row_bytes", "is_broadcast"), [(10, True), (11, False)])
+def test_only_a_table_measured_as_small_is_broadcast(
+    spark, settings, plan_of, row_bytes, is_broadcast
+):
+    settings({**SPREAD_OUT, "spark.filingdesk.broadcastBytes": "50"})
+    joined = spark.range(100).join(broadcast_if_small(spark.range(5), row_bytes), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_cells_are_parsed_once_in_methods_that_the_jvm_compiles(spark, sample_dir, plan_of):
     trades = REPORTS["lenient_ingest"](spark, sample_dir)
     assert plan_of(trades).count("[AP]M") == 1
