@@ -6,19 +6,31 @@ import typing
 from argparse import ArgumentParser, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk.catalog import find_queries
 from filingdesk.functions.links import DEFAULT_LINKS, LinkStyle
-from filingdesk.jobs import cycle, history, loading, merging, publishing, repair, transfers
+from filingdesk.jobs import (
+    curation,
+    cycle,
+    history,
+    loading,
+    merging,
+    publishing,
+    repair,
+    reporting,
+    transfers,
+)
 from filingdesk.plans.ingest.records import STRICT, IngestRules
 from filingdesk.session import build_session
 from filingdesk.sources import inputs
-from filingdesk.sources.database import DatabaseTable
+from filingdesk.sources.database import CONNECTIONS, DatabaseTable
 from filingdesk.sources.warehouse import Warehouse
 from filingdesk.streaming.runs import DailyCycle
+from filingdesk.workspace import scratch_scope
 
 _VALUE_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
@@ -28,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 1 if options.command(options) else 0
+    with nullcontext() if options.command is _list else scratch_scope(_session()):
+        return 1 if options.command(options) else 0
 
 
 def _init(options: Namespace) -> None:
@@ -107,6 +120,18 @@ def _publish(options: Namespace) -> bool:
     return bool(publishing.publish(warehouse.trades.read(), warehouse, _links(options)))
 
 
+def _report(options: Namespace) -> None:
+    """Save all six reports of the day before a run date."""
+    warehouse = _warehouse(options)
+    reporting.save_reports(_stored_trades(options, warehouse), warehouse, options.run_date)
+
+
+def _curate(options: Namespace) -> None:
+    """Build the cleaned trade table anew, and quarantine what it leaves out."""
+    warehouse = _warehouse(options)
+    curation.curate(_stored_trades(options, warehouse), warehouse)
+
+
 def _export(options: Namespace) -> None:
     """Bring a table in a relational database up to date with the store."""
     warehouse = _warehouse(options)
@@ -151,7 +176,7 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 
 def _database(options: Namespace) -> DatabaseTable:
-    return DatabaseTable(_session(), options.url, options.table)
+    return DatabaseTable(_session(), options.url, options.table, connections=options.connections)
 
 
 def _pages(options: Namespace, warehouse: Warehouse, fetch_day: date | None = None) -> DataFrame:
@@ -161,6 +186,10 @@ def _pages(options: Namespace, warehouse: Warehouse, fetch_day: date | None = No
     return archive.read_partitions([fetch_day]) if fetch_day else archive.read()
 
 
+def _stored_trades(options: Namespace, warehouse: Warehouse) -> DataFrame:
+    return inputs.read_trades(warehouse.spark, options.data or warehouse.root)
+
+
 def _staged(options: Namespace) -> tuple[DataFrame, DataFrame]:
     spark, data_dir = _session(), options.data
     return inputs.read_staged_batches(spark, data_dir), inputs.read_staged_trades(spark, data_dir)
@@ -207,6 +236,9 @@ def _parser() -> ArgumentParser:
     add("repair", _repair, "warehouse", "links")
     publish = add("publish", _publish, "warehouse", "links")
     publish.add_argument("--day", type=date.fromisoformat, help="filing day; default: all")
+    report = add("report", _report, "warehouse", "store")
+    report.add_argument("--run-date", type=date.fromisoformat, required=True)
+    add("curate", _curate, "warehouse", "store")
     add("export", _export, "warehouse", "database")
 
     add("list", _list)
@@ -228,8 +260,10 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add("warehouse", "--warehouse", "root folder of the jobs' tables", required=True)
     add("staged", "--data", "data folder with the staged tables", required=True)
     add("pages", "--data", "data folder with the pages; default: the warehouse")
+    add("store", "--data", "data folder with the trades; default: the warehouse")
     add("database", "--url", "JDBC URL of the database", required=True)
     add("database", "--table", "name of the database table", default="trades")
+    add("database", "--connections", "tasks that use it at once", type=int, default=CONNECTIONS)
     add("rules", "--skip-rows", "header rows per page", type=int, default=STRICT.skip_rows)
     add("rules", "--grouped-prices", "allow commas in prices", action="store_true")
     add("rules", "--roll-year", "keep filings across New Year", action="store_true")

@@ -1,5 +1,7 @@
 """Trimming and normalising free text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def without_commas(text: Column | str) -> Column:
     return F.replace(text, F.lit(","), F.lit(""))
 
 
+def ascii_upper(text: Column | str) -> Column:
+    """Text with a to z in upper case, and no other character changed."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def role_name(relationship: Column | str) -> Column:
     """A role in lower case, with runs of plain spaces made one and those at the ends removed."""
     return F.trim(F.regexp_replace(F.lower(relationship), " +", " "))

@@ -1,10 +1,12 @@
 """Merges, repairs and refreshes change only what they must, and only once."""
 
 import math
+import shutil
 
 import pytest
 
-from filingdesk.jobs import holdings, merging, publishing, repair
+from filingdesk.jobs import curation, holdings, merging, publishing, repair, reporting
+from filingdesk.sources.warehouse import Warehouse
 from tests.support.compare import files_of, tuples
 from tests.support.rows import at, batch, day, frame, trade, trades_frame
 from tests.support.stops import stopped_at
@@ -69,7 +71,7 @@ def test_a_doubled_day_is_halved_exactly_once(spark, stocked, stop_after_rewrite
     copies = [trade("FOUR", filed="2024-06-21 10:00", id=name) for name in "dbca"]
     stocked.trades.append(trades_frame(spark, [*copies, trade("BBB")]))
     quiet_files = files_of(f"{stocked.trades.path}/{QUIET_DAY}")
-    with stopped_at(stocked.trades, "replace_partitions", after=stop_after_rewrite):
+    with stopped_at(stocked.trades, "swap_in", after=stop_after_rewrite):
         repair.repair_doubled_days(stocked)
 
     assert tuples(repair.repair_doubled_days(stocked), "id") == [("c",), ("d",)]
@@ -87,3 +89,72 @@ def test_an_older_or_repeated_trade_never_overwrites_a_holding(spark, warehouse)
     holdings.upsert_holdings(trades_frame(spark, incoming), warehouse, revision=1)
     assert files_of(warehouse.root) == before
     assert tuples(holdings.holdings_table(warehouse).read(), "shares_total") == [(7,)]
+
+
+def copies_of_one_trade(spark, ids):
+    return trades_frame(spark, [trade(filed="2024-06-21 10:00", id=name) for name in ids])
+
+
+def test_a_day_that_is_doubled_again_is_repaired_again(spark, warehouse):
+    for added, removed in (("abcd", "cd"), ("ef", "ef")):
+        warehouse.trades.append(copies_of_one_trade(spark, added))
+        assert tuples(repair.repair_doubled_days(warehouse), "id") == [(name,) for name in removed]
+        assert tuples(warehouse.trades.read(), "id") == [("a",), ("b",)]
+    assert tuples(repair.removed_copies(warehouse).read(), "repair") == [(1,), (1,), (2,), (2,)]
+
+
+@pytest.mark.parametrize("next_job", ["repair", "load"])
+def test_a_stop_between_deleting_a_partition_and_replacing_it_heals(spark, warehouse, next_job):
+    warehouse.trades.append(copies_of_one_trade(spark, "ab"))
+    with stopped_at(warehouse.trades, "swap_in"):
+        repair.repair_doubled_days(warehouse)
+    shutil.rmtree(f"{warehouse.trades.path}/notification_day=2024-06-21")
+
+    restarted = Warehouse(spark, warehouse.root)
+    assert restarted.trades.read().isEmpty()
+    if next_job == "repair":
+        assert tuples(repair.repair_doubled_days(restarted), "id") == [("b",)]
+    for name in "yz":
+        restarted.trades.append(copies_of_one_trade(spark, name))
+    assert tuples(restarted.trades.read(), "id") == [("a",), ("y",), ("z",)]
+
+
+def test_a_small_upsert_rewrites_nothing_until_a_compaction_is_due(spark, warehouse):
+    def upsert(revision, rows):
+        holdings.upsert_holdings(trades_frame(spark, rows), warehouse, revision)
+
+    upsert(0, [trade(owner=f"owner {number}") for number in range(100)])
+    before = files_of(warehouse.root)
+    upsert(1, [trade(owner=f"owner {number}", shares_total=5) for number in range(40)])
+    assert files_of(warehouse.root) > before
+    totals = holdings.read_holdings(warehouse).groupBy("shares_total").count()
+    assert tuples(totals) == [(5, 40), (1000, 60)]
+
+    upsert(holdings.REVISIONS_PER_COMPACTION, [trade(owner="owner 0", shares_total=1)])
+    versions = holdings.holdings_table(warehouse).read().groupBy("shares_total").count()
+    assert tuples(versions) == [(1, 1), (5, 39), (1000, 60)]
+
+
+def test_curation_sets_aside_with_reasons_and_can_be_repeated(spark, warehouse):
+    rows = [trade("aaé", owner=name, id=name, url="") for name in ("Ann Lee", "ann lee.")]
+    rows += [trade("AAé", owner="Ann Lee", id="third"), trade(id="wrong", shares=0)]
+    trades = trades_frame(spark, rows).union(copies_of_one_trade(spark, "ab"))
+    for _ in range(2):
+        curation.curate(trades, warehouse)
+    assert tuples(curation.curated_table(warehouse).read(), "id", "ticker", "canonical_owner") == [
+        ("Ann Lee", "AAé", "Ann Lee"),
+        ("a", "AAA", "Owner"),
+        ("ann lee.", "AAé", "Ann Lee"),
+        ("third", "AAé", "Ann Lee"),
+    ]
+    assert tuples(curation.uncurated_table(warehouse).read(), "id", "reasons") == [
+        ("b", ["second_copy"]),
+        ("wrong", ["bad_shares", "value_mismatch"]),
+    ]
+
+
+def test_saving_reports_again_replaces_only_their_day(stocked):
+    for run_date in ("2024-06-21", "2024-06-25", "2024-06-25"):
+        reporting.save_reports(stocked.trades.read(), stocked, day(run_date))
+    lines = reporting.report_table(stocked).read().groupBy("notification_day").count()
+    assert tuples(lines) == [(day("2024-06-20"), 5), (day("2024-06-24"), 8)]
