@@ -83,12 +83,13 @@ def assign_shards(rows: DataFrame, key: str, shards: DataFrame, column: str = "s
     def holds_row(bucket: Column) -> Column:
         return _ancestor(F.col("address"), _HASH_BITS - bucket["depth"]) == bucket["shard"]
 
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() != column.lower()]
+    kept = [name for name in rows.columns if name.lower() != column.lower()]
     return (
         rows.select(F.struct("*").alias("row"), _address(key).alias("address"))
         .withColumn("slot", _ancestor(F.col("address"), _HASH_BITS - bits))
         .join(broadcast_if_small(directory, 40 + 32 * F.size("buckets")), "slot")
-        .select(*kept, F.filter("buckets", holds_row)[0]["shard"].alias(column))
+        .select("row", F.filter("buckets", holds_row)[0]["shard"].alias("shard"))
+        .select(*[F.col("row")[name].alias(name) for name in kept], shard.alias(column))
     )
 
 
