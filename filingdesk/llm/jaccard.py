@@ -10,6 +10,7 @@ verified on the whole shingle sets, so none is below the threshold.
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ class JoinSettings:
     def agreement_odds(self) -> np.ndarray:
         """How likely a pair at the threshold is to agree on 0, 1, ... of its tokens."""
         agreeing = np.arange(TOKENS + 1)
-        ways = np.array([math.comb(TOKENS, count) for count in agreeing], float)
+        ways = np.array([math.comb(TOKENS, number) for number in agreeing], float)
         return ways * self.threshold**agreeing * (1 - self.threshold) ** (TOKENS - agreeing)
 
     def least_agreement(self) -> int:
@@ -81,6 +82,11 @@ class JoinSettings:
         found = 1 - math.prod(lost[depth] for depth in depths)
         return float(np.sum((self.agreement_odds() * found)[self.least_agreement() :]))
 
+    def runs_needed(self, recall: float, depths: list[int]) -> int:
+        """How many more runs reach ``recall``, after those that went down to ``depths``."""
+        planned = [max([_PLANNED_DEPTH, *depths])]
+        return next(runs for runs in count() if self.recall_of(depths + planned * runs) >= recall)
+
 
 def near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per ``doc_id``: ``class_id``, ``n_links`` and ``kept``.
@@ -165,16 +171,15 @@ def _candidate_groups(originals: DataFrame, settings: JoinSettings) -> DataFrame
     """Rows of ``id`` and ``group``, where a group is named after its smallest id.
 
     So the runs that find the same cluster mostly give it the same name, and it is verified once.
+    The first runs suffice down to a planned depth, and further ones take only the sets that went
+    deeper. Each of the two may spend half of the allowed loss.
     """
     small, dense, depths = [], [], []
-    while settings.recall_of(depths) < settings.recall:
-        planned, runs = max([_PLANNED_DEPTH, *depths]), 1
-        while settings.recall_of(depths + [planned] * runs) < settings.recall:
-            runs += 1
+    pool, recall = originals, (1 + settings.recall) / 2
+    while runs := settings.runs_needed(recall, depths):
         roots = F.sequence(F.lit(len(depths)), F.lit(len(depths) + runs - 1)).cast("array<bigint>")
-        unsplit = originals.select(F.explode(roots).alias("bucket"), "id", "tokens")
-        depth = 1
-        while True:
+        unsplit = pool.select(F.explode(roots).alias("bucket"), "id", "tokens")
+        for depth in count(1):
             placed = _split(unsplit, settings.threshold)
             small.append(placed.where(F.col("size") <= settings.bucket_size))
             oversized = placed.where(F.col("size") > settings.bucket_size)
@@ -182,7 +187,9 @@ def _candidate_groups(originals: DataFrame, settings: JoinSettings) -> DataFrame
                 break
             probed = _probe(oversized, originals, settings.threshold)
             dense.append(probed.where("dense").select("id", "group"))
-            unsplit, depth = probed.where(~F.col("dense")), depth + 1
+            unsplit = probed.where(~F.col("dense"))
+            if depth == _PLANNED_DEPTH and not depths:
+                pool = unsplit.dropDuplicates(["id"])
         depths += [depth] * runs
 
     least = settings.least_agreement()
