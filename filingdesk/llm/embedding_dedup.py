@@ -131,7 +131,8 @@ def _descend(nodes: DataFrame, vectors: DataFrame, settings: ForestSettings) ->
         return _route(shard, cuts, settings.margin)
 
     shards = F.ceil(F.col("size") / settings.sample_size)
-    members = nodes.withColumn("shard", F.pmod(F.xxhash64("node", "id"), shards)).join(vectors, "id")
+    shard = F.pmod(F.xxhash64("node", "id"), shards)
+    members = nodes.withColumn("shard", shard).join(vectors, "id")
     cuts = materialize_table(
         members.where(F.col("shard") == 0)
         .groupBy("node")

@@ -27,6 +27,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CRLF = "\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
+)
 
 
 def write_archives(
@@ -149,12 +152,7 @@ def _record(captured_at: str) -> Column:
     """A whole record with fresh headers. A revisit keeps the HTTP headers but not the payload."""
     original = F.col("original")
     is_revisit = original.isNotNull()
-    http = F.format_string(
-        _CRLF.join(
-            ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: %d", _CRLF]
-        ),
-        F.length("payload"),
-    )
+    http = F.format_string(_HTTP_HEADER, F.length("payload"))
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     revisit_fields = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
