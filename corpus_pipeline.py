@@ -7,6 +7,7 @@ stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingdesk.llm.bpe import ByteBpe
 from filingdesk.llm.decontamination import drop_contaminated
@@ -33,8 +34,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``n_tokens`` and the packed ``token_ids`` of every row."""
-    return ByteBpe(spark, vocabulary_path(BYTE_RANKS)).encode(docs)
+    """Give every row's packed ``token_ids``, and the SHA-256 of the text that they decode to."""
+    encoded = ByteBpe(spark, vocabulary_path(BYTE_RANKS)).round_trip(docs)
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", "token_ids", digest)
 
 
 STAGES = [
