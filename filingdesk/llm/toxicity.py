@@ -116,11 +116,12 @@ def _count_windows(examples: DataFrame) -> DataFrame:
         cells = [(F.col("toxic") == toxic) & (F.col("fold") == fold) for fold in range(_FOLDS)]
         return F.array(*[F.sum(F.when(cell, F.col("uses")).otherwise(0)) for cell in cells])
 
+    stretches = F.regexp_extract_all("word", F.lit(f".{{1,{_WINDOW_BYTES}}}"), 0)
     return materialize_table(
         map_blocks(examples, "text", uses, "word STRING, toxic INT, family BIGINT")
-        .where(F.octet_length("word") <= 8 * _WINDOW_BYTES)
         .groupBy("word", "toxic", (F.col("family") % _FOLDS).alias("fold"))
         .agg(F.approx_count_distinct("family", 0.2).alias("uses"))
+        .withColumn("word", F.explode(stretches))
         .groupBy("word")
         .agg(by_fold(1).alias("toxic"), by_fold(0).alias("ordinary"))
     )
@@ -164,14 +165,11 @@ def _train_dictionaries(counts: DataFrame, windows: int) -> tuple[list[bytes], b
 
 
 def _train(words: Sequence[str]) -> bytes:
-    """A dictionary for ``words``: all of them if they fit, else the trainer's choice of them.
-
-    The commonest come last, where a match is cheapest.
-    """
-    samples = [f" {word} ".encode() for word in reversed(words)]
-    if sum(map(len, samples)) <= DICTIONARY_BYTES:
-        return b"".join(samples)
-    trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=512, d=6, split_point=1.0)
+    """Train a dictionary on the windows of ``words``, the commonest last."""
+    windows = [f" {word} ".encode() for word in reversed(words)]
+    # The trainer wants several samples, and leaves out the end of the last.
+    samples = [*windows, *[b"\n" * 8] * 8]
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=8192, d=8, split_point=1.0)
     return trained.as_bytes()
 
 
