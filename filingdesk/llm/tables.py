@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingdesk.operators.joins import broadcast_if_small
 from filingdesk.sources.inputs import table_path
@@ -20,8 +21,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The corpus table called ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The corpus table called ``name``, with any further columns, in the types of its files."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    if missing := set(StructType.fromDDL(SCHEMAS[name]).names).difference(rows.columns):
+        raise ValueError(f"the table {name} lacks {', '.join(sorted(missing))}")
+    return rows
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
