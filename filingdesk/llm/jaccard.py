@@ -108,12 +108,10 @@ def near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings(
         _candidate_groups(originals, settings)
         .groupBy("id")
         .agg(F.collect_set("group").alias("groups"))
-        .join(originals.select("id", F.col("fingerprint").alias("wanted"), "copies"), "id")
+        .join(originals.select("id", "fingerprint", "copies"), "id")
     )
     members = materialize_table(
-        texts.select("id", "text")
-        .join(broadcast_if_small(candidates, 96 + 8 * F.size("groups")), "id")
-        .where(_fingerprint() <= F.col("wanted"))
+        texts.join(broadcast_if_small(candidates, 96 + 8 * F.size("groups")), ["id", "fingerprint"])
         .dropDuplicates(["id"])
         .select("id", "copies", "groups", F.col("text").alias("item"))
     )
