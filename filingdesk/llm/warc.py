@@ -33,19 +33,23 @@ _HTTP_HEADER = (
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: str = UNKNOWN_DATE, min_payload_bytes: int = 0
+    pages: DataFrame,
+    folder: str,
+    captured_at: str = UNKNOWN_DATE,
+    min_payload_bytes: int = 0,
+    records_per_file: int = 10_000,
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into the new ``folder``.
 
-    Every task writes one ``.warc.gz`` file with a gzip member per record, through Spark's own
-    writer, so a retried task leaves no second copy. A null html is an empty payload. A page
-    without a url is filed under ``urn:page:<id>``, and characters that could break a header are
-    percent-encoded. Rows without an id, and all that share the first id of a payload, are
-    responses.
+    The ``.warc.gz`` files have a gzip member per record. They go through Spark's own writer, so a
+    retried task leaves no second copy. A null html is an empty payload. A page without a url is
+    filed under ``urn:page:<id>``, and characters that could break a header are percent-encoded.
+    Rows without an id, and all that share the first id of a payload, are responses.
 
     Args:
         captured_at: The date of every record, as the standard spells it.
         min_payload_bytes: Smaller payloads are always stored, as a revisit would save nothing.
+        records_per_file: A task starts another file after this many, as readers load whole files.
     """
     captures = pages.select(
         "page_id",
@@ -71,7 +75,8 @@ def write_archives(
     revisits = broadcast_if_small(revisits, 96 + F.octet_length("original.uri"))
     records = captures.join(revisits, ["page_id", "digest"], "left").select(_record(captured_at))
     members = map_blocks(records, "record", _gzip_members, "member BINARY")
-    members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     replace_suffixes(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
