@@ -6,6 +6,7 @@ little-endian unsigned 32-bit integers.
 
 import base64
 from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,8 @@ from filingdesk.llm.words import cut_texts
 # The usual split for byte-level vocabularies: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 350_000
+_SPLIT = regex.compile(SPLIT_PATTERN)
+_REMEMBERED_WORDS = 300_000
 _IDS_PER_FEED = 4096
 
 
@@ -78,11 +80,8 @@ class TextCodec:
     """One worker's encoder and decoder."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        self._transducer = MergeTransducer(ranks)
-        self._ids = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._ids = Memo(partial(_encode_word, ranks, MergeTransducer(ranks)), _REMEMBERED_WORDS)
         # A space starts a match of the pattern unless white space comes before it.
         blanks = regex.findall(r"\s", "".join(map(chr, range(1 << 16))))
         self._may_cut = np.zeros((256, 256), bool)
@@ -92,7 +91,7 @@ class TextCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A word that occurs several times is encoded once."""
         words = cut_texts(texts.cast(pa.binary()).to_pylist(), self._may_cut)
-        spellings = words.distinct.to_numpy(zero_copy_only=False)
+        spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         ids = pa.array(list(map(self._ids.__getitem__, spellings)), pa.binary()).take(words.codes)
         starts = np.searchsorted(words.rows, np.arange(len(texts) + 1))
         return pc.binary_join(pa.ListArray.from_arrays(starts, ids), b"")
@@ -104,16 +103,17 @@ class TextCodec:
         feeds = (ids[at : at + _IDS_PER_FEED].tolist() for at in range(0, len(ids), _IDS_PER_FEED))
         return "".join([*map(decoder.feed, feeds), decoder.finish()])
 
-    def _encode_word(self, word: str) -> bytes:
-        packed = []
-        for match in map(str.encode, self._pattern.findall(word)):
-            # By the rank files' convention a whole token stands even if no merges lead to it.
-            if match in self._ranks:
-                packed.append(self._ranks[match].to_bytes(4, "little"))
-            else:
-                ids, state = self._transducer.feed(match)
-                packed += ids, state.final_ids
-        return b"".join(packed)
+
+def _encode_word(ranks: Mapping[bytes, int], transducer: MergeTransducer, word: bytes) -> bytes:
+    packed = []
+    for match in map(str.encode, _SPLIT.findall(word.decode())):
+        # By the rank files' convention a whole token stands even if no merges lead to it.
+        if match in ranks:
+            packed.append(ranks[match].to_bytes(4, "little"))
+        else:
+            ids, state = transducer.feed(match)
+            packed += ids, transducer.finish(state)
+    return b"".join(packed)
 
 
 def _encode(codec: TextCodec, texts: pa.Array) -> Columns:

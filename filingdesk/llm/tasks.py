@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
 
-_LONGEST_REMEMBERED = 32
+_LONGEST_REMEMBERED = 128
 
 Columns = Sequence[Any]
 
@@ -37,12 +37,13 @@ class Memo(dict):
     """The values of a function of words, remembered for up to ``capacity`` short ones.
 
     Common words tend to come first, so a full memo admits no more until it has long been missing.
+    The function should not refer back to the memo, or an idle worker would never free the two.
     """
 
-    def __init__(self, function: Callable[[Any], Any], capacity: int) -> None:
+    def __init__(self, function: Callable[[bytes], Any], capacity: int) -> None:
         self._function, self._capacity, self._misses = function, capacity, 0
 
-    def __missing__(self, word: str | bytes) -> Any:
+    def __missing__(self, word: bytes) -> Any:
         self._misses += 1
         if self._misses % (16 * self._capacity) == 0:
             self.clear()

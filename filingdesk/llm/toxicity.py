@@ -13,6 +13,7 @@ learns only from the windows that set toxic documents apart.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ DICTIONARY_BYTES = 256 << 10
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 _WINDOW_BYTES = 32
 _BEST_WINDOWS = 3
+_AFFINITIES = tuple(step / 20 for step in range(21))
 _FOLDS = 4
 # A window is toxic if this share of the documents that use it are, and chance is this unlikely.
 _PURITY = 0.9
@@ -203,7 +205,7 @@ def _calibrate(cells: np.ndarray) -> tuple[float, tuple[float, ...]]:
     labels, counts, evidence = cells[:, 0], cells[:, 1], cells[:, 2:]
     fits = [
         (*_fit_logistic(_features(evidence, threshold), labels, counts), threshold)
-        for threshold in (step / 20 for step in range(19))
+        for threshold in _AFFINITIES[:-2]
     ]
     _, weights, threshold = min(fits)
     return threshold, weights
@@ -250,24 +252,22 @@ class _Compressor:
         return max(0, len(self._compress(window + _PADDING)) - self._frame)
 
 
+def _affinity(toxic: _Compressor, ordinary: _Compressor, word: bytes) -> float:
+    """The affinity of a word's best window, in steps of a twentieth."""
+    spaced, stride, best = b" " + word + b" ", _WINDOW_BYTES // 2, 0
+    for start in range(0, max(1, len(spaced) - stride), stride):
+        window = spaced[start : start + _WINDOW_BYTES]
+        if length := ordinary.length(window):
+            best = max(best, (length - toxic.length(window)) / (length + 1))
+    return _AFFINITIES[round(20 * best)]
+
+
 class _Judge:
     """Compares the two dictionaries on the windows of texts."""
 
     def __init__(self, toxic: bytes, ordinary: bytes, capacity: int = _REMEMBERED_WORDS) -> None:
-        self._toxic, self._ordinary = _Compressor(toxic), _Compressor(ordinary)
-        self._affinities = Memo(self._best_affinity, capacity)
-
-    def _best_affinity(self, word: bytes) -> float:
-        spaced = b" " + word + b" "
-        if len(spaced) <= _WINDOW_BYTES:
-            return self._affinity(spaced)
-        starts = range(0, len(spaced) - _WINDOW_BYTES // 2, _WINDOW_BYTES // 2)
-        return max(self._affinity(spaced[at : at + _WINDOW_BYTES]) for at in starts)
-
-    def _affinity(self, window: bytes) -> float:
-        ordinary = self._ordinary.length(window)
-        saved = ordinary - self._toxic.length(window) if ordinary else 0
-        return round(20 * max(0, saved) / (ordinary + 1)) / 20
+        affinity = partial(_affinity, _Compressor(toxic), _Compressor(ordinary))
+        self._affinities = Memo(affinity, capacity)
 
     def evidence(self, words: Words, texts: int) -> np.ndarray:
         """Per text: the affinities of its best distinct words, and the bits of their number."""

@@ -2,10 +2,13 @@
 
 import struct
 from collections.abc import Iterable, Mapping
+from functools import partial
 from itertools import pairwise
 from os.path import commonprefix
 
-MAX_TRANSITIONS = 500_000
+from filingdesk.llm.tasks import Memo
+
+MAX_TRANSITIONS = 340_000
 
 # Well-formed UTF-8 (RFC 3629): for each range of first bytes, the ranges of the bytes that follow.
 _TAIL = range(0x80, 0xC0)
@@ -22,82 +25,67 @@ _SEQUENCES = (
 _FOLLOWERS = {first: followers for firsts, followers in _SEQUENCES for first in firsts}
 
 
-class State(dict):
-    """Maps a next byte to the ids emitted and the next state.
-
-    Attributes:
-        pending: The bytes read but not yet emitted.
-        final_ids: Their ids, should the input end here.
-    """
-
-    __slots__ = ("final_ids", "pending")
-
-
 class MergeTransducer:
     """A deterministic transducer from bytes to token ids, built as the input calls for it.
 
-    The token that will cover the newest byte began at a place from which the bytes read are the
-    start of some token. For each such place, the tokens before it are already certain. What all
-    those readings agree on is emitted, and the bytes that remain name the next state. How many
-    can remain depends on the vocabulary alone, never on the length of the input.
+    A state is the bytes read but not yet emitted. The token that will cover the newest byte began
+    at a place from which those bytes are the start of some token, and for each such place the
+    tokens before it are already certain. What all those readings agree on is emitted, and the rest
+    is the next state. Its length is bounded by the vocabulary, whatever the length of the input.
 
-    Merges are applied only to compile a new state. Beyond ``max_transitions`` the machine forgets
-    what it has built, which changes its speed but not its output. Ids come packed as
+    Merges are applied only to compile a state or a transition on first use. At most
+    ``max_transitions`` are kept, which changes the speed but not the output. Ids come packed as
     little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
-        self._ranks = ranks
-        self._lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._token_starts = {token[: end + 1] for token in ranks for end in range(len(token))}
-        self._max_transitions = max_transitions
-        self._transitions = 0
-        self._states: dict[bytes, State] = {}
+        self._final_ids = Memo(partial(_merge, ranks), max_transitions // 2)
+        self._transitions = Memo(_Compiler(ranks, self._final_ids).transition, max_transitions)
 
-    def feed(self, data: bytes, state: State | None = None) -> tuple[bytearray, State]:
+    def feed(self, data: bytes, state: bytes = b"") -> tuple[bytearray, bytes]:
         """Read on from ``state``; return the ids that no later byte can change, and the state."""
-        state = self._state(b"") if state is None else state
-        ids = bytearray()
-        for byte in data:
-            emitted, state = state.get(byte) or self._add_transition(state, byte)
+        tape, start, ids = state + data, 0, bytearray()
+        for end in range(len(state) + 1, len(tape) + 1):
+            emitted, covered = self._transitions[tape[start:end]]
             ids += emitted
-        return ids, state
+            start += covered
+        return ids, tape[start:]
+
+    def finish(self, state: bytes) -> bytes:
+        """The ids still owed when the input ends in ``state``."""
+        return self._final_ids[state]
 
-    def _add_transition(self, state: State, byte: int) -> tuple[bytes, State]:
-        if self._transitions >= self._max_transitions:
-            self._forget()
-        read = state.pending + bytes([byte])
+
+class _Compiler:
+    """Works out transitions. Those with the same output share one object for it."""
+
+    def __init__(self, ranks: Mapping[bytes, int], final_ids: Mapping[bytes, bytes]) -> None:
+        self._final_ids = final_ids
+        lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._token_starts = {token[: end + 1] for token in ranks for end in range(len(token))}
+        self._outputs = Memo(partial(_with_length, lengths), len(ranks))
+
+    def transition(self, read: bytes) -> tuple[bytes, int]:
+        """For a state followed by one more byte: the ids to emit, and the bytes that they cover."""
         places = [place for place in range(len(read)) if read[place:] in self._token_starts]
-        agreed = commonprefix([self._state(read[:place]).final_ids for place in places])
-        emitted = agreed[: len(agreed) // 4 * 4]
-        covered = sum(self._lengths[number] for (number,) in struct.iter_unpack("<I", emitted))
-        self._transitions += 1
-        state[byte] = emitted, self._state(read[covered:])
-        return state[byte]
-
-    def _state(self, pending: bytes) -> State:
-        state = self._states.get(pending)
-        if state is None:
-            state = self._states[pending] = State()
-            state.pending, state.final_ids = pending, self._merge(pending)
-        return state
-
-    def _merge(self, data: bytes) -> bytes:
-        tokens = [data[at : at + 1] for at in range(len(data))]
-        while merges := [
-            (rank, at)
-            for at, (left, right) in enumerate(pairwise(tokens))
-            if (rank := self._ranks.get(left + right)) is not None
-        ]:
-            _, at = min(merges)
-            tokens[at] += tokens.pop(at + 1)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.get, tokens))
-
-    def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._states.clear()
-        self._transitions = 0
+        agreed = commonprefix([self._final_ids[read[:place]] for place in places])
+        return self._outputs[agreed[: len(agreed) // 4 * 4]]
+
+
+def _with_length(lengths: Mapping[int, int], ids: bytes) -> tuple[bytes, int]:
+    return ids, sum(lengths[number] for (number,) in struct.iter_unpack("<I", ids))
+
+
+def _merge(ranks: Mapping[bytes, int], data: bytes) -> bytes:
+    tokens = [data[at : at + 1] for at in range(len(data))]
+    while merges := [
+        (rank, at)
+        for at, (left, right) in enumerate(pairwise(tokens))
+        if (rank := ranks.get(left + right)) is not None
+    ]:
+        _, at = min(merges)
+        tokens[at] += tokens.pop(at + 1)
+    return struct.pack(f"<{len(tokens)}I", *map(ranks.get, tokens))
 
 
 class StreamDecoder:

@@ -87,20 +87,20 @@ def test_any_texts_are_encoded_as_the_library_does(codec, expected_ids, texts):
 @given(st.lists(st.sampled_from(SHORT_TOKENS), unique=True), st.text("ab", min_size=5))
 def test_the_transducer_follows_any_ranks_even_while_it_forgets(tokens, text):
     ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
-    transducer, state, ids = MergeTransducer(ranks, max_transitions=7), None, b""
+    transducer, state, ids = MergeTransducer(ranks, max_transitions=7), b"", b""
     for byte in text.encode():
         emitted, state = transducer.feed(bytes([byte]), state)
         ids += emitted
-    assert ids + state.final_ids == library_encoder(ranks, ".+")(text)
+    assert ids + transducer.finish(state) == library_encoder(ranks, ".+")(text)
 
 
 @pytest.mark.parametrize("unit", ["a", " ", "=-", "internationalisation", "日本"])
 def test_the_lookahead_does_not_grow_with_the_input(ranks, unit):
-    transducer, state = MergeTransducer(ranks), None
+    transducer, state = MergeTransducer(ranks), b""
     longest = max(map(len, ranks))
     for byte in unit.encode() * 2000:
         _, state = transducer.feed(bytes([byte]), state)
-        assert len(state.pending) <= 2 * longest
+        assert len(state) <= 2 * longest
 
 
 @given(st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode)))
