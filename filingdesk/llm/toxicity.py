@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from filingdesk.llm.tables import whole_text
@@ -152,20 +152,28 @@ def _train_dictionaries(counts: DataFrame, windows: int) -> tuple[list[bytes], b
         toxic = uses("toxic", without)
         return (toxic >= needed) & (toxic >= _PURITY * (toxic + uses("ordinary", without)))
 
-    def commonest(kind: str, chosen: Column) -> list:
-        ranked = counts.where(chosen).orderBy(uses(kind).desc(), "word").limit(windows)
-        return ranked.select("word", verdicts).collect()
-
     verdicts = F.array(*map(is_toxic, range(_FOLDS + 1)))
     suspect = F.array_contains(verdicts, True)
-    toxic = commonest("toxic", suspect)
-    ordinary = commonest("ordinary", ~suspect & (uses("ordinary") > 0))
+    toxic = _commonest(counts.where(suspect), uses("toxic"), windows, verdicts)
+    ordinary = _commonest(counts.where(~suspect), uses("ordinary"), windows)
     return (
         [_train([word for word, found in toxic if found[fold]]) for fold in range(_FOLDS + 1)],
-        _train([word for word, _ in ordinary]),
+        _train([word for (word,) in ordinary]),
     )
 
 
+def _commonest(words: DataFrame, uses: Column, limit: int, *details: Column) -> list[Row]:
+    """The most used words. A histogram finds the floor, or each task would send a whole list."""
+    step = F.floor(8 * F.log2(uses))
+    floor, reached = 0, 0
+    for floor, count in sorted(words.where(uses > 0).groupBy(step).count().collect(), reverse=True):
+        reached += count
+        if reached >= limit:
+            break
+    ranked = words.where(step >= floor).orderBy(uses.desc(), "word")
+    return ranked.limit(limit).select("word", *details).collect()
+
+
 def _train(words: Sequence[str]) -> bytes:
     """Train a dictionary on the windows of ``words``, the commonest last."""
     windows = [f" {word} ".encode() for word in reversed(words)]
