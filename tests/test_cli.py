@@ -3,6 +3,8 @@
 import pytest
 
 from filingdesk.cli import main
+from filingdesk.jobs.curation import curated_table
+from filingdesk.jobs.reporting import report_table
 from filingdesk.sources.database import DatabaseTable, embedded_database_url
 from filingdesk.sources.page_folder import write_page_folder
 from filingdesk.sources.warehouse import Warehouse
@@ -31,6 +33,10 @@ def test_from_raw_pages_to_a_digest_and_a_report(spark, command, warehouse, tmp_
     assert main([*query, "--set", "run_date=2024-06-25", "--output", str(tmp_path / "top")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "top"))) == [(1, "DEAR", 500)]
 
+    query = ["query", "buy_tickers", "--data", warehouse.root, "--set", "day=2024-06-23"]
+    assert main([*query, "--output", str(tmp_path / "quiet")]) == 0
+    assert spark.read.parquet(str(tmp_path / "quiet")).isEmpty()
+
 
 def test_upkeep_commands_keep_the_digest_in_step(spark, command, warehouse, tmp_path):
     data = write_tables(
@@ -49,8 +55,13 @@ def test_upkeep_commands_keep_the_digest_in_step(spark, command, warehouse, tmp_
         assert command(*arguments) == 0
         assert tuples(warehouse.outbox.read(), "seq", "text")[0][1].endswith(summary)
 
+    assert command("report", "--run-date", "2024-06-25") == 0
+    assert report_table(warehouse).read().count() == 5
+    assert command("curate", "--data", data) == 0
+    assert tuples(curated_table(warehouse).read(), "ticker") == [("TWICE",)]
+
     url = embedded_database_url(spark)
-    assert command("export", "--url", url) == 0
+    assert command("export", "--url", url, "--connections", 2) == 0
     assert tuples(DatabaseTable(spark, url).read(), "ticker") == [("STAGED",)]
     other = Warehouse(spark, str(tmp_path / "other"))
     assert main(["import-trades", "--url", url, "--warehouse", other.root]) == 0
