@@ -2,7 +2,8 @@
 
 See Liu et al., "An Investigation of Practical Approximate Nearest Neighbor Algorithms" (2004).
 A node cuts its vectors across a random direction, and those close to the cut *spill* into both
-children. Vectors are compared only within leaves, exactly, and the links of all trees are united.
+children. Only a *sketch* of one byte per number goes down the trees. Sketches are compared within
+leaves, whatever they cannot rule out is verified on the vectors, and all trees' links are united.
 
 The trees grow in passes. Each oversized node chooses its next few levels of cuts from a bounded
 sample, and all of its vectors are then sent down those cuts, in shards of bounded size.
@@ -14,10 +15,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.llm.linking import BLOCK_ROWS, classes, reduce_copies, verify_groups
+from filingdesk.llm.linking import BLOCK_ROWS, classes, clusters, reduce_copies, verify_groups
+from filingdesk.llm.tasks import Columns, map_blocks, map_groups
 from filingdesk.operators.joins import lookup
 from filingdesk.workspace import materialize_table
 
@@ -82,8 +85,12 @@ def near_duplicate_vectors(
             vector.alias("item"),
         )
     )
-    leaves = _leaves(originals, settings).groupBy("id").agg(F.collect_set("node").alias("groups"))
-    members = materialize_table(originals.select("id", "copies", "item").join(leaves, "id"))
+    members = materialize_table(
+        _candidate_groups(originals, settings)
+        .groupBy("id")
+        .agg(F.collect_set("group").alias("groups"))
+        .join(originals.select("id", "copies", "item"), "id")
+    )
 
     def are_linked(items: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         vectors = _matrix(items)
@@ -100,25 +107,55 @@ def near_duplicate_vectors(
     )
 
 
-def _leaves(originals: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Rows of ``id`` and leaf ``node``. A leaf is small, or so tight that no cut is worthwhile."""
-    roots = [F.xxhash64("label", F.size("item"), F.lit(tree)) for tree in range(settings.trees)]
-    placed = originals.select("id", F.explode(F.array(*roots)).alias("node"))
-    leaves = []
+def _candidate_groups(originals: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Rows of ``id`` and ``group``: the clusters in small leaves, and leaves too tight to cut."""
+    comparable = originals.select("id", F.xxhash64("label", F.size("item")).alias("kind"), "item")
+    sketches = materialize_table(
+        map_blocks(comparable, "item", _sketch, "id BIGINT, kind BIGINT, sketch BINARY")
+    )
+    roots = [F.xxhash64("kind", F.lit(tree)) for tree in range(settings.trees)]
+    placed = sketches.select("id", F.explode(F.array(*roots)).alias("node"))
+    small, tight = [], []
     while True:
-        sizes = placed.groupBy("node").agg(F.count("*").alias("size"))
-        sized = lookup(placed, sizes, ["node"])
-        leaves.append(sized.where(F.col("size").between(2, settings.leaf_size)))
+        sized = lookup(placed, placed.groupBy("node").agg(F.count("*").alias("size")), ["node"])
+        small.append(sized.where(F.col("size").between(2, settings.leaf_size)))
         oversized = sized.where(F.col("size") > settings.leaf_size)
         if oversized.isEmpty():
-            return reduce(DataFrame.union, [part.select("id", "node") for part in leaves])
-        routed = materialize_table(_descend(oversized, originals.select("id", "item"), settings))
+            break
+        routed = materialize_table(_descend(oversized, sketches.drop("kind"), settings))
         children = routed.select("id", F.xxhash64("node", "place").alias("node"), "tight")
-        leaves.append(children.where("tight"))
-        placed = children.where(~F.col("tight")).drop("tight")
+        clumps, placed = children.where("tight"), children.where(~F.col("tight")).drop("tight")
+        names = clumps.groupBy("node").agg(F.min("id").alias("group"))
+        tight.append(lookup(clumps, names, ["node"]).select("id", "group"))
+
+    searched = map_groups(
+        reduce(DataFrame.union, small).join(sketches, "id").select("node", "id", "sketch"),
+        ["node"],
+        lambda leaf: _compare_sketches(leaf, settings.threshold),
+        "id BIGINT, group BIGINT",
+    )
+    return reduce(DataFrame.union, tight, searched)
+
+
+def _sketch(block: pa.RecordBatch) -> Columns:
+    """Each vector scaled so that its largest number is 127, and rounded to bytes."""
+    numbers = block["item"].flatten().to_numpy().astype(np.float64)
+    lengths = pc.list_value_length(block["item"]).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    peaks = np.repeat(np.maximum.reduceat(np.abs(numbers), starts), lengths)
+    rounded = np.split(np.rint(numbers / peaks * 127).astype(np.int8), starts[1:])
+    return block["id"], block["kind"], [sketch.tobytes() for sketch in rounded]
+
+
+def _compare_sketches(leaf: pa.RecordBatch, threshold: float) -> Columns:
+    """Cluster a leaf, allowing for the widest angle by which rounding can have turned a sketch."""
+    vectors, norms = _unit_vectors(leaf)
+    slack = np.arcsin(np.minimum(1, math.sqrt(vectors.shape[1]) / 2 / norms))
+    angles = np.arccos(np.clip(vectors @ vectors.T, -1, 1))
+    return clusters(leaf["id"].to_numpy(), angles <= math.acos(threshold) + slack + slack.T)
 
 
-def _descend(nodes: DataFrame, vectors: DataFrame, settings: ForestSettings) -> DataFrame:
+def _descend(nodes: DataFrame, sketches: DataFrame, settings: ForestSettings) -> DataFrame:
     """Send each vector to every ``place`` that it reaches below its ``node`` in this pass.
 
     The node itself is place 1, and the children of place p are 2p and 2p + 1.
@@ -132,7 +169,7 @@ def _descend(nodes: DataFrame, vectors: DataFrame, settings: ForestSettings) ->
 
     shards = F.ceil(F.col("size") / settings.sample_size)
     shard = F.pmod(F.xxhash64("node", "id"), shards)
-    members = nodes.withColumn("shard", shard).join(vectors, "id")
+    members = nodes.withColumn("shard", shard).join(sketches, "id")
     cuts = materialize_table(
         members.where(F.col("shard") == 0)
         .groupBy("node")
@@ -153,7 +190,7 @@ def _choose_cuts(sample: pa.Table, settings: ForestSettings) -> pa.Table:
     node, size = sample["node"][0].as_py(), sample["size"][0].as_py()
     # A sample gives only an estimate of a child's size, so it aims below the limit.
     enough = 0.75 * settings.leaf_size * len(sample) / size
-    chosen, waiting = [], [(1, _unit_vectors(sample))]
+    chosen, waiting = [], [(1, _unit_vectors(sample)[0])]
     while waiting:
         place, vectors = waiting.pop()
         random = np.random.default_rng([node % 2**64, place])
@@ -195,7 +232,7 @@ def _best_cut(
 
 def _route(shard: pa.Table, cuts: pa.Table, margin: float) -> pa.Table:
     steps = {row["place"]: row for row in cuts.to_pylist()}
-    vectors = _unit_vectors(shard)
+    vectors, _ = _unit_vectors(shard)
     arrived, waiting = [], [(1, np.arange(len(shard)))]
     while waiting:
         place, rows = waiting.pop()
@@ -215,9 +252,11 @@ def _children(place: int, offsets: np.ndarray, margin: float) -> list[tuple[int,
     return [(2 * place, offsets <= margin), (2 * place + 1, offsets >= -margin)]
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = _matrix(rows["item"].combine_chunks())
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches at length 1, and their lengths before."""
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.int8).reshape(len(rows), -1)
+    norms = np.linalg.norm(sketches, axis=1, keepdims=True)
+    return sketches / norms, norms
 
 
 def _matrix(items: pa.Array) -> np.ndarray:

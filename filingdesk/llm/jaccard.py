@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from filingdesk.llm.linking import (
     BLOCK_ROWS,
     classes,
-    local_roots,
+    clusters,
     overlaps,
     reduce_copies,
     verify_groups,
@@ -166,9 +166,8 @@ def _sketch(block: pa.RecordBatch, shingle_words: int) -> Columns:
 
 
 def _candidate_groups(originals: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of ``id`` and ``group``, where a group is named after its smallest id.
+    """Rows of ``id`` and ``group``: the sets that are worth comparing exactly.
 
-    So the runs that find the same cluster mostly give it the same name, and it is verified once.
     The first runs suffice down to a planned depth, and further ones take only the sets that went
     deeper. Each of the two may spend half of the allowed loss.
     """
@@ -243,6 +242,4 @@ def _brute_force(bucket: pa.RecordBatch, least_agreement: int) -> Columns:
         rows = slice(first, first + _ROWS_PER_COMPARISON)
         same = (by_token[:, rows, None] == by_token[:, None, first:]).view(np.uint8)
         alike[rows, first:] = same.sum(axis=0, dtype=np.uint8) >= least_agreement
-    roots = local_roots(len(ids), *np.nonzero(alike))
-    clustered = np.bincount(roots)[roots] > 1
-    return ids[clustered], ids[roots[clustered]]
+    return clusters(ids, alike)

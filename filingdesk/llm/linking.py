@@ -103,7 +103,7 @@ def _verify_tile(tile: pa.RecordBatch, compare: Comparison) -> Columns:
     a, b = left[at_left], right[at_right]
     n_links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     found = n_links > 0
-    return ids[found], n_links[found].astype(np.int64), ids[local_roots(len(ids), a, b)][found]
+    return ids[found], n_links[found].astype(np.int64), ids[_local_roots(len(ids), a, b)][found]
 
 
 def overlaps(
@@ -126,7 +126,18 @@ def overlaps(
     return shared, sizes[left, None] + sizes[right] - shared
 
 
-def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def clusters(ids: np.ndarray, alike: np.ndarray) -> Columns:
+    """The ``id`` and ``group`` of the rows that a square matrix calls ``alike`` to another.
+
+    A group is named after its first id. So the runs or trees that find the same cluster mostly give
+    it the same name, and it is verified once.
+    """
+    roots = _local_roots(len(ids), *np.nonzero(alike))
+    clustered = np.bincount(roots)[roots] > 1
+    return ids[clustered], ids[roots[clustered]]
+
+
+def _local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``count`` positions, the lowest that it reaches over links of ``a`` to ``b``."""
     roots = np.arange(count)
     while len(a):

@@ -53,11 +53,14 @@ class Memo(dict):
         return value
 
 
-def block_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> list[slice]:
-    """Cut non-null ``texts`` into runs of about ``limit`` bytes. No text is split."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
-    return [slice(start, stop) for start, stop in pairwise([*starts, len(texts)])]
+def block_slices(values: pa.Array) -> list[slice]:
+    """Cut non-null texts or vectors into runs of about ``BLOCK_BYTES``. No value is split."""
+    if pa.types.is_list(values.type):
+        sizes = pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
+    else:
+        sizes = pc.binary_length(values).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES, prepend=-1))
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(values)])]
 
 
 def map_blocks(
