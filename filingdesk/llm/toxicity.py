@@ -81,8 +81,8 @@ def toxicity_score(documents: DataFrame, model: ToxicityModel) -> Column:
 
     It depends on the text alone. A text that is null or has no words scores 0.
     """
-    judge = PerWorker(
-        documents.sparkSession, _Judge, model.toxic_dictionary, model.ordinary_dictionary
+    scorer = PerWorker(
+        documents.sparkSession, _Scorer, model.toxic_dictionary, model.ordinary_dictionary
     )
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,7 +90,7 @@ def toxicity_score(documents: DataFrame, model: ToxicityModel) -> Column:
             scores = np.zeros(len(texts))
             for block in block_slices(texts):
                 words = split_words(texts[block], _SEPARATOR)
-                evidence = judge.get().evidence(words, len(texts[block]))
+                evidence = scorer.get().evidence(words, len(texts[block]))
                 odds = _features(evidence, model.threshold) @ model.weights
                 scores[block] = _probability(odds) * (evidence[:, -1] > 0)
             yield pa.array(scores)
@@ -184,26 +184,26 @@ def _train(words: Sequence[str]) -> bytes:
 
 
 def _held_back_evidence(examples: DataFrame, toxic: Sequence[bytes], ordinary: bytes) -> np.ndarray:
-    """Judge each example by a dictionary that has not seen it: rows of label, count, evidence.
+    """Score each example by a dictionary that has not seen it: rows of label, count, evidence.
 
     Evidence is rounded, so that there are a few ten thousand different rows at most.
     """
-    judges = [
-        PerWorker(examples.sparkSession, _Judge, content, ordinary, _REMEMBERED_WORDS // _FOLDS)
+    scorers = [
+        PerWorker(examples.sparkSession, _Scorer, content, ordinary, _REMEMBERED_WORDS // _FOLDS)
         for content in toxic
     ]
 
-    def judge(block: pa.RecordBatch) -> Columns:
+    def score(block: pa.RecordBatch) -> Columns:
         words = split_words(block["text"], _SEPARATOR)
         folds = _families(words, len(block))[words.rows] % _FOLDS
         evidence = np.zeros((len(block), _BEST_WINDOWS + 1))
-        for fold, unseen in enumerate(judges):
+        for fold, unseen in enumerate(scorers):
             own = Words(words.distinct, words.codes[folds == fold], words.rows[folds == fold])
             evidence += unseen.get().evidence(own, len(block))
         return block["toxic"], evidence.tolist()
 
-    judged = map_blocks(examples, "text", judge, "toxic INT, evidence ARRAY<DOUBLE>")
-    cells = judged.where(F.element_at("evidence", -1) > 0).groupBy("toxic", "evidence").count()
+    scored = map_blocks(examples, "text", score, "toxic INT, evidence ARRAY<DOUBLE>")
+    cells = scored.where(F.element_at("evidence", -1) > 0).groupBy("toxic", "evidence").count()
     rows = sorted([label, count, *evidence] for label, evidence, count in cells.collect())
     return np.array(rows, float).reshape(-1, _BEST_WINDOWS + 3)
 
@@ -270,7 +270,7 @@ def _affinity(toxic: _Compressor, ordinary: _Compressor, word: bytes) -> float:
     return _AFFINITIES[round(20 * best)]
 
 
-class _Judge:
+class _Scorer:
     """Compares the two dictionaries on the windows of texts."""
 
     def __init__(self, toxic: bytes, ordinary: bytes, capacity: int = _REMEMBERED_WORDS) -> None:
