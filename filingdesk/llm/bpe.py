@@ -33,8 +33,9 @@ class ByteBpe:
     """A byte-level vocabulary, applied to DataFrames.
 
     Every method gives one row per input row, whether its ``doc_id`` is null or repeated, and reads
-    no other columns than it names. Null texts and null ids count as empty. Each match of
-    ``SPLIT_PATTERN`` is encoded on its own. The spellings of special tokens are ordinary text.
+    no other columns than it names. A null ``text`` or ``token_ids`` counts as empty. Each match of
+    ``SPLIT_PATTERN`` is encoded on its own. The spellings of special tokens are ordinary text, and
+    nothing is truncated.
 
     Args:
         ranks_path: A file with a line per token: its bytes in base64, and its rank.

@@ -30,7 +30,7 @@ def rotate_perspectives(
     user, and a null text is empty. Turns follow their number, those without one first, and ties go
     by role and text. Identical rows count once, and rows without a ``conv_id`` are left out. A
     conversation without participants gives no row. Turn markers inside a text lose their bars, so
-    that no text can pose as another turn.
+    that no text can pose as another turn. Other columns are ignored; no turns give no rows.
 
     Args:
         turns: Rows of ``conv_id``, ``turn``, ``role`` and ``text``.

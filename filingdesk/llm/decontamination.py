@@ -48,7 +48,8 @@ def find_overlaps(
     The columns are ``doc_id``, ``item_id``, the document's ``first_word`` and ``last_word`` of the
     overlap counted from 0, and the ``matched_words`` and ``substitutions`` between them. Null and
     empty texts overlap nothing, nor do rows without a ``doc_id``. Items with the same words are
-    reported as the one with the smallest id, and repeated documents once.
+    reported as the one with the smallest id, and repeated documents once. Texts of any length are
+    searched whole, other columns are ignored, and if either table is empty so is the result.
     """
     items = materialize_table(
         benchmark.groupBy(_words())
@@ -88,6 +89,7 @@ def contamination(
     """One row per ``doc_id``: whether it is ``contaminated``, and by how much.
 
     ``n_items`` counts the items it overlaps, and ``matched_words`` is that of its best overlap.
+    Rows that share an id are one document, and those without one give a single clean row.
     """
     found = (
         find_overlaps(documents, benchmark, rule)

@@ -68,7 +68,8 @@ def near_duplicate_vectors(
     and the same ``label``. The component is the smallest id reachable over links, and that vector
     is the one kept. A null label links with nothing, and neither does a vector that is null, empty
     or zero, or holds a null or non-finite number. Rows without an id are left out, and of rows
-    that share one a single one counts, chosen by its content.
+    that share one a single one counts, chosen by its content. Equal vectors are linked like any
+    others. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     usable = (

@@ -95,6 +95,7 @@ def near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings(
     are linked with each other and with all partners of their text. A text shorter than a shingle
     is one shingle. One that is null or has no words links with nothing. Rows without an id are
     left out, and rows that share one are a single document, with the text of the lowest SHA-256.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").alias("id"), whole_text(), _fingerprint())
     sketches = map_blocks(

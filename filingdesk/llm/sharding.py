@@ -22,9 +22,7 @@ _HASH_BITS = 62
 _BITS_PER_PASS = 8
 
 
-def plan_shards(
-    rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_BYTES
-) -> DataFrame:
+def plan_shards(rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The buckets that cover all keys: ``shard``, ``prefix``, ``n_rows``, ``n_bytes``, ``fits``.
 
     Rows with the same key, null included, always share a shard. If one key alone is over the
@@ -67,7 +65,7 @@ def assign_shards(rows: DataFrame, key: str, shards: DataFrame, column: str = "s
 
     The directory is indexed by as many hash bits as the number of shards calls for. A shallower
     bucket fills several slots, and deeper ones share theirs, so one very deep bucket cannot blow
-    the directory up.
+    the directory up. All rows and all other columns pass through, whatever their names.
     """
     bits = (shards.count() - 1).bit_length()
     shard, depth = F.col("shard"), F.length("prefix")

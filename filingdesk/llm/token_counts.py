@@ -31,7 +31,8 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, UTF-8 ``n_bytes`` and ``n_tokens`` of every whole ``text``.
 
     No begin or end token is counted. A null or empty text has no bytes and no tokens. Rows that
-    share a ``doc_id``, or lack one, are added up as parts of one document.
+    share a ``doc_id``, or lack one, are added up as parts of one document. No text is too long,
+    other columns are ignored, and an empty table gives no rows.
 
     Args:
         model_path: A SentencePiece model with byte fallback.

@@ -61,8 +61,8 @@ def fit_toxicity(
     """Train and calibrate a model on all ``documents`` that ``labels`` marks ``toxic`` 0 or 1.
 
     Null labels and texts without words teach nothing. Of conflicting labels the toxic one holds.
-    Copies and most near copies count once in choosing windows. Without any toxic example, every
-    score stays below ``REJECTION_SCORE``.
+    Copies and most near copies count once in choosing windows. Without any toxic example, as with
+    empty tables, every score stays below ``REJECTION_SCORE``.
 
     Args:
         training_windows: The most windows that a dictionary is trained on, the commonest first.
@@ -79,7 +79,8 @@ def fit_toxicity(
 def toxicity_score(documents: DataFrame, model: ToxicityModel) -> Column:
     """A column for ``documents``: the probability that its whole ``text`` is toxic.
 
-    It depends on the text alone. A text that is null or has no words scores 0.
+    It depends on the text alone, so other columns do not matter and repeated rows score alike. All
+    of a long text is read. A text that is null or has no words scores 0.
     """
     scorer = PerWorker(
         documents.sparkSession, _Scorer, model.toxic_dictionary, model.ordinary_dictionary

@@ -74,7 +74,7 @@ def filter_urls(
 
     There is one result per row, whether its ``page_id`` is null or repeated. A url that is null or
     has no ``://`` has an empty host and path. Of equally long rules, the one with the longer host
-    wins, and then the one that blocks.
+    wins, and then the one that blocks. Other columns are ignored; an empty table gives no rows.
 
     Args:
         label: True for URLs known to be bad, false for good ones, and else null. The verdicts of

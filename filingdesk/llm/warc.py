@@ -44,7 +44,8 @@ def write_archives(
     The ``.warc.gz`` files have a gzip member per record. They go through Spark's own writer, so a
     retried task leaves no second copy. A null html is an empty payload. A page without a url is
     filed under ``urn:page:<id>``, and characters that could break a header are percent-encoded.
-    Rows without an id, and all that share the first id of a payload, are responses.
+    Rows without an id, and all that share the first id of a payload, are responses. Payloads are
+    never truncated, other columns are ignored, and an empty table gives an archive without records.
 
     Args:
         captured_at: The date of every record, as the standard spells it.
