@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 BLOCK_BYTES = 2 << 20
 
 _LONGEST_REMEMBERED = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Any]
 
@@ -53,6 +54,12 @@ class Memo(dict):
         return value
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python a few blocks at a time instead of 64 MB."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * BLOCK_BYTES)
+
+
 def block_slices(values: pa.Array) -> list[slice]:
     """Cut non-null texts or vectors into runs of about ``BLOCK_BYTES``. No value is split."""
     if pa.types.is_list(values.type):
@@ -67,6 +74,7 @@ def map_blocks(
     rows: DataFrame, column: str, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each block of rows, bounded by the bytes in ``column``, into columns of ``schema``."""
+    _prefer_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
