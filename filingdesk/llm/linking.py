@@ -25,6 +25,7 @@ BLOCK_BYTES = 3 << 20
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 _VALUES_PER_PRODUCT = 2048
+_SPREAD = 16
 
 
 def reduce_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +52,8 @@ def verify_groups(
 ) -> DataFrame:
     """Compare the rows that share a group; a pair that shares several counts in the lowest.
 
-    A group too large for one block is cut into blocks, and each two of them form a tile.
+    A large group is cut into blocks, and each two of them form a tile. Blocks stay small until a
+    group has over a hundred tiles to share among tasks, and only then grow to ``block_rows``.
 
     Args:
         members: Stored rows of ``id``, ``copies``, the ``item`` to compare, and its ``groups``.
@@ -61,7 +63,8 @@ def verify_groups(
         id that it reaches there as ``root``.
     """
     listed = members.withColumn("group", F.explode("groups"))
-    blocks = F.greatest(F.count("*") / block_rows, F.sum(item_bytes) / BLOCK_BYTES)
+    full = F.count("*") / block_rows
+    blocks = F.greatest(F.least(full, F.lit(1)) * _SPREAD, full, F.sum(item_bytes) / BLOCK_BYTES)
     large = materialize_table(
         listed.groupBy("group").agg(F.ceil(blocks).alias("blocks")).where(F.col("blocks") > 1)
     )
