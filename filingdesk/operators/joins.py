@@ -1,4 +1,4 @@
-"""Joining rows to per-key figures when one key may hold a large share of the rows."""
+"""Joins to a stored table that spare the far larger side as much of its shuffle as they can."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,12 @@ from filingdesk.workspace import materialize_table
 BROADCAST_LIMIT_SETTING = "spark.filingdesk.broadcastBytes"
 BROADCAST_LIMIT = 32 << 20
 
+# A block of a Bloom filter is a row of this many 64-bit words, in each of which a key sets one bit.
+_BLOCK_WORDS = 4
+_BLOCK_BYTES = 24 + 8 * _BLOCK_WORDS
+# With this many keys in a block, about 0.04 % and 50 % of all other keys pass.
+_FEWEST_BLOCK_KEYS, _MOST_BLOCK_KEYS = 8, 118
+
 
 def lookup(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -35,3 +41,61 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 32) -> DataFr
     """
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(table) if size <= broadcast_limit(table) else table
+
+
+def sparse_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_bytes: Column | int = 32,
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` that matches only a small share of them.
+
+    A table within the broadcast limit is broadcast. Of a larger one, only a Bloom filter on the
+    first key is, and only the rows that pass it are shuffled. If no filter within the limit would
+    hold back half of the unmatched rows, all are shuffled. The result is the same in each case.
+
+    Args:
+        how: ``inner``, ``left`` or ``left_anti``. The last two may read ``rows`` twice.
+    """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"a sparse join cannot be {how}")
+    # Joining by name would move the keys to the front of rows that are only being filtered.
+    on = [rows[key] == table[key] for key in keys] if how == "left_anti" else list(keys)
+    count, size = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+    limit = broadcast_limit(table)
+    if (size or 0) <= limit:
+        return rows.join(F.broadcast(table), on, how)
+    blocks = min(count // _FEWEST_BLOCK_KEYS + 1, limit // _BLOCK_BYTES)
+    if count > blocks * _MOST_BLOCK_KEYS:
+        return rows.join(table, on, how)
+
+    bloom, passes = _bloom_filter(table, keys[0], blocks, rows[keys[0]])
+    joined = rows.join(bloom, passes, "left_semi").join(table, on, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _bloom_filter(
+    table: DataFrame, key: str, blocks: int, probe: Column
+) -> tuple[DataFrame, list[Column]]:
+    """A broadcast of at most ``blocks`` rows, and the conditions under which ``probe`` passes it.
+
+    See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
+    """
+
+    def address(value: Column) -> tuple[Column, list[Column]]:
+        # Equal numbers of different widths hash differently.
+        code = F.xxhash64(value.try_cast(table.schema[key].dataType))
+        places = [F.shiftright(code, 6 * word).bitwiseAND(63) for word in range(_BLOCK_WORDS)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places]
+        return F.shiftrightunsigned(code, 6 * _BLOCK_WORDS) % blocks, bits
+
+    block, bits = address(table[key])
+    words = [F.bit_or(bit).alias(f"word{number}") for number, bit in enumerate(bits)]
+    bloom = materialize_table(table.groupBy(block.alias("block")).agg(*words))
+    block, bits = address(probe)
+    are_set = [bloom[f"word{number}"].bitwiseAND(bit) != 0 for number, bit in enumerate(bits)]
+    return F.broadcast(bloom), [block == bloom["block"], *are_set]
