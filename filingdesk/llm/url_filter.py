@@ -43,7 +43,7 @@ class TreeSettings:
     """How paths are generalised and judged.
 
     Attributes:
-        levels: Depth of the tree. The segments beyond it are the one wildcard ``{...}``.
+        levels: Depth of the tree. The whole rest of a deeper path is one further segment.
         support: A child with fewer URLs is rare; one with fewer labels is not tested for merging.
         variants: This many rare children make a segment variable.
         prior: The purity of a template without labels.
@@ -93,7 +93,7 @@ def filter_urls(
             F.lit(label).cast("boolean"),
         )
         .toDF("page_id", "host", "path", "label")
-        .withColumns({"rule": _longest_rule(rules), "shape": _shape(settings.levels)})
+        .withColumns({"rule": _longest_rule(rules), "shape": _shape()})
         .withColumn("label", F.coalesce("label", F.col("rule.verdict") == BLOCK))
     )
     learnt = F.when(F.col("purity") >= settings.rejection_purity, BLOCK).otherwise(ALLOW)
@@ -121,11 +121,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None)).cast("struct<name: string, verdict: string>")
 
 
-def _shape(levels: int) -> Column:
+def _shape() -> Column:
     """The path with everything that looks variable replaced by wildcards."""
     wildcards = (
         (r"\{", "%7B"),
-        (rf"(?s)^((?:/[^/]*){{{levels}}})/.+", "$1/{...}"),
         (r"(?<![0-9A-Za-z])(?=[-A-Fa-f]{0,35}[0-9])[0-9A-Fa-f][-0-9A-Fa-f]{15,}", "{id}"),
         (r"(?<![0-9A-Za-z%])[0-9]+", "{n}"),
     )
@@ -145,7 +144,7 @@ def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
             F.count_if("label").alias("blocked"),
         )
     )
-    segments = F.split("shape", "/")
+    segments = F.split("shape", "/", settings.levels + 2)
     for level in range(1, shapes.agg(F.max(F.size(segments))).first()[0] or 0):
         below = shapes.withColumn("segment", F.get(segments, level))
         named = lookup(below, _branches(below, settings), ["host", "template", "segment"], "left")

@@ -11,6 +11,7 @@ from tests.llm.corpus import cluttered, in_order, rows_of, table, words
 from tests.support.compare import read_records
 
 SITE = "https://site.example"
+DEEP = "/down" * 12
 
 
 def by_the_rules(url):
@@ -34,9 +35,11 @@ def judged(spark):
     for number in range(20):
         marks |= {f"/ads/{number}": "bad", f"/promo/{number}": "bad", f"/news/{number}": "good"}
         marks |= {f"/ads/banner/{number}": "bad", f"/mixed/{number}": ("good", "bad")[number % 2]}
+        marks |= {f"{DEEP}/spam/{number}": "bad", f"{DEEP}/help/{number}": "good"}
     marks |= {"/once": "bad", "/once?again": None}
     unseen = ["/u/newcomer/offers", "/u/newcomer/posts", "/promo/banner/77", "/news/99"]
     unseen += ["/mixed/99", "/f/0b7e2c1a-55aa-4c3d-9e21-7f6a1d2b3c4d", "/deep" * 5000]
+    unseen += [f"{DEEP}/spam/99", f"{DEEP}/help/99"]
     pages = [(0, SITE + path, mark) for path, mark in (marks | dict.fromkeys(unseen)).items()]
     pages.append((1, "https://other.example/ads/1", None))
     result = filter_urls(cluttered(table(spark, "pages", pages)), label=F.col("html") == "bad")
@@ -80,6 +83,12 @@ def test_mixed_thin_and_foreign_evidence_blocks_nothing(judged):
     assert judged["other", "/ads/1"] == ("/ads/{n}", "allow")
 
 
-def test_identifiers_and_very_deep_paths_are_generalised(judged):
+def test_identifiers_are_generalised(judged):
     assert judged["site", "/f/0b7e2c1a-55aa-4c3d-9e21-7f6a1d2b3c4d"][0] == "/f/{id}"
-    assert judged["site", "/deep" * 5000][0] == "/deep" * 8 + "/{...}"
+
+
+def test_segments_below_the_last_level_still_decide(judged):
+    assert judged["site", f"{DEEP}/spam/99"][1] == "block"
+    assert judged["site", f"{DEEP}/help/99"][1] == "allow"
+    assert judged["site", f"{DEEP}/spam/99"][0].endswith("/down/spam/{n}")
+    assert judged["site", "/deep" * 5000] == ("/deep" * 5000, "allow")
