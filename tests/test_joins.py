@@ -17,7 +17,8 @@ def stored(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize(
-    ("limit", "broadcasts", "filters"), [(10**6, True, False), (4000, True, True), (99, False, False)]
+    ("limit", "broadcasts", "filters"),
+    [(10**6, True, False), (4000, True, True), (99, False, False)],
 )
 def test_every_plan_gives_the_rows_of_a_plain_join(
     spark, settings, stored, how, limit, broadcasts, filters
