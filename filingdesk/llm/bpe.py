@@ -5,8 +5,10 @@ little-endian unsigned 32-bit integers.
 """
 
 import base64
+import sys
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from filingdesk.llm.tables import whole_text
 from filingdesk.llm.tasks import Columns, Memo, PerWorker, map_blocks
@@ -24,7 +27,7 @@ from filingdesk.llm.words import cut_texts
 # The usual split for byte-level vocabularies: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
+_ASCII_SPLIT = regex.compile(SPLIT_PATTERN.encode())
 _REMEMBERED_WORDS = 300_000
 _IDS_PER_FEED = 4096
 
@@ -42,7 +45,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
-        self._codec = PerWorker(spark, TextCodec, read_ranks(ranks_path))
+        self._codec = PerWorker(spark, TextCodec, read_ranks(ranks_path), unicode_split())
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens`` and ``token_ids`` of every whole ``text``."""
@@ -77,12 +80,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def unicode_split() -> str:
+    """``SPLIT_PATTERN`` with only those letters and numbers that the tokenizer libraries know.
+
+    The ``regex`` package may follow a later Unicode version. To the libraries its new characters
+    are mere signs, so a model has seen them split as such.
+    """
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    pattern = f"(?V1){SPLIT_PATTERN}"
+    for kind in (r"\p{L}", r"\p{N}"):
+        without_known = normalizers.Replace(Regex(f"{kind}+"), "").normalize_str
+        newer = without_known("".join(regex.findall(f"{kind}+", characters)))
+        runs = [list(run) for _, run in groupby(enumerate(newer), lambda it: ord(it[1]) - it[0])]
+        if ranges := "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs):
+            pattern = pattern.replace(kind, f"[{kind}--[{ranges}]]")
+    return pattern
+
+
 class TextCodec:
     """One worker's encoder and decoder."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._ids = Memo(partial(_encode_word, ranks, MergeTransducer(ranks)), _REMEMBERED_WORDS)
+        split = regex.compile(pattern).findall
+        encode_word = partial(_encode_word, ranks, split, MergeTransducer(ranks))
+        self._ids = Memo(encode_word, _REMEMBERED_WORDS)
         # A space starts a match of the pattern unless white space comes before it.
         blanks = regex.findall(r"\s", "".join(map(chr, range(1 << 16))))
         self._may_cut = np.zeros((256, 256), bool)
@@ -105,9 +128,15 @@ class TextCodec:
         return "".join([*map(decoder.feed, feeds), decoder.finish()])
 
 
-def _encode_word(ranks: Mapping[bytes, int], transducer: MergeTransducer, word: bytes) -> bytes:
+def _encode_word(
+    ranks: Mapping[bytes, int], split: Callable, transducer: MergeTransducer, word: bytes
+) -> bytes:
+    if word.isascii():
+        matches = _ASCII_SPLIT.findall(word)
+    else:
+        matches = map(str.encode, split(word.decode()))
     packed = []
-    for match in map(str.encode, _SPLIT.findall(word.decode())):
+    for match in matches:
         # By the rank files' convention a whole token stands even if no merges lead to it.
         if match in ranks:
             packed.append(ranks[match].to_bytes(4, "little"))

@@ -7,11 +7,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filingdesk.llm.bpe import SPLIT_PATTERN, ByteBpe, TextCodec, read_ranks
+from filingdesk.llm.bpe import SPLIT_PATTERN, ByteBpe, TextCodec, read_ranks, unicode_split
 from filingdesk.llm.queries import BYTE_RANKS, token_round_trips
 from filingdesk.llm.tables import vocabulary_path
 from filingdesk.llm.transducers import MergeTransducer, StreamDecoder
@@ -40,7 +41,7 @@ def expected_ids(ranks):
 
 @pytest.fixture(scope="module")
 def codec(ranks):
-    return TextCodec(ranks)
+    return TextCodec(ranks, unicode_split())
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,17 @@ def test_any_texts_are_encoded_as_the_library_does(codec, expected_ids, texts):
     assert [codec.decode(ids) for ids in packed] == texts
 
 
+def test_every_character_is_split_as_the_library_does():
+    # Any byte merges with a letter, digit or sign before it, unless a split lies between the two.
+    pairs = map(bytes, product(b"a1!", range(256)))
+    ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(pairs, 256)}
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    texts = [f"a{character}1{character}!{character}" for character in assigned]
+    packed = TextCodec(ranks, unicode_split()).encode(pa.array(texts)).to_pylist()
+    expected = library_encoder(ranks)
+    assert sum(ids != expected(text) for text, ids in zip(texts, packed, strict=True)) == 0
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SHORT_TOKENS), unique=True), st.text("ab", min_size=5))
 def test_the_transducer_follows_any_ranks_even_while_it_forgets(tokens, text):
