@@ -6,7 +6,6 @@ corpus once; the documents get their counts by a join and a sum.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,17 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
+from filingdesk.llm.pre_tokens import JsonModel, SentencePieceModel
 from filingdesk.llm.tables import whole_text
 from filingdesk.llm.tasks import Columns, PerWorker, map_blocks
-from filingdesk.llm.words import Words, cut_texts
 from filingdesk.operators.joins import broadcast_limit
 from filingdesk.workspace import materialize_table
 
-# The protocol buffer "normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}".
-# Appended to a model, it overrides those two fields.
-_KEEP_SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
+Model = JsonModel | SentencePieceModel
 
 
 def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
@@ -35,30 +31,31 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     other columns are ignored, and an empty table gives no rows.
 
     Args:
-        model_path: A SentencePiece model with byte fallback.
+        model_path: A ``.json`` tokenizer, or else a SentencePiece model with byte fallback. Special
+            strings inside a text count as their library counts them by default.
     """
-    model = Path(model_path).read_bytes()
-    processor = SentencePieceProcessor(model_proto=model)
-    if not processor.is_byte(processor.piece_to_id("<0x00>")):
-        raise ValueError(f"{model_path} has no byte fallback, so its counts do not add up")
-    counter = PerWorker(documents.sparkSession, _PieceCounter, model)
+    kind = JsonModel if Path(model_path).suffix == ".json" else SentencePieceModel
+    content = Path(model_path).read_bytes()
+    # An unsuitable file should fail here, not in every task.
+    kind(content)
+    model = PerWorker(documents.sparkSession, kind, content)
 
     def each_block(rows: DataFrame, column: str, step: Callable, schema: str) -> DataFrame:
-        return map_blocks(rows, column, lambda block: step(counter.get(), block), schema)
+        return map_blocks(rows, column, lambda block: step(model.get(), block), schema)
 
     texts = documents.select("doc_id", whole_text())
     distinct = (
-        each_block(texts, "text", _PieceCounter.uses, "pre_token STRING, uses BIGINT")
+        each_block(texts, "text", _uses, "pre_token STRING, uses BIGINT")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
     )
     vocabulary = each_block(
-        distinct, "pre_token", _PieceCounter.pieces, "pre_token STRING, uses BIGINT, pieces BIGINT"
+        distinct, "pre_token", _pieces, "pre_token STRING, uses BIGINT, pieces BIGINT"
     )
     frequencies = each_block(
         texts,
         "text",
-        _PieceCounter.frequencies,
+        _frequencies,
         "doc_id BIGINT, pre_token STRING, uses BIGINT, n_bytes BIGINT",
     )
     return _sum_pieces(frequencies, materialize_table(vocabulary))
@@ -100,39 +97,23 @@ def _most_used(vocabulary: DataFrame) -> DataFrame:
     return vocabulary
 
 
-class _PieceCounter:
-    """The three steps that need the model, each on one block of rows."""
-
-    def __init__(self, model: bytes) -> None:
-        self._whole = SentencePieceProcessor(model_proto=model)
-        self._inner = SentencePieceProcessor(model_proto=model + _KEEP_SPACES_AS_THEY_ARE)
-        # A text may be cut between two bytes that are neighbours in no piece and no character.
-        self._may_cut = np.ones((256, 256), bool)
-        self._may_cut[:, 0x80:0xC0] = False
-        for number in range(self._whole.get_piece_size()):
-            if not (self._whole.is_byte(number) or self._whole.is_control(number)):
-                for pair in pairwise(self._whole.id_to_piece(number).encode()):
-                    self._may_cut[pair] = False
-
-    def uses(self, block: pa.RecordBatch) -> Columns:
-        found = self._pre_tokens(block["text"])
-        return found.distinct, np.bincount(found.codes)
-
-    def pieces(self, block: pa.RecordBatch) -> Columns:
-        counts = [len(self._inner.encode(text)) for text in block["pre_token"].to_pylist()]
-        return block["pre_token"], block["uses"], counts
-
-    def frequencies(self, block: pa.RecordBatch) -> Columns:
-        """A row per document and pre-token, and then one per document that carries its bytes."""
-        found = self._pre_tokens(block["text"])
-        rows, codes, uses = found.frequencies()
-        return (
-            pa.concat_arrays([block["doc_id"].take(rows), block["doc_id"]]),
-            pa.concat_arrays([found.distinct.take(codes), pa.nulls(len(block), pa.large_string())]),
-            np.pad(uses, (0, len(block))),
-            np.pad(pc.binary_length(block["text"]).to_numpy(), (len(rows), 0)),
-        )
+def _uses(model: Model, block: pa.RecordBatch) -> Columns:
+    found = model.pre_tokens(block["text"])
+    return found.distinct, np.bincount(found.codes)
+
+
+def _pieces(model: Model, block: pa.RecordBatch) -> Columns:
+    counts = [model.count(pre_token) for pre_token in block["pre_token"].to_pylist()]
+    return block["pre_token"], block["uses"], counts
 
-    def _pre_tokens(self, texts: pa.Array) -> Words:
-        normalized = [self._whole.normalize(text).encode() for text in texts.to_pylist()]
-        return cut_texts(normalized, self._may_cut)
+
+def _frequencies(model: Model, block: pa.RecordBatch) -> Columns:
+    """A row per document and pre-token, and then one per document that carries its bytes."""
+    found = model.pre_tokens(block["text"])
+    rows, codes, uses = found.frequencies()
+    return (
+        pa.concat_arrays([block["doc_id"].take(rows), block["doc_id"]]),
+        pa.concat_arrays([found.distinct.take(codes), pa.nulls(len(block), pa.large_string())]),
+        np.pad(uses, (0, len(block))),
+        np.pad(pc.binary_length(block["text"]).to_numpy(), (len(rows), 0)),
+    )

@@ -51,7 +51,7 @@ def cut_texts(texts: Sequence[bytes], may_cut: np.ndarray) -> Words:
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     counts = np.diff(np.searchsorted(cuts, ends), prepend=0)
-    return _index(parts, np.repeat(np.arange(len(texts)), counts))
+    return index_words(parts, np.repeat(np.arange(len(texts)), counts))
 
 
 def split_words(texts: pa.Array, separator: str | None = None) -> Words:
@@ -63,7 +63,7 @@ def split_words(texts: pa.Array, separator: str | None = None) -> Words:
         lists = pc.split_pattern_regex(lower, separator)
     words = lists.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
-    return _index(words.filter(filled), pc.list_parent_indices(lists).to_numpy()[filled])
+    return index_words(words.filter(filled), pc.list_parent_indices(lists).to_numpy()[filled])
 
 
 def run_starts(rows: np.ndarray) -> np.ndarray:
@@ -71,6 +71,7 @@ def run_starts(rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(rows, prepend=-1))
 
 
-def _index(words: pa.Array, rows: np.ndarray) -> Words:
+def index_words(words: pa.Array, rows: np.ndarray) -> Words:
+    """Number the distinct ``words``, each of which comes from the text in ``rows``."""
     coded = words.dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), rows)

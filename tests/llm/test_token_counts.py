@@ -2,7 +2,10 @@
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import Metaspace
 
+from filingdesk.llm.pre_tokens import JsonModel
 from filingdesk.llm.queries import PIECE_MODEL, document_token_counts
 from filingdesk.llm.tables import vocabulary_path
 from filingdesk.llm.token_counts import count_tokens
@@ -36,6 +39,26 @@ def test_odd_and_long_texts_count_alike_whatever_is_broadcast(
     assert count(documents(spark, rows)) == in_order((key, *sizes(text)) for key, text in rows)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_json_tokenizer_is_counted_as_its_library_does(spark, name):
+    library = Tokenizer.from_file(vocabulary_path(name))
+    special = "<|endoftext|><|endoftext|>A <|startoftext|> <|ENDOFTEXT|> cafe\u0301<|endoftext|>"
+    rows = list(enumerate([*ODD_TEXTS, special, prose(1, 20_000)]))
+    encoded = library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    result = count_tokens(documents(spark, rows), vocabulary_path(name))
+    assert rows_of(result, "doc_id", "n_tokens") == in_order(enumerate(map(len, encoded)))
+
+
+def test_tokenizers_whose_counts_would_not_add_up_are_refused():
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    tokenizer.add_special_tokens([AddedToken("<mask>", lstrip=True)])
+    with pytest.raises(ValueError, match="<mask>"):
+        JsonModel(tokenizer.to_str().encode())
+    tokenizer.pre_tokenizer = Metaspace(prepend_scheme="first")
+    with pytest.raises(ValueError, match="alike"):
+        JsonModel(tokenizer.to_str().encode())
+
+
 def test_rows_with_the_same_id_or_none_are_added_up(spark, sizes):
     size, tokens = sizes("ba be")
     rows = documents(spark, [(1, "ba be"), (1, "ba be"), (None, "ba be")])
