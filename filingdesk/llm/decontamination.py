@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.llm.tables import whole_text, without_documents
-from filingdesk.operators.joins import broadcast_if_small
+from filingdesk.operators.joins import broadcast_if_small, sparse_join
 from filingdesk.workspace import materialize_table
 
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
@@ -138,9 +138,9 @@ def _seed_hits(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> Dat
         _seeds(items, rule).select("seed", "item", "length", F.col("start").alias("item_start"))
     )
     shift = F.col("start") - F.col("item_start")
+    seeds = _seeds(documents.select("doc_id", _words()), rule).select("doc_id", "start", "seed")
     return materialize_table(
-        _seeds(documents.select("doc_id", _words()), rule)
-        .join(broadcast_if_small(index, 48), "seed")
+        sparse_join(seeds, index, ["seed"], row_bytes=48)
         .groupBy("doc_id", F.floor(shift / _WORDS_PER_STRETCH).alias("stretch"))
         .agg(F.collect_set(F.struct("item", "length", shift.alias("shift"))).alias("hits"))
     )
@@ -150,9 +150,9 @@ def _facing_words(documents: DataFrame, hits: DataFrame) -> DataFrame:
     """For each hit, the document's words that lie ``facing`` those of the item; null outside it."""
     places = F.sequence("shift", F.col("shift") + F.col("length") - 1)
     facing = F.transform(places, lambda at: F.get("words", at))
+    texts = documents.select("doc_id", "text")
     return (
-        documents.select("doc_id", "text")
-        .join(broadcast_if_small(hits, 48 + 40 * F.size("hits")), "doc_id")
+        sparse_join(texts, hits, ["doc_id"], row_bytes=48 + 40 * F.size("hits"))
         .select("doc_id", "hits", _words())
         .select("doc_id", "words", F.inline("hits"))
         .select("doc_id", "item", "shift", facing.alias("facing"))

@@ -28,7 +28,7 @@ from filingdesk.llm.linking import (
 from filingdesk.llm.tables import whole_text, without_documents
 from filingdesk.llm.tasks import Columns, map_blocks, map_groups
 from filingdesk.llm.words import run_starts, split_words
-from filingdesk.operators.joins import broadcast_if_small, lookup
+from filingdesk.operators.joins import broadcast_if_small, lookup, sparse_join
 from filingdesk.operators.ranking import top_k
 from filingdesk.workspace import materialize_table
 
@@ -112,7 +112,7 @@ def near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings(
         .join(originals.select("id", "fingerprint", "copies"), "id")
     )
     members = materialize_table(
-        texts.join(broadcast_if_small(candidates, 96 + 8 * F.size("groups")), ["id", "fingerprint"])
+        sparse_join(texts, candidates, ["id", "fingerprint"], row_bytes=96 + 8 * F.size("groups"))
         .dropDuplicates(["id"])
         .select("id", "copies", "groups", F.col("text").alias("item"))
     )

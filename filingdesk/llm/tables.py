@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingdesk.operators.joins import broadcast_if_small
+from filingdesk.operators.joins import sparse_join
 from filingdesk.sources.inputs import table_path
 from filingdesk.workspace import materialize_table
 
@@ -40,5 +40,5 @@ def whole_text(column: str = "text") -> Column:
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``documents``, unchanged, whose ``doc_id`` is not in ``unwanted``."""
-    ids = broadcast_if_small(materialize_table(unwanted.select("doc_id")))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    ids = materialize_table(unwanted.select("doc_id"))
+    return sparse_join(documents, ids, ["doc_id"], "left_anti")

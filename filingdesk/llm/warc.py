@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.llm.tasks import BLOCK_BYTES, Columns, map_blocks
-from filingdesk.operators.joins import broadcast_if_small, lookup
+from filingdesk.operators.joins import lookup, sparse_join
 from filingdesk.sources.folders import replace_suffixes
 from filingdesk.workspace import materialize_table
 
@@ -73,8 +73,9 @@ def write_archives(
         .select("page_id", "digest", "original")
         .distinct()
     )
-    revisits = broadcast_if_small(revisits, 96 + F.octet_length("original.uri"))
-    records = captures.join(revisits, ["page_id", "digest"], "left").select(_record(captured_at))
+    row_bytes = 96 + F.octet_length("original.uri")
+    marked = sparse_join(captures, revisits, ["page_id", "digest"], "left", row_bytes)
+    records = marked.select(_record(captured_at))
     members = map_blocks(records, "record", _gzip_members, "member BINARY")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")

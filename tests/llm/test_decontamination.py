@@ -17,6 +17,7 @@ from filingdesk.llm.decontamination import (
 from filingdesk.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, replaced, rows_of, table
 from tests.support.compare import read_records
+from tests.support.plans import recorded_plans
 
 
 def split(text):
@@ -83,6 +84,17 @@ def test_an_overlap_is_located_even_at_the_end_of_a_very_long_text(spark):
     ]
 
 
+def test_a_benchmark_too_large_to_broadcast_filters_the_seeds_first(spark, settings):
+    settings({"spark.filingdesk.broadcastBytes": "3000"})
+    items = [prose(number, 30) for number in range(40)]
+    texts = [f"{prose(-number)} {replaced(item, 9)}" for number, item in enumerate(items, 100)]
+    rows = documents(spark, enumerate([*texts, *map(prose, range(200, 300))]))
+    with recorded_plans() as plans:
+        found = find_overlaps(rows, table(spark, "benchmark", enumerate(items)))
+    assert "BroadcastHashJoin LeftSemi" in "".join(plans)
+    assert set(rows_of(found)) == {(key, key, 100, 129, 29, 1) for key in range(40)}
+
+
 def test_the_sample_documents_that_hold_an_item_are_flagged(spark, sample_dir):
     items = [" ".join(split(row["text"])) for row in read_records(sample_dir, "benchmark")]
     rows = read_records(sample_dir, "documents")
