@@ -67,12 +67,14 @@ def sparse_join(
     limit = broadcast_limit(table)
     if (size or 0) <= limit:
         return rows.join(F.broadcast(table), on, how)
+    # Left to itself, Spark may broadcast ``rows``: it sizes exploded rows by their source file.
+    shuffled = table.hint("merge")
     blocks = min(count // _FEWEST_BLOCK_KEYS + 1, limit // _BLOCK_BYTES)
     if count > blocks * _MOST_BLOCK_KEYS:
-        return rows.join(table, on, how)
+        return rows.join(shuffled, on, how)
 
     bloom, passes = _bloom_filter(table, keys[0], blocks, rows[keys[0]])
-    joined = rows.join(bloom, passes, "left_semi").join(table, on, how)
+    joined = rows.join(bloom, passes, "left_semi").join(shuffled, on, how)
     if how == "inner":
         return joined
     return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)

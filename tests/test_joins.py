@@ -34,6 +34,15 @@ def test_every_plan_gives_the_rows_of_a_plain_join(
     assert sorted(result.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+@pytest.mark.parametrize("limit", ["4000", "99"])
+def test_exploded_rows_are_never_broadcast(spark, settings, stored, limit):
+    settings({BROADCAST_LIMIT_SETTING: limit})
+    rows = spark.range(2).select(F.explode(F.sequence("id", F.lit(10**6))).alias("key"))
+    plan = plan_text(sparse_join(rows, stored, ["key"]))
+    assert "SortMergeJoin Inner" in plan
+    assert "BuildLeft" not in plan
+
+
 def test_the_filter_holds_back_nearly_all_other_keys(spark, stored):
     others = spark.range(10_000, 110_000)
     bloom, passes = _bloom_filter(stored, "key", 50, others["id"])
