@@ -37,10 +37,11 @@ def broadcast_limit(rows: DataFrame) -> int:
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Measure a stored ``table`` and mark it for broadcast if it is within the limit.
 
-    This spares a far wider other side its shuffle. A larger table is left to a shuffle join.
+    This spares a far wider other side its shuffle. A larger table is marked for a merge join, or
+    Spark might still broadcast either side on the strength of its compressed files.
     """
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if size <= broadcast_limit(table) else table
+    return F.broadcast(table) if size <= broadcast_limit(table) else table.hint("merge")
 
 
 def sparse_join(

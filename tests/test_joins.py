@@ -1,9 +1,14 @@
-"""The sparse join against a plain one, under each of its three plans."""
+"""The joins to a measured table against plain ones, under each of their plans."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from filingdesk.operators.joins import BROADCAST_LIMIT_SETTING, _bloom_filter, sparse_join
+from filingdesk.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    _bloom_filter,
+    broadcast_if_small,
+    sparse_join,
+)
 from filingdesk.workspace import materialize_table
 from tests.support.plans import plan_text
 
@@ -43,6 +48,13 @@ def test_exploded_rows_are_never_broadcast(spark, settings, stored, limit):
     assert "BuildLeft" not in plan
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1000000", "BuildRight"), ("4000", "SortMergeJoin")])
+def test_only_a_table_measured_as_small_is_broadcast(spark, settings, stored, limit, join):
+    settings({BROADCAST_LIMIT_SETTING: limit})
+    rows = spark.range(2).select(F.explode(F.sequence("id", F.lit(10**6))).alias("key"))
+    assert join in plan_text(rows.join(broadcast_if_small(stored), "key"))
+
+
 def test_the_filter_holds_back_nearly_all_other_keys(spark, stored):
     others = spark.range(10_000, 110_000)
     bloom, passes = _bloom_filter(stored, "key", 50, others["id"])
