@@ -26,8 +26,9 @@ def plan_shards(rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_
     """The buckets that cover all keys: ``shard``, ``prefix``, ``n_rows``, ``n_bytes``, ``fits``.
 
     Rows with the same key, null included, always share a shard. If one key alone is over the
-    limit, it gets a shard to itself, the only kind that does not fit. A null ``size`` counts as 0.
-    A split may leave one half empty, and an empty table has the empty root.
+    limit, it gets a shard to itself, the only kind that does not fit, and ``n_parts`` says how many
+    shards it would fill. A null ``size`` counts as 0. A split may leave one half empty, and an
+    empty table has the empty root.
     """
     size = F.coalesce(size, F.lit(0)).cast("bigint")
     waiting = materialize_table(rows.select(_address(key).alias("address"), size.alias("n_bytes")))
@@ -56,6 +57,7 @@ def plan_shards(rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_
             "n_rows",
             "n_bytes",
             (F.col("n_bytes") <= max_bytes).alias("fits"),
+            F.greatest(F.ceil(F.col("n_bytes") / max_bytes), F.lit(1)).alias("n_parts"),
         )
     )
 
@@ -63,9 +65,32 @@ def plan_shards(rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_
 def assign_shards(rows: DataFrame, key: str, shards: DataFrame, column: str = "shard") -> DataFrame:
     """Add or replace ``column``, the shard of each row. Keys need not have been in the plan.
 
+    All rows and all other columns pass through, whatever their names.
+    """
+    return _unpack(_locate(rows, key, shards), column)
+
+
+def write_shards(rows: DataFrame, key: str, shards: DataFrame, folder: str) -> DataFrame:
+    """Write one Parquet file per shard into the new ``folder``, and return the table there.
+
+    A shard that does not fit is shared among up to ``n_parts`` tasks, each with a file of its own.
+    """
+    parts = F.col("bucket.n_parts")
+    # The source partition spreads even exact copies, and is the same when a task is run again.
+    salt = F.pmod(F.xxhash64(F.to_json("row"), F.spark_partition_id()), parts)
+    located = _locate(rows, key, shards).withColumn("part", F.when(parts > 1, salt))
+    assigned = _unpack(located.repartition("bucket.shard", "part"), "shard")
+    ordered = assigned.sortWithinPartitions("shard", key)
+    ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(assigned.schema).parquet(folder)
+
+
+def _locate(rows: DataFrame, key: str, shards: DataFrame) -> DataFrame:
+    """Each ``row`` as a struct, with its ``bucket`` from the directory.
+
     The directory is indexed by as many hash bits as the number of shards calls for. A shallower
     bucket fills several slots, and deeper ones share theirs, so one very deep bucket cannot blow
-    the directory up. All rows and all other columns pass through, whatever their names.
+    the directory up.
     """
     bits = (shards.count() - 1).bit_length()
     shard, depth = F.col("shard"), F.length("prefix")
@@ -73,30 +98,26 @@ def assign_shards(rows: DataFrame, key: str, shards: DataFrame, column: str = "s
     top = _ancestor(shard, F.greatest(depth - bits, F.lit(0)))
     slots = F.sequence(_descendant(top, spare), _descendant(top + 1, spare) - 1)
     directory = materialize_table(
-        shards.select(F.explode(slots).alias("slot"), shard, depth.alias("depth"))
+        shards.select(F.explode(slots).alias("slot"), shard, depth.alias("depth"), "n_parts")
         .groupBy("slot")
-        .agg(F.collect_list(F.struct("shard", "depth")).alias("buckets"))
+        .agg(F.collect_list(F.struct("shard", "depth", "n_parts")).alias("buckets"))
     )
 
     def holds_row(bucket: Column) -> Column:
         return _ancestor(F.col("address"), _HASH_BITS - bucket["depth"]) == bucket["shard"]
 
-    kept = [name for name in rows.columns if name.lower() != column.lower()]
     return (
         rows.select(F.struct("*").alias("row"), _address(key).alias("address"))
         .withColumn("slot", _ancestor(F.col("address"), _HASH_BITS - bits))
-        .join(broadcast_if_small(directory, 40 + 32 * F.size("buckets")), "slot")
-        .select("row", F.filter("buckets", holds_row)[0]["shard"].alias("shard"))
-        .select(*[F.col("row")[name].alias(name) for name in kept], shard.alias(column))
+        .join(broadcast_if_small(directory, 40 + 40 * F.size("buckets")), "slot")
+        .select("row", F.filter("buckets", holds_row)[0].alias("bucket"))
     )
 
 
-def write_shards(rows: DataFrame, key: str, shards: DataFrame, folder: str) -> DataFrame:
-    """Write one Parquet file per shard into the new ``folder``, and return the table there."""
-    assigned = assign_shards(rows, key, shards)
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", key)
-    ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(assigned.schema).parquet(folder)
+def _unpack(located: DataFrame, column: str) -> DataFrame:
+    names = located.schema["row"].dataType.names
+    kept = [F.col("row")[name].alias(name) for name in names if name.lower() != column.lower()]
+    return located.select(*kept, F.col("bucket.shard").alias(column))
 
 
 def _measure_buckets(rows: DataFrame, top: int, bottom: int) -> DataFrame:

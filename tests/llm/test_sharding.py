@@ -67,6 +67,21 @@ def test_written_shards_hold_every_row_in_one_file_each(spark, tmp_path, content
     assert len(files_of(tmp_path)) == shards.where("n_rows > 0").count()
 
 
+@pytest.mark.parametrize("text", ["'the same text'", "format_string('text no. %04d', id)"])
+def test_a_key_with_a_third_of_all_rows_is_written_by_many_tasks(spark, settings, tmp_path, text):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, -1, id) AS doc_id", f"{text} AS text", "map(1, 2) AS bucket", "0 AS part"
+    )
+    shards = plan(rows, 1000)
+    written = write_shards(rows, "doc_id", shards, str(tmp_path / "shards"))
+    assert rows_of(shards.where("NOT fits"), "n_rows", "n_parts") == [(1000, 13)]
+    assert rows_of(written, "doc_id", "text", "part") == rows_of(rows, "doc_id", "text", "part")
+    files = Counter(rows_of(written.where("doc_id = -1"), F.input_file_name()))
+    assert len(files) > 2
+    assert max(files.values()) < 600
+
+
 def test_the_sample_corpus_fits_its_shards(spark, sample_dir):
     rows = document_shards(spark, sample_dir, max_bytes=200_000).collect()
     sizes = Counter()
