@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from filingdesk.llm.tables import whole_text
 from filingdesk.llm.tasks import Columns, Memo, PerWorker, block_slices, map_blocks
 from filingdesk.llm.words import Words, run_starts, split_words
-from filingdesk.operators.joins import broadcast_if_small
+from filingdesk.operators.joins import sparse_join
 from filingdesk.workspace import materialize_table
 
 REJECTION_SCORE = 0.3
@@ -70,7 +70,7 @@ def fit_toxicity(
     marks = materialize_table(
         labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     )
-    examples = documents.select("doc_id", whole_text()).join(broadcast_if_small(marks), "doc_id")
+    examples = sparse_join(documents.select("doc_id", whole_text()), marks, ["doc_id"])
     toxic, ordinary = _train_dictionaries(_count_windows(examples), training_windows)
     threshold, weights = _calibrate(_held_back_evidence(examples, toxic[:_FOLDS], ordinary))
     return ToxicityModel(toxic[_FOLDS], ordinary, threshold, weights)

@@ -3,6 +3,7 @@
 import pytest
 
 from filingdesk.llm.jaccard import drop_near_duplicates
+from filingdesk.llm.toxicity import drop_toxic, fit_toxicity
 from filingdesk.llm.warc import read_archives, resolve_revisits, write_archives
 from filingdesk.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import documents, in_order, prose, replaced, rows_of, table
@@ -26,6 +27,17 @@ def test_near_duplicates_go_and_the_other_rows_stay_unchanged(spark):
     assert rows_of(result) == rows_of(documents(spark, kept))
 
 
+def test_toxicity_is_learnt_without_moving_the_unlabelled_texts(spark):
+    texts = [(key, prose(key, 30) + " grumphwick" * (key % 5 == 0)) for key in range(900)]
+    labels = table(spark, "labels", [(key, None, int(key % 5 == 0)) for key in range(300)])
+    rows = documents(spark, texts)
+    with recorded_plans() as plans:
+        model = fit_toxicity(rows, labels)
+    assert FILTERING_JOIN in plans[-1]
+    clean = [(key,) for key in range(900) if key % 5]
+    assert rows_of(drop_toxic(rows, model), "doc_id") == in_order(clean)
+
+
 def test_revisits_and_unique_pages_are_all_archived(spark, tmp_path):
     pages = table(spark, "pages", [(key, None, prose(key % 40)) for key in range(60)])
     folder = str(tmp_path / "archives")
