@@ -6,12 +6,14 @@ children. Only a *sketch* of one byte per number goes down the trees. Sketches a
 leaves, whatever they cannot rule out is verified on the vectors, and all trees' links are united.
 
 The trees grow in passes. Each oversized node chooses its next few levels of cuts from a bounded
-sample, and all of its vectors are then sent down those cuts, in shards of bounded size.
+sample, and all of its vectors are then sent down those cuts, in shards of bounded size. The trees
+share their root, so the first and largest pass moves each sketch once for the whole forest.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.llm.linking import BLOCK_ROWS, classes, clusters, reduce_copies, verify_groups
+from filingdesk.llm.linking import (
+    BLOCK_ROWS,
+    classes,
+    clusters,
+    fetch_members,
+    reduce_copies,
+    verify_groups,
+)
 from filingdesk.llm.tasks import Columns, map_blocks, map_groups
 from filingdesk.operators.joins import lookup
 from filingdesk.workspace import materialize_table
@@ -78,25 +87,22 @@ def near_duplicate_vectors(
         & F.exists(vector, lambda number: number != 0)
     )
     content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    everyone, originals = reduce_copies(
-        embeddings.select(
-            F.col("vec_id").cast("bigint").alias("id"),
-            F.when(usable, content).alias("fingerprint"),
-            "label",
-            vector.alias("item"),
-        )
+    vectors = embeddings.select(
+        F.col("vec_id").cast("bigint").alias("id"),
+        F.when(usable, content).alias("fingerprint"),
+        F.xxhash64("label", F.size(vector)).alias("kind"),
+        F.when(usable, vector).otherwise(F.array()).alias("item"),
     )
-    members = materialize_table(
-        _candidate_groups(originals, settings)
-        .groupBy("id")
-        .agg(F.collect_set("group").alias("groups"))
-        .join(originals.select("id", "copies", "item"), "id")
+    sketches = map_blocks(
+        vectors, "item", _sketch, "id BIGINT, fingerprint BINARY, kind BIGINT, sketch BINARY"
     )
+    everyone, originals = reduce_copies(materialize_table(sketches))
+    members = fetch_members(_candidate_groups(originals, settings), originals, vectors)
 
     def are_linked(items: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        vectors = _matrix(items)
-        norms = np.linalg.norm(vectors, axis=1)
-        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        matrix = _matrix(items)
+        norms = np.linalg.norm(matrix, axis=1)
+        cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
         return cosines >= settings.threshold
 
     links = verify_groups(members, 4 * F.size("item"), are_linked, settings.block_rows)
@@ -110,20 +116,16 @@ def near_duplicate_vectors(
 
 def _candidate_groups(originals: DataFrame, settings: ForestSettings) -> DataFrame:
     """Rows of ``id`` and ``group``: the clusters in small leaves, and leaves too tight to cut."""
-    comparable = originals.select("id", F.xxhash64("label", F.size("item")).alias("kind"), "item")
-    sketches = materialize_table(
-        map_blocks(comparable, "item", _sketch, "id BIGINT, kind BIGINT, sketch BINARY")
-    )
-    roots = [F.xxhash64("kind", F.lit(tree)) for tree in range(settings.trees)]
-    placed = sketches.select("id", F.explode(F.array(*roots)).alias("node"))
+    sketches = originals.select("id", "sketch")
+    placed = originals.select("id", F.col("kind").alias("node"))
     small, tight = [], []
-    while True:
+    for trees in chain([settings.trees], repeat(1)):
         sized = lookup(placed, placed.groupBy("node").agg(F.count("*").alias("size")), ["node"])
         small.append(sized.where(F.col("size").between(2, settings.leaf_size)))
         oversized = sized.where(F.col("size") > settings.leaf_size)
         if oversized.isEmpty():
             break
-        routed = materialize_table(_descend(oversized, sketches.drop("kind"), settings))
+        routed = materialize_table(_descend(oversized, sketches, trees, settings))
         children = routed.select("id", F.xxhash64("node", "place").alias("node"), "tight")
         clumps, placed = children.where("tight"), children.where(~F.col("tight")).drop("tight")
         names = clumps.groupBy("node").agg(F.min("id").alias("group"))
@@ -142,10 +144,11 @@ def _sketch(block: pa.RecordBatch) -> Columns:
     """Each vector scaled so that its largest number is 127, and rounded to bytes."""
     numbers = block["item"].flatten().to_numpy().astype(np.float64)
     lengths = pc.list_value_length(block["item"]).to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    peaks = np.repeat(np.maximum.reduceat(np.abs(numbers), starts), lengths)
+    starts, filled = np.cumsum(lengths) - lengths, lengths > 0
+    peaks = np.repeat(np.maximum.reduceat(np.abs(numbers), starts[filled]), lengths[filled])
     rounded = np.split(np.rint(numbers / peaks * 127).astype(np.int8), starts[1:])
-    return block["id"], block["kind"], [sketch.tobytes() for sketch in rounded]
+    sketches = [sketch.tobytes() for sketch in rounded]
+    return block["id"], block["fingerprint"], block["kind"], sketches
 
 
 def _compare_sketches(leaf: pa.RecordBatch, threshold: float) -> Columns:
@@ -156,17 +159,21 @@ def _compare_sketches(leaf: pa.RecordBatch, threshold: float) -> Columns:
     return clusters(leaf["id"].to_numpy(), angles <= math.acos(threshold) + slack + slack.T)
 
 
-def _descend(nodes: DataFrame, sketches: DataFrame, settings: ForestSettings) -> DataFrame:
+def _descend(
+    nodes: DataFrame, sketches: DataFrame, trees: int, settings: ForestSettings
+) -> DataFrame:
     """Send each vector to every ``place`` that it reaches below its ``node`` in this pass.
 
-    The node itself is place 1, and the children of place p are 2p and 2p + 1.
+    The node grows that many ``trees``. Their tops are the places from ``trees`` up to twice that,
+    and the children of place p are 2p and 2p + 1.
     """
+    tops = range(trees, 2 * trees)
 
     def choose(sample: pa.Table) -> pa.Table:
-        return _choose_cuts(sample, settings)
+        return _choose_cuts(sample, tops, settings)
 
     def route(shard: pa.Table, cuts: pa.Table) -> pa.Table:
-        return _route(shard, cuts, settings.margin)
+        return _route(shard, cuts, tops, settings.margin)
 
     shards = F.ceil(F.col("size") / settings.sample_size)
     shard = F.pmod(F.xxhash64("node", "id"), shards)
@@ -186,18 +193,19 @@ def _descend(nodes: DataFrame, sketches: DataFrame, settings: ForestSettings) ->
     )
 
 
-def _choose_cuts(sample: pa.Table, settings: ForestSettings) -> pa.Table:
+def _choose_cuts(sample: pa.Table, tops: range, settings: ForestSettings) -> pa.Table:
     """A row for each place to cut, and one without a cut for each place that is too tight."""
     node, size = sample["node"][0].as_py(), sample["size"][0].as_py()
     # A sample gives only an estimate of a child's size, so it aims below the limit.
     enough = 0.75 * settings.leaf_size * len(sample) / size
-    chosen, waiting = [], [(1, _unit_vectors(sample)[0])]
+    vectors, _ = _unit_vectors(sample)
+    chosen, waiting = [], [(top, vectors) for top in tops]
     while waiting:
         place, vectors = waiting.pop()
         random = np.random.default_rng([node % 2**64, place])
         direction, cut = _best_cut(vectors, random, settings.margin)
         chosen.append((place, direction, cut))
-        if cut is not None and place.bit_length() < _LEVELS_PER_PASS:
+        if cut is not None and (place // tops.start).bit_length() < _LEVELS_PER_PASS:
             for child, goes in _children(place, vectors @ direction - cut, settings.margin):
                 if goes.sum() > max(enough, _SMALLEST_SAMPLE):
                     waiting.append((child, vectors[goes]))
@@ -231,15 +239,15 @@ def _best_cut(
     return None, None
 
 
-def _route(shard: pa.Table, cuts: pa.Table, margin: float) -> pa.Table:
+def _route(shard: pa.Table, cuts: pa.Table, tops: range, margin: float) -> pa.Table:
     steps = {row["place"]: row for row in cuts.to_pylist()}
     vectors, _ = _unit_vectors(shard)
-    arrived, waiting = [], [(1, np.arange(len(shard)))]
+    arrived, waiting = [], [(top, np.arange(len(shard))) for top in tops]
     while waiting:
         place, rows = waiting.pop()
         step = steps.get(place)
         if step is None or step["cut"] is None or not len(rows):
-            tight = step is not None or place == 1
+            tight = step is not None or place in tops
             arrived.append((rows, np.full(len(rows), place), np.full(len(rows), tight)))
         else:
             offsets = vectors[rows] @ step["direction"] - step["cut"]

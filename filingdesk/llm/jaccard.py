@@ -21,6 +21,7 @@ from filingdesk.llm.linking import (
     BLOCK_ROWS,
     classes,
     clusters,
+    fetch_members,
     overlaps,
     reduce_copies,
     verify_groups,
@@ -28,7 +29,7 @@ from filingdesk.llm.linking import (
 from filingdesk.llm.tables import whole_text, without_documents
 from filingdesk.llm.tasks import Columns, map_blocks, map_groups
 from filingdesk.llm.words import run_starts, split_words
-from filingdesk.operators.joins import broadcast_if_small, lookup, sparse_join
+from filingdesk.operators.joins import broadcast_if_small, lookup
 from filingdesk.operators.ranking import top_k
 from filingdesk.workspace import materialize_table
 
@@ -105,17 +106,8 @@ def near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings(
         "id BIGINT, fingerprint BINARY, tokens ARRAY<INT>, token_bytes BINARY",
     )
     everyone, originals = reduce_copies(materialize_table(sketches))
-    candidates = materialize_table(
-        _candidate_groups(originals, settings)
-        .groupBy("id")
-        .agg(F.collect_set("group").alias("groups"))
-        .join(originals.select("id", "fingerprint", "copies"), "id")
-    )
-    members = materialize_table(
-        sparse_join(texts, candidates, ["id", "fingerprint"], row_bytes=96 + 8 * F.size("groups"))
-        .dropDuplicates(["id"])
-        .select("id", "copies", "groups", F.col("text").alias("item"))
-    )
+    grouped = _candidate_groups(originals, settings)
+    members = fetch_members(grouped, originals, texts.withColumnRenamed("text", "item"))
 
     def are_linked(items: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         rows, shingles = split_words(items).shingles(settings.shingle_words)

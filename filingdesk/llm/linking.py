@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.llm.tasks import Columns, map_groups
 from filingdesk.operators.components import component_roots
-from filingdesk.operators.joins import broadcast_if_small, lookup
+from filingdesk.operators.joins import broadcast_if_small, lookup, sparse_join
 from filingdesk.workspace import materialize_table
 
 BLOCK_ROWS = 1024
@@ -47,6 +47,25 @@ def reduce_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return everyone, materialize_table(originals)
 
 
+def fetch_members(grouped: DataFrame, originals: DataFrame, items: DataFrame) -> DataFrame:
+    """Store each candidate once, with its ``copies``, its ``groups`` and its whole ``item``.
+
+    Args:
+        grouped: Rows of an original's ``id`` and a ``group`` that it is in.
+        items: The input's ``id``, ``fingerprint`` and ``item``. Few but the candidates' are moved.
+    """
+    candidates = materialize_table(
+        grouped.groupBy("id")
+        .agg(F.collect_set("group").alias("groups"))
+        .join(originals.select("id", "fingerprint", "copies"), "id")
+    )
+    return materialize_table(
+        sparse_join(items, candidates, ["id", "fingerprint"], row_bytes=96 + 8 * F.size("groups"))
+        .dropDuplicates(["id"])
+        .select("id", "copies", "groups", "item")
+    )
+
+
 def verify_groups(
     members: DataFrame, item_bytes: Column, compare: Comparison, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

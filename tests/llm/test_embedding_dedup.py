@@ -60,5 +60,10 @@ def test_unusable_vectors_and_labels_link_with_nothing(spark):
     assert rows_of(found) == in_order(expected)
 
 
+def test_a_table_without_any_usable_vector_keeps_every_row(spark):
+    rows = table(spark, "embeddings", [(1, None, 1), (2, [0.0], 1), (3, [0.0], 1)])
+    assert rows_of(near_duplicate_vectors(rows)) == [(key, 0, key, True) for key in (1, 2, 3)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_duplicate_vectors(table(spark, "embeddings", [])).isEmpty()
