Hold less per task in role_month_rollup

Symptom: role_month_rollup needs much memory per task, and spills on large tables.
Evidence: On 1.2 million trades, one stage copied every owner and ticker row into eight subtotals, so 1.09 million rows became 6.67 million hash table entries and 251 MB of shuffle.
Fix: Shuffle those rows once by owner or ticker and count each member at its first row in a sorted group, so that only additive totals are copied into the subtotals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 481 s, shuffle 2.43 -> 0.90 GB, spill 1.54 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 4309 -> 1615 s, shuffle 14.86 -> 5.36 GB, spill 10.33 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 88 -> 14 s, peak JVM execution memory of a task 1510 -> 269 MB; with hot keys, at 1 GB of input CPU 781 -> 432 s, shuffle 2.30 -> 0.85 GB, spill 1.44 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 805 -> 168 MB.

@@ -1,8 +1,6 @@
 """Reports over weeks, months and quarters, and per filing."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.text import role_name
@@ -41,10 +39,10 @@ def period_top_lists(trades: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 def role_cube(trades: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for every subset of month, role and type.
 
-    A plain cube with two distinct counts would copy each trade 24 times. Trades are reduced to a
-    row per owner and per ticker first, and only those rows are copied into the subtotals.
+    Trades are reduced to a row per owner and per ticker first. Every subset begins one of three
+    orders of the dimensions, so three rollups that read one shuffle of those rows make the cube.
     """
-    dimensions = ["filing_month", "role_name", "transaction_type"]
+    month, role, kind = "filing_month", "role_name", "transaction_type"
     member = ["is_owner", "member"]
     members = F.create_map(F.lit(True), "owner", F.lit(False), "ticker")
     per_member = (
@@ -53,21 +51,43 @@ def role_cube(trades: DataFrame) -> DataFrame:
         .agg(*count_and_value())
         .withColumn("role_name", role_name("relationship"))
     )
-    subsets = [
-        [*subset, *member]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
     is_owner = F.col("is_owner")
     return (
-        per_member.groupingSets(subsets, *dimensions, *member)
-        .agg(*sums_of("transaction_count", "total_value"))
-        .groupBy(*dimensions)
+        _rollup(per_member, [month, role, kind], depths=[0, 1, 2, 3])
+        .unionByName(_rollup(per_member, [role, kind, month], depths=[1, 2]))
+        .unionByName(_rollup(per_member, [kind, month, role], depths=[1, 2]))
+        .groupBy(month, role, kind)
         .agg(
             sum_if(is_owner, "transaction_count").alias("transaction_count"),
             sum_if(is_owner, "total_value").alias("total_value"),
-            F.count_if(is_owner).alias("owner_count"),
-            F.count_if(~is_owner).alias("ticker_count"),
+            sum_if(is_owner, "members").alias("owner_count"),
+            sum_if(~is_owner, "members").alias("ticker_count"),
+        )
+    )
+
+
+def _rollup(per_member: DataFrame, order: list[str], depths: list[int]) -> DataFrame:
+    """Partial totals by as many leading dimensions of ``order`` as each of ``depths`` says.
+
+    A member counts at its first row in a group: from the depth at which that row differs from the
+    one before it. Such counts add up, so totals are copied into the subtotals, and members are not.
+    """
+    in_order = Window.partitionBy("member", "is_owner").orderBy(*order)
+    new_from = F.when(F.row_number().over(in_order) == 1, 0)
+    for level, name in enumerate(order, 1):
+        new_from = new_from.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), level)
+    depth = F.col("depth")
+    return (
+        per_member.withColumn("new_from", new_from)
+        .groupBy(*order, "is_owner", "new_from")
+        .agg(*sums_of("transaction_count", "total_value"), F.count("*").alias("rows"))
+        .withColumn("depth", F.explode(F.lit(depths)))
+        .select(
+            *(F.when(depth > level, F.col(name)).alias(name) for level, name in enumerate(order)),
+            "is_owner",
+            "transaction_count",
+            "total_value",
+            F.when(depth >= F.col("new_from"), F.col("rows")).otherwise(0).alias("members"),
         )
     )
 
