Read the trades fewer times in curated_trades

Symptom: curated_trades read 12.6 million rows to clean 1.2 million trades.
Evidence: The trades were scanned in full seven times; the range sort that numbers copies read 2.75 million rows to find 27,146, and counting the input took a scan of its own.
Fix: Fetch the suspect days once, with a filter that reaches the scan, take the input count from the per-day checksums (day_checksums, which possibly_doubled_days now takes), and return the table that the final count has already opened.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1073 -> 1238 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.78 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 6412 -> 4259 s, shuffle 56.53 -> 56.53 GB, spill 0.00 -> 0.00 GB, read 29.28 -> 22.70 GB, longest task 67 -> 35 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1306 -> 904 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -1,6 +1,9 @@
 """Predicates and measures over the columns of a trade."""
 
+import operator
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,9 @@ SALE = "Sale"
 # A trade is due to be filed within this many weekdays.
 FILING_DEADLINE = 2
 
+# Keeps a filter on thousands of days small enough for Spark to plan and compile.
+_MOST_SPANS = 32
+
 
 def is_buy() -> Column:
     """The trade is a purchase."""
@@ -55,6 +61,23 @@ def is_filed_on(day: date) -> Column:
     return (F.col("notification_day") == F.lit(day)) & (filed_at >= start) & (filed_at < end)
 
 
+def is_filed_on_any(days: Iterable[date]) -> Column:
+    """The trade was filed on one of ``days``; it prunes as :func:`is_filed_on` does.
+
+    Of many days, neighbours share a span of instants. The test on the day remains exact.
+    """
+    days = sorted(days)
+    step = len(days) // _MOST_SPANS + 1
+    spans = (days[start : start + step] for start in range(0, len(days), step))
+    filed_at = F.col("notification_date")
+    within = (
+        (filed_at >= utc_midnight(F.lit(span[0])))
+        & (filed_at < utc_midnight(F.date_add(F.lit(span[-1]), 1)))
+        for span in spans
+    )
+    return F.col("notification_day").isin(days) & reduce(operator.or_, within, F.lit(False))
+
+
 def signed(name: str) -> Column:
     """The column ``name``, positive for a buy, negative for a sale and 0 for other types."""
     return F.when(is_buy(), F.col(name)).when(is_sale(), -F.col(name)).otherwise(0)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from filingdesk import schemas
 from filingdesk.functions.text import ascii_upper
+from filingdesk.functions.trades import is_filed_on_any
 from filingdesk.operators.joins import broadcast_if_small, lookup
-from filingdesk.plans.audit.loads import possibly_doubled_days, second_copies
+from filingdesk.plans.audit.loads import day_checksums, possibly_doubled_days, second_copies
 from filingdesk.plans.audit.trades import findings
 from filingdesk.plans.network.names import resolve_names
 from filingdesk.sources.inputs import read_trades
@@ -34,15 +35,20 @@ def uncurated_table(output: Warehouse) -> PartitionedTable:
     return output.table("uncurated_trades", UNCURATED_TRADES, "notification_day")
 
 
-def curate(trades: DataFrame, output: Warehouse) -> None:
+def curate(trades: DataFrame, output: Warehouse) -> DataFrame:
     """Build the days of both tables anew from all ``trades``, and check that they add up.
 
     The second copies of doubled days go, and so do trades that cannot be right; a missing link
     alone is no reason. Tickers are put in upper case before the spellings of names are merged.
+
+    Returns:
+        The kept trades, read back from their table.
     """
     curated, uncurated = curated_table(output), uncurated_table(output)
     with scratch_scope(output.spark):
-        judged = _with_reasons(trades)
+        checksums = materialize_table(day_checksums(trades).drop("ids"))
+        stored = sum(day.trades for day in checksums.collect())
+        judged = _with_reasons(trades, checksums)
         is_kept = F.size("reasons") == 0
         kept = judged.where(is_kept).withColumn("ticker", ascii_upper("ticker"))
         names = resolve_names(kept).select("ticker", "owner", "canonical_owner")
@@ -51,14 +57,17 @@ def curate(trades: DataFrame, output: Warehouse) -> None:
         curated.replace_partitions(lookup(kept, names, ["ticker", "owner"]))
         set_aside = uncurated.read_partitions(uncurated.partitions_of(refused))
 
-    written = curated.read().count() + set_aside.count()
-    if written != (stored := trades.count()):
+    cleaned = curated.read()
+    if (written := cleaned.count() + set_aside.count()) != stored:
         raise RuntimeError(f"{written} trades were kept or set aside, but {stored} are stored")
+    return cleaned
 
 
-def _with_reasons(trades: DataFrame) -> DataFrame:
-    suspects = [row.notification_day for row in possibly_doubled_days(trades).collect()]
-    copies = second_copies(trades.where(F.col("notification_day").isin(suspects)))
+def _with_reasons(trades: DataFrame, checksums: DataFrame) -> DataFrame:
+    suspects = possibly_doubled_days(checksums).dropna(subset="notification_day")
+    days = [row.notification_day for row in suspects.collect()]
+    # Numbering copies samples its input before it sorts it, and so reads it more than once.
+    copies = second_copies(materialize_table(trades.where(is_filed_on_any(days))))
     marks = materialize_table(copies.select("id", F.array(F.lit(SECOND_COPY)).alias("reasons")))
     reasons = F.concat(F.coalesce("reasons", F.array()), F.array_remove(findings(), "empty_url"))
     return trades.join(broadcast_if_small(marks, 128), "id", "left").withColumn("reasons", reasons)
@@ -67,5 +76,4 @@ def _with_reasons(trades: DataFrame) -> DataFrame:
 def curated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades without doubled loads and impossible rows, with tickers and names unified."""
     output = Warehouse.scratch(spark)
-    curate(read_trades(spark, data_dir), output)
-    return curated_table(output).read()
+    return curate(read_trades(spark, data_dir), output)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.operators.joins import lookup
-from filingdesk.plans.audit.loads import id_fingerprint, possibly_doubled_days, second_copies
+from filingdesk.plans.audit.loads import (
+    day_checksums,
+    id_fingerprint,
+    possibly_doubled_days,
+    second_copies,
+)
 from filingdesk.sources.inputs import read_trades
 from filingdesk.sources.table import PartitionedTable, Rewrite
 from filingdesk.sources.warehouse import Warehouse
@@ -67,7 +72,7 @@ def _changed_suspects(trades: DataFrame, removed: DataFrame) -> DataFrame:
     # An attempt that stopped before it touched the store keeps its number.
     step = F.when(F.col("ids") == F.col("last.ids_before"), 0).otherwise(1)
     return (
-        possibly_doubled_days(trades)
+        possibly_doubled_days(day_checksums(trades))
         .join(removed.groupBy(_DAY).agg(last), _DAY, "left")
         .where(~F.col("ids").eqNullSafe(F.col("last.ids_after")))
         .withColumn("repair", F.zeroifnull("last.repair") + step)

@@ -50,15 +50,24 @@ def id_fingerprint() -> Column:
     return F.bit_xor(F.xxhash64("id"))
 
 
-def possibly_doubled_days(trades: DataFrame) -> DataFrame:
-    """The filing days on which the hashes of all trades cancel out, as pairs of copies do.
+def day_checksums(trades: DataFrame) -> DataFrame:
+    """Per filing day, the number of ``trades`` and the exclusive or of their hashes, ``odd``.
 
-    This finds every doubled day without shuffling a trade; :func:`second_copies` confirms them.
     ``ids`` is the :func:`id_fingerprint` of the day.
     """
-    odd = F.bit_xor(F.xxhash64(*TRADE_FIELDS)).alias("odd")
-    days = trades.groupBy("notification_day").agg(odd, id_fingerprint().alias("ids"))
-    return days.where(F.col("odd") == 0).drop("odd")
+    return trades.groupBy("notification_day").agg(
+        F.count("*").alias("trades"),
+        F.bit_xor(F.xxhash64(*TRADE_FIELDS)).alias("odd"),
+        id_fingerprint().alias("ids"),
+    )
+
+
+def possibly_doubled_days(checksums: DataFrame) -> DataFrame:
+    """The :func:`day_checksums` in which the hashes of all trades cancel out, as pairs do.
+
+    This finds every doubled day without shuffling a trade; :func:`second_copies` confirms them.
+    """
+    return checksums.where(F.col("odd") == 0).drop("odd")
 
 
 def second_copies(trades: DataFrame) -> DataFrame:

@@ -11,6 +11,25 @@ def plan_text(frame, mode="formatted"):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+@contextmanager
+def recorded_queries(mode="formatted"):
+    """Collect the plans of :func:`recorded_plans`, and of what the block counts or collects."""
+
+    def recording(action):
+        def record(frame):
+            plans.append(plan_text(frame, mode))
+            return action(frame)
+
+        return record
+
+    with (
+        recorded_plans(mode) as plans,
+        patch.object(DataFrame, "count", recording(DataFrame.count)),
+        patch.object(DataFrame, "collect", recording(DataFrame.collect)),
+    ):
+        yield plans
+
+
 @contextmanager
 def recorded_plans(mode="formatted"):
     """Collect the plan of everything that the block writes or checkpoints."""
