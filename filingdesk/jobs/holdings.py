@@ -40,21 +40,14 @@ def upsert_holdings(trades: DataFrame, warehouse: Warehouse, revision: int) -> N
     """
     table = holdings_table(warehouse)
     table.finish_rewrites()
-    reported = recency("transaction_date", "notification_date")
+    bucket = F.pmod(F.xxhash64(*POSITION), F.lit(BUCKETS)).cast("int")
     with scratch_scope(warehouse.spark):
-        incoming = materialize_table(latest_holdings(trades))
-        name_bytes = 32 + F.octet_length(F.concat_ws("", *POSITION))
-        positions = broadcast_if_small(incoming.select(*POSITION), name_bytes)
-        stored = _current(table.read().join(positions, POSITION, "left_semi"))
-        table.append(
-            incoming.join(
-                stored.select(*POSITION, "inserted_in", reported.alias("stored")), POSITION, "left"
-            )
-            .where(F.isnull("stored") | (reported > F.col("stored")))
-            .fillna({"inserted_in": revision})
-            .withColumn("updated_in", F.lit(revision))
-            .withColumn("bucket", F.pmod(F.xxhash64(*POSITION), F.lit(BUCKETS)).cast("int"))
-        )
+        incoming = latest_holdings(trades)
+        if table.exists():
+            changes = _more_recent(incoming, table.read()).fillna({"inserted_in": revision})
+        else:
+            changes = incoming.withColumn("inserted_in", F.lit(revision))
+        table.append(changes.withColumns({"updated_in": F.lit(revision), "bucket": bucket}))
     if revision and revision % REVISIONS_PER_COMPACTION == 0:
         stage_compaction(warehouse).finish()
 
@@ -66,6 +59,18 @@ def stage_compaction(warehouse: Warehouse) -> Rewrite:
     return Rewrite(table, read_holdings(warehouse))
 
 
+def _more_recent(incoming: DataFrame, versions: DataFrame) -> DataFrame:
+    """The incoming holdings that are new or supersede a stored one, with its ``inserted_in``."""
+    incoming = materialize_table(incoming)
+    name_bytes = 32 + F.octet_length(F.concat_ws("", *POSITION))
+    positions = broadcast_if_small(incoming.select(*POSITION), name_bytes)
+    reported = recency("transaction_date", "notification_date")
+    stored = _current(versions.join(positions, POSITION, "left_semi"))
+    return incoming.join(
+        stored.select(*POSITION, "inserted_in", reported.alias("stored")), POSITION, "left"
+    ).where(F.isnull("stored") | (reported > F.col("stored")))
+
+
 def _current(versions: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("*"), recency("transaction_date", "notification_date"))
     return versions.groupBy(*POSITION).agg(latest.alias("latest")).select("latest.*")

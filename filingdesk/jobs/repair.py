@@ -21,6 +21,7 @@ REMOVED_COPIES = (
 )
 
 _DAY = "notification_day"
+_JOB = "repair"
 
 
 def removed_copies(warehouse: Warehouse) -> PartitionedTable:
@@ -46,12 +47,18 @@ def repair_doubled_days(warehouse: Warehouse) -> DataFrame:
 
 
 def stage_repair(warehouse: Warehouse) -> Rewrite | None:
-    """The first half of a repair: record the rows to remove, and save the days without them."""
+    """The first half of a repair: record the rows to remove, and save the days without them.
+
+    A repair that stopped in its second half has examined the store already. Unless something has
+    been written since, the restart examines only the days that were being replaced.
+    """
     store, record = warehouse.trades, removed_copies(warehouse)
+    resumed = store.unfinished_partitions(_JOB)
     store.finish_rewrites()
     record.finish_rewrites()
+    trades = store.read_partitions(resumed) if resumed else store.read()
     with scratch_scope(warehouse.spark):
-        suspects = materialize_table(_changed_suspects(store.read(), record.read()))
+        suspects = materialize_table(_changed_suspects(trades, record.read()))
         if not (days := store.partitions_of(suspects)):
             return None
         removed = materialize_table(second_copies(store.read_partitions(days)))
@@ -63,7 +70,7 @@ def stage_repair(warehouse: Warehouse) -> Rewrite | None:
         )
         record.upsert(lookup(removed, repairs, [_DAY]), [_DAY, "repair", "id"])
         doubled = store.read_partitions(store.partitions_of(removed))
-        return Rewrite(store, doubled.join(removed, "id", "left_anti"))
+        return Rewrite(store, doubled.join(removed, "id", "left_anti")).signed(_JOB)
 
 
 def _changed_suspects(trades: DataFrame, removed: DataFrame) -> DataFrame:

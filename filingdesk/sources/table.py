@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from filingdesk.workspace import materialize
 _REWRITES = "_rewrites"
 _COMPLETE = "_complete"
 _SWAPPED = "_swapped"
+_SIGNED = "_by_"
 
 
 class Table:
@@ -28,6 +30,10 @@ class Table:
         """Create the table if it is missing."""
         make_folder(self.spark, self.path)
 
+    def exists(self) -> bool:
+        """Whether the table has been created or written."""
+        return exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows of the table."""
         return self._read_folders([self.path])
@@ -97,6 +103,19 @@ class PartitionedTable(Table):
             kept = self.read_partitions(touched).join(rows, list(keys), "left_anti")
             Rewrite(self, kept.unionByName(rows)).finish()
 
+    def unfinished_partitions(self, job: str) -> list:
+        """The partitions of a stopped rewrite that ``job`` has signed, if there is one.
+
+        Every write would have finished it, so the other partitions are as that job found them.
+        """
+        for name in names_in(self.spark, f"{self.path}/{_REWRITES}"):
+            copy = f"{self.path}/{_REWRITES}/{name}"
+            marks = names_in(self.spark, copy)
+            if f"{_SIGNED}{job}" in marks and _COMPLETE in marks and _SWAPPED not in marks:
+                rows = self.spark.read.schema(self.schema).parquet(f"{copy}/rows")
+                return self.partitions_of(rows)
+        return []
+
     def finish_rewrites(self) -> None:
         """Complete any rewrite that has its copy ready, and never touch that copy again.
 
@@ -137,6 +156,11 @@ class Rewrite:
         make_folder(table.spark, f"{self._copy.path}/{_COMPLETE}")
         self.rows = table.spark.read.schema(table.schema).parquet(saved)
 
+    def signed(self, job: str) -> Self:
+        """Note beside the copy which job saved it, so that a restart can tell it as its own."""
+        make_folder(self.table.spark, f"{self._copy.path}/{_SIGNED}{job}")
+        return self
+
     def finish(self) -> None:
         """Swap the new partitions in, and drop the copy."""
         self.table.finish_rewrites()
